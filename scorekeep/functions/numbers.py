@@ -5,22 +5,28 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Whole numbers: optional sign and ASCII digits, surrounding white space allowed.
-WHOLE_NUMBER = r"^\s*[+-]?[0-9]+\s*$"
-# Dot-decimal numbers with an optional exponent, surrounding white space allowed.
-DECIMAL_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+# ASCII white space allowed around a number.
+SPACE = r"[ \t\n\x0B\f\r]"
+# Whole numbers: optional sign and ASCII digits.
+WHOLE_NUMBER = rf"^{SPACE}*[+-]?[0-9]+{SPACE}*$"
+# Dot-decimal numbers with an optional exponent.
+DECIMAL_NUMBER = rf"^{SPACE}*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?{SPACE}*$"
+
+
+def _strip(s: Column) -> Column:
+    return F.regexp_replace(s, rf"^{SPACE}+|{SPACE}+$", "")
 
 
 def parse_long(c: Column) -> Column:
     """Whole-number text as bigint, or null when it does not fit the form."""
     s = c.cast("string")
-    return F.when(s.rlike(WHOLE_NUMBER), F.trim(s).try_cast("bigint"))
+    return F.when(s.rlike(WHOLE_NUMBER), _strip(s).try_cast("bigint"))
 
 
 def parse_double(c: Column) -> Column:
     """Dot-decimal text as double, or null when it does not fit the form."""
     s = c.cast("string")
-    return F.when(s.rlike(DECIMAL_NUMBER), F.trim(s).try_cast("double"))
+    return F.when(s.rlike(DECIMAL_NUMBER), _strip(s).try_cast("double"))
 
 
 def lenient_long(c: Column, default: int = 0) -> Column:
