@@ -61,3 +61,35 @@ def output_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
 def job_dir(spark: SparkSession, job: str) -> str:
     """A stable folder for a job whose state must survive restarts."""
     return f"{shared_root(spark)}/scorekeep/{job}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (for the Python data source).
+
+    When the package is installed on every executor this is a no-op;
+    otherwise a zip of it is built on the driver once per application and
+    handed to ``SparkContext.addPyFile``, which distributes it with the job.
+    """
+    import importlib.util
+    import os
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    holder = tempfile.mkdtemp(prefix="scorekeep-pyfiles-")
+    archive = os.path.join(holder, "scorekeep.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, names in os.walk(pkg_dir):
+            for n in names:
+                if n.endswith(".py"):
+                    full = os.path.join(base, n)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    if importlib.util.find_spec("scorekeep") is not None:
+        sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
