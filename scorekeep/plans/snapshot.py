@@ -44,7 +44,9 @@ CSV_OPTIONS = {
     "nullValue": "",
     "emptyValue": '""',
 }
-CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "emptyValue": ""}
+# On reading, an unquoted empty field must differ from a quoted empty string, so nulls are
+# matched by a sentinel that never occurs in the data.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "emptyValue": "", "nullValue": "\u0000"}
 
 
 class HalfWrittenSnapshotError(RuntimeError):
