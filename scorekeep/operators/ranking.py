@@ -1,11 +1,13 @@
 """Orderings, consecutive ranks and top-k selections.
 
 Ranks over a whole table are computed without a single-partition window:
-rows are range-partitioned on the full sort key (plus a row tiebreaker, so
-even a large run of identical rows is split across partitions), numbered
-inside each partition by ``monotonically_increasing_id`` and shifted by the
-row counts of the earlier partitions. Only one row per partition reaches the
-driver side of the plan, so the broadcast is bounded by the partition count.
+rows are range-partitioned on the full sort key plus a content hash (which
+spreads rows that tie on the sort key but differ elsewhere), numbered inside
+each partition by ``monotonically_increasing_id`` and shifted by the row
+counts of the earlier partitions. The tiebreaker is deterministic, so the
+counting branch and the numbering branch share one range exchange: the input
+is scanned and shuffled once. The broadcast side holds one row per
+partition, so its size is bounded by the partition count.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from scorekeep.functions import status as st
 from scorekeep.functions import triage
@@ -42,7 +45,7 @@ def rank_rows(df: DataFrame, order: Sequence[Column], rank_col: str, num_partiti
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = df.columns
-    keyed = df.withColumn("_row_tiebreak", F.monotonically_increasing_id())
+    keyed = df.withColumn("_row_tiebreak", content_hash(df))
     full_order = [*order, F.col("_row_tiebreak").asc()]
     ordered = keyed.repartitionByRange(n, *full_order).sortWithinPartitions(*full_order)
     ided = ordered.withColumn("_row_id", F.monotonically_increasing_id()).withColumns({
@@ -57,6 +60,13 @@ def rank_rows(df: DataFrame, order: Sequence[Column], rank_col: str, num_partiti
     )
 
 
+def content_hash(df: DataFrame) -> Column:
+    """A deterministic 64-bit hash of all columns (maps hashed through their JSON text)."""
+    parts = [F.to_json(F.col(f.name)) if isinstance(f.dataType, T.MapType) else F.col(f.name)
+             for f in df.schema.fields]
+    return F.xxhash64(*parts)
+
+
 def number_top(df: DataFrame, order: Sequence[Column], n: int, rank_col: str) -> DataFrame:
     """The first ``n`` rows in ``order``, each with its 1-based ``rank_col`` (int).
 
