@@ -32,10 +32,6 @@ def read_triaged_with_run(spark: SparkSession, folder: str) -> DataFrame:
     return asm.triage_controls(read_controls_with_run(spark, folder))
 
 
-def _raw_table_sql(table: str, label: str) -> str:
-    return f"SELECT '{label}' AS pillar, * FROM (SELECT DISTINCT * FROM {table})"
-
-
 # ---------------------------------------------------------------- latest runs
 
 

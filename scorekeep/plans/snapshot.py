@@ -189,7 +189,7 @@ def write_snapshot(spark: SparkSession, snap: Snapshot, namespace=DEFAULT_NAMESP
     names = {}
     for short, df in snap.frames().items():
         if short == "action_plan":
-            df = ranking.ranked_plan(df).drop("plan_rank")
+            df = df.orderBy(*ranking.plan_order())
         target = physical_name(namespace, short, prefix)
         df.write.mode("overwrite").format(fmt).option("overwriteSchema", "true").saveAsTable(target)
         names[short] = target
@@ -233,8 +233,7 @@ def write_plan_csv(plan: DataFrame, path: str, single_file: bool = True) -> str:
     are then concatenated by one writer task. Without it each range
     partition writes its own ordered part file.
     """
-    ordered = ranking.ranked_plan(plan)
-    ordered = ordered.drop("plan_rank")
+    ordered = plan.orderBy(*ranking.plan_order())
     if single_file:
         ordered = ordered.coalesce(1)
     ordered.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
