@@ -445,3 +445,62 @@ JOIN (SELECT workspace_id, count(DISTINCT run_id) AS runs FROM run_log GROUP BY
   ON l.workspace_id = r.workspace_id
 WHERE l.rn = 1
 """
+
+# ---------------------------------------------------------------- further checks
+
+
+def stale_completion_percent(spark: SparkSession, folder: str) -> DataFrame:
+    """Pillar-total rows whose stored completion percentage is missing or disagrees with the counts.
+
+    ``recomputed_percent`` is implemented * 100 / total (null when the total
+    is null or 0). ``issue`` is 'no_total' when it cannot be computed,
+    'missing' when the stored value is null, 'stale' when the two differ by
+    more than 1e-9. Rows without an issue are absent.
+    """
+    totals = files.read_table(spark, folder, catalog.PILLAR_TOTALS)
+    t, i, c = F.col("total_controls"), F.col("implemented_controls"), F.col("completion_percent")
+    recomputed = F.when(t.isNotNull() & (t != 0) & i.isNotNull(), i.cast("double") * F.lit(100.0) / t)
+    issue = (F.when(recomputed.isNull(), F.lit("no_total")).when(c.isNull(), F.lit("missing"))
+             .when(F.isnan(c) | (F.abs(c - recomputed) > F.lit(1e-9)), F.lit("stale")))
+    out = totals.select("workspace_id", "run_id", "pillar", "total_controls", "implemented_controls",
+                        "completion_percent", recomputed.alias("recomputed_percent"), issue.alias("issue"))
+    return out.where(F.col("issue").isNotNull())
+
+
+STALE_COMPLETION_PERCENT_SQL = f"""
+SELECT * FROM (
+  SELECT workspace_id, run_id, pillar, total_controls, implemented_controls, completion_percent,
+         CASE WHEN total_controls IS NOT NULL AND total_controls <> 0 AND implemented_controls IS NOT NULL
+              THEN CAST(implemented_controls AS DOUBLE) * 100 / total_controls END AS recomputed_percent,
+         CASE WHEN NOT (total_controls IS NOT NULL AND total_controls <> 0 AND implemented_controls IS NOT NULL)
+                   THEN 'no_total'
+              WHEN completion_percent IS NULL THEN 'missing'
+              WHEN {sql.is_nan('completion_percent')}
+                   OR abs(completion_percent - CAST(implemented_controls AS DOUBLE) * 100 / total_controls) > 1e-9
+                   THEN 'stale' END AS issue
+  FROM waf_total_percentage_across_pillars) WHERE issue IS NOT NULL
+"""
+
+
+def severity_mix_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """Per workspace, the failing controls of its latest run by severity."""
+    triaged = read_triaged_with_run(spark, folder)
+    latest = history.latest_run_per_workspace(triaged.select(*RUN))
+    failing = history.rows_of_latest_run(triaged, latest).where(F.col("threshold_met") == "Not Met")
+    counts = failing.groupBy(*RUN).agg(*[
+        F.count_if(F.col("severity") == F.lit(s)).alias(s.lower()) for s in ("Critical", "High", "Medium", "Low")])
+    return latest.join(counts, list(RUN), "left").select(
+        *RUN, *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("critical", "high", "medium", "low")])
+
+
+SEVERITY_MIX_LATEST_SQL = f"""
+WITH t AS ({sql.TRIAGED_CONTROLS_WITH_RUN}),
+latest AS (SELECT workspace_id, max(run_id) AS run_id FROM t GROUP BY workspace_id),
+c AS (SELECT t.workspace_id, t.run_id, count_if(severity = 'Critical') AS critical, count_if(severity = 'High') AS high,
+             count_if(severity = 'Medium') AS medium, count_if(severity = 'Low') AS low
+      FROM t JOIN latest l ON t.workspace_id = l.workspace_id AND t.run_id = l.run_id
+      WHERE t.threshold_met = 'Not Met' GROUP BY t.workspace_id, t.run_id)
+SELECT l.workspace_id, l.run_id, coalesce(critical, 0) AS critical, coalesce(high, 0) AS high,
+       coalesce(medium, 0) AS medium, coalesce(low, 0) AS low
+FROM latest l LEFT JOIN c ON l.workspace_id = c.workspace_id AND l.run_id = c.run_id
+"""

@@ -23,6 +23,9 @@ CASES = [
     (fleet, "pillar_totals_reconciliation", fleet.PILLAR_TOTALS_RECONCILIATION_SQL),
     (fleet, "snapshot_clock_text", fleet.SNAPSHOT_CLOCK_TEXT_SQL),
     (fleet, "row_text", fleet.ROW_TEXT_SQL),
+    (fleet, "stale_completion_percent", fleet.STALE_COMPLETION_PERCENT_SQL),
+    (fleet, "severity_mix_latest", fleet.SEVERITY_MIX_LATEST_SQL),
+    (remote, "rest_late_landings", remote.REST_LATE_LANDINGS_SQL),
     (remote, "decode_pages", remote.DECODE_PAGES_SQL),
     (remote, "page_records", remote.PAGE_RECORDS_SQL),
     (remote, "remote_row_count", remote.REMOTE_ROW_COUNT_SQL),
