@@ -137,3 +137,20 @@ def test_snapshot_uses_fallback_without_curated_list(spark, sf001, scratch_dir):
     assert {r.recommendation for r in result.plan.select("recommendation").distinct().collect()} == {asm.DEFAULT_ADVICE}
     report = glob.glob(os.path.join(result.report_path, "*.txt"))
     assert len(report) == 1 and "<h1>" in open(report[0], encoding="utf-8").read()
+
+
+def test_plan_csv_rows_follow_plan_rank(spark, sf001, scratch_dir):
+    from scorekeep.operators import ranking
+    plan = asm.stamp(asm.action_plan(asm.triage_recommendations(asm.conform_recommendations(
+        files.read_table(spark, sf001, "waf_recommendations_not_met")))), INSTANT)
+    path = snap.write_plan_csv(plan, snap.csv_folder(scratch_dir, "20240131T120000Z"))
+    back = snap.read_plan_csv(spark, path)
+    ranked = ranking.ranked_plan(plan)
+    key = list(asm.PLAN_COLUMNS)
+
+    def canon(rows, rank):
+        return sorted((getattr(r, rank), tuple("nan" if isinstance(getattr(r, c), float) and getattr(r, c) != getattr(r, c)
+                                                else getattr(r, c) for c in key)) for r in rows)
+    got, expected = canon(back.collect(), "csv_row"), canon(ranked.collect(), "plan_rank")
+    assert [g[0] for g in got] == [e[0] for e in expected]
+    assert [g[1][:5] for g in got] == [e[1][:5] for e in expected]
