@@ -43,11 +43,7 @@ def fleet_latest_frame(spark: SparkSession, folder: str) -> DataFrame:
 def fleet_latest_snapshot(spark: SparkSession, folder: str, namespace=FLEET_NAMESPACE,
                           table: str = "fleet_latest_snapshot") -> DataFrame:
     """Score every workspace's latest run and publish it as a table, replacing the previous one."""
-    ns = ".".join(catalog.quote_identifier(p) for p in namespace)
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {ns}")
-    target = catalog.qualified_name(namespace, table)
-    fleet_latest_frame(spark, folder).write.mode("overwrite").option("overwriteSchema", "true").saveAsTable(target)
-    return spark.table(target)
+    return spark.table(catalog.publish_table(spark, fleet_latest_frame(spark, folder), namespace, table))
 
 
 def _fleet_sql() -> str:

@@ -54,11 +54,16 @@ def _cells(columns: list[tuple[str, str]]) -> Column:
     return F.concat(*parts)
 
 
-def _table(spark: SparkSession, ranked: DataFrame, rank_col: str, section: str, columns, cap: int) -> DataFrame:
-    """Header, capped body rows and an "N of M" caption, as fragments."""
+def _table(spark: SparkSession, ranked: DataFrame, rank_col: str, section: str, columns, cap: int,
+           source: DataFrame | None = None) -> DataFrame:
+    """Header, capped body rows and an "N of M" caption, as fragments.
+
+    ``source`` is the unranked frame, counted for the total so the ranking
+    is not computed a second time.
+    """
     head = "<table><thead><tr>" + "".join(f"<th>{t}</th>" for t, _ in columns) + "</tr></thead><tbody>"
     body = ranked.where(F.col(rank_col) <= cap)
-    total = ranked.select(F.count(F.lit(1))).scalar()
+    total = (source if source is not None else ranked).select(F.count(F.lit(1))).scalar()
     has_rows = total > 0
     frames = [
         _fragment(spark.range(1).where(has_rows), section, F.lit(0), F.lit(head)),
@@ -67,7 +72,7 @@ def _table(spark: SparkSession, ranked: DataFrame, rank_col: str, section: str,
                   F.concat(F.lit("</tbody></table>"),
                            F.when(total > cap, F.format_string('<p class="muted">Showing %d of %d rows.</p>',
                                                                F.lit(cap), total)).otherwise(F.lit("")))),
-        _placeholder(spark, ranked, section, EMPTY_TABLE),
+        _fragment(spark.range(1).where(total == 0), section, F.lit(0), F.lit(EMPTY_TABLE)),
     ]
     return union_all(frames)
 
@@ -128,11 +133,13 @@ def report_sections_frame(snap, top_n=ranking.DEFAULT_TOP_N) -> DataFrame:
 
     pillar_cols = [("Pillar", "pillar"), ("Total controls", "total_controls"),
                    ("Implemented", "implemented_controls"), ("Completion %", "completion_percent")]
-    pillar_table = _table(spark, ranked_pillars, "pillar_rank", "pillar_table", pillar_cols, PILLAR_TABLE_ROWS)
+    pillar_table = _table(spark, ranked_pillars, "pillar_rank", "pillar_table", pillar_cols, PILLAR_TABLE_ROWS,
+                          pillars)
     plan_cols = [("Timeframe", "suggested_timeframe"), ("Severity", "severity"), ("Owner", "suggested_owner"),
                  ("Pillar", "pillar"), ("Control", "waf_id"), ("Best practice", "best_practice"),
                  ("Gap", "gap_to_threshold"), ("Recommendation", "recommendation")]
-    action_table = _table(spark, ranking.ranked_plan(plan), "plan_rank", "action_table", plan_cols, ACTION_TABLE_ROWS)
+    top_plan = ranking.number_top(plan, ranking.plan_order(), ACTION_TABLE_ROWS, "plan_rank")
+    action_table = _table(spark, top_plan, "plan_rank", "action_table", plan_cols, ACTION_TABLE_ROWS, plan)
 
     out = union_all([headline, cards, kpi_html, top_table, *lists, pillar_table, action_table])
     return out.withColumn("snapshot_id", F.lit(snap.snapshot_id))

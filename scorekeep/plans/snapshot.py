@@ -182,17 +182,11 @@ def write_snapshot(spark: SparkSession, snap: Snapshot, namespace=DEFAULT_NAMESP
     The action plan is written in plan order (range-partitioned), so files
     and partitions follow the plan.
     """
-    parts = catalog.namespace_parts(namespace)
-    if len(parts) >= 1:
-        ns = ".".join(catalog.quote_identifier(p) for p in parts)
-        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {ns}")
     names = {}
     for short, df in snap.frames().items():
         if short == "action_plan":
             df = df.orderBy(*ranking.plan_order())
-        target = physical_name(namespace, short, prefix)
-        df.write.mode("overwrite").format(fmt).option("overwriteSchema", "true").saveAsTable(target)
-        names[short] = target
+        names[short] = catalog.publish_table(spark, df, namespace, prefix + short, fmt)
     return names
 
 
@@ -322,15 +316,13 @@ def run_assessment_snapshot(spark: SparkSession, namespace=None, tables: dict[st
     from scorekeep.plans import report
     instant = snapshot_instant(instant)
     if tables is None:
-        status = catalog.table_status(spark, namespace)
-        catalog.require_tables(status, namespace=".".join(catalog.namespace_parts(namespace)))
-        present = {r.table_name for r in status.collect() if r.exists}
-        tables = {name: (catalog.scan(spark, namespace, name) if name in present else None)
-                  for name in catalog.EXPECTED_TABLES}
+        rows = catalog.table_status_rows(spark, namespace)
+        catalog.check_required(rows, namespace=".".join(catalog.namespace_parts(namespace)))
+        tables = {name: (catalog.scan(spark, namespace, name) if exists else None) for name, exists in rows}
     else:
-        status = spark.createDataFrame([(n, tables.get(n) is not None) for n in catalog.EXPECTED_TABLES],
-                                       catalog.TABLE_STATUS_SCHEMA)
-        catalog.require_tables(status)
+        rows = [(n, tables.get(n) is not None) for n in catalog.EXPECTED_TABLES]
+        catalog.check_required(rows)
+    status = spark.createDataFrame(rows, catalog.TABLE_STATUS_SCHEMA)
     ctx = ctx or default_context(spark, namespace)
     snap = build_snapshot(spark, tables, instant, ctx, advice)
     names: dict[str, str] = {}

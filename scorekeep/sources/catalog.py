@@ -67,14 +67,26 @@ def table_exists(spark: SparkSession, namespace: str | Sequence[str] | None, tab
     return bool(spark.catalog.tableExists(qualified_name(namespace, table)))
 
 
+def table_status_rows(spark: SparkSession, namespace, names: Iterable[str] = EXPECTED_TABLES) -> list[tuple]:
+    """``(table_name, exists)`` for each expected name, in the order given (catalog lookups only)."""
+    return [(name, table_exists(spark, namespace, name)) for name in names]
+
+
 def table_status(
     spark: SparkSession,
     namespace: str | Sequence[str] | None,
     names: Iterable[str] = EXPECTED_TABLES,
 ) -> DataFrame:
     """One ``(table_name, exists)`` row per expected name, in the order given."""
-    rows = [(name, table_exists(spark, namespace, name)) for name in names]
-    return spark.createDataFrame(rows, TABLE_STATUS_SCHEMA)
+    return spark.createDataFrame(table_status_rows(spark, namespace, names), TABLE_STATUS_SCHEMA)
+
+
+def check_required(rows: Iterable[tuple], optional: Iterable[str] = OPTIONAL_TABLES, namespace: str = "") -> None:
+    """Raise one :class:`MissingTablesError` for the absent required names among status rows."""
+    optional = set(optional)
+    missing = [name for name, exists in rows if not exists and name not in optional]
+    if missing:
+        raise MissingTablesError(missing, namespace)
 
 
 def missing_required(status: DataFrame, optional: Iterable[str] = OPTIONAL_TABLES) -> DataFrame:
@@ -98,3 +110,27 @@ def require_tables(status: DataFrame, optional: Iterable[str] = OPTIONAL_TABLES,
 def scalar(df: DataFrame) -> Column:
     """First column of the first row of ``df`` as a scalar subquery; null when empty."""
     return df.select(df.columns[0]).limit(1).scalar()
+
+
+def table_location(spark: SparkSession, namespace, table: str) -> str:
+    """The storage folder of a table published by this package, under the shared root."""
+    from scorekeep.session import shared_root
+    parts = [*namespace_parts(namespace), table]
+    return f"{shared_root(spark)}/scorekeep/tables/" + "/".join(parts)
+
+
+def publish_table(spark: SparkSession, df: DataFrame, namespace, table: str, fmt: str = "parquet",
+                  location: str | None = None) -> str:
+    """Replace a catalog table's rows and schema with ``df``; returns the quoted table name.
+
+    The table is written at an explicit location (by default under the
+    shared root), so a rerun in a new session replaces it even when the
+    catalog has forgotten the table but its files remain.
+    """
+    parts = namespace_parts(namespace)
+    if parts:
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {'.'.join(quote_identifier(p) for p in parts)}")
+    target = qualified_name(namespace, table)
+    (df.write.mode("overwrite").format(fmt).option("overwriteSchema", "true")
+     .option("path", location or table_location(spark, namespace, table)).saveAsTable(target))
+    return target

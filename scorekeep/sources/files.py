@@ -70,11 +70,13 @@ def attach_tables(
     database = database or folder_database(folder)
     ns = f"{quote_identifier(catalog)}.{quote_identifier(database)}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns}")
-    for name, df in read_tables(spark, folder, names).items():
-        if df is None:
+    for name in names:
+        if spark.catalog.tableExists(f"{ns}.{quote_identifier(name)}"):
             continue
         location = table_path(folder, name).replace("'", "\\'")
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {ns}.{quote_identifier(name)} USING parquet LOCATION '{location}'"
-        )
+        try:
+            spark.sql(f"CREATE TABLE {ns}.{quote_identifier(name)} USING parquet LOCATION '{location}'")
+        except AnalysisException as err:
+            if not (err.getCondition() or "").startswith(("UNABLE_TO_INFER_SCHEMA", "PATH_NOT_FOUND")):
+                raise
     return catalog, database

@@ -91,9 +91,8 @@ def test_publish_rerun_and_readback(spark, sf001, scratch_dir):
     ranks = [r.dash_rank for r in plan.collect()]
     assert sorted(ranks) == list(range(1, recs + 1))
     stale = spark.table(snap.physical_name(ns, "metadata")).withColumn("snapshot_id", F.lit("20000101T000000Z"))
-    stale.write.mode("overwrite").saveAsTable(snap.physical_name(ns, "metadata_stale"))
-    spark.table(snap.physical_name(ns, "metadata_stale")).write.mode("overwrite").saveAsTable(
-        snap.physical_name(ns, "metadata"))
+    catalog.publish_table(spark, stale, ns, "snapshot_metadata_stale")
+    catalog.publish_table(spark, spark.table(snap.physical_name(ns, "metadata_stale")), ns, "snapshot_metadata")
     with pytest.raises(snap.HalfWrittenSnapshotError):
         snap.read_snapshot(spark, ns)
 
