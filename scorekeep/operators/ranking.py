@@ -89,6 +89,14 @@ def number_top_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Co
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
 
 
+DEFAULT_SAMPLE_ROWS = 20
+
+
+def sample_rows(df: DataFrame, n: int = DEFAULT_SAMPLE_ROWS) -> DataFrame:
+    """Up to ``n`` unchanged rows in no set order; 0 means every row."""
+    return df if not n else df.limit(int(n))
+
+
 def parse_top_n(value, default: int = DEFAULT_TOP_N) -> int:
     """A top-N parameter: an integer of at least 1; unparsable values give ``default``."""
     try:

@@ -340,7 +340,16 @@ def run_assessment_snapshot(spark: SparkSession, namespace=None, tables: dict[st
 
 
 def assessment_snapshot(spark: SparkSession, folder: str, instant=None, write: bool = True,
-                        top_n=ranking.DEFAULT_TOP_N) -> DataFrame:
-    """Run the snapshot over a folder's tables and return the stamped, ranked action plan."""
+                        top_n=ranking.DEFAULT_TOP_N, customer_name: str = "Customer",
+                        assessment_label: str = "Architecture assessment snapshot", output_dir: str | None = None,
+                        advice: str = asm.DEFAULT_ADVICE, target_namespace=DEFAULT_NAMESPACE) -> DataFrame:
+    """Run the snapshot over a folder's tables and return the stamped, ranked action plan.
+
+    The folder is attached as a catalog namespace first, so the same
+    table-availability gate applies as for catalog inputs.
+    """
     namespace = files.attach_tables(spark, folder)
-    return run_assessment_snapshot(spark, namespace, instant=instant, write=write, top_n=top_n).plan
+    ctx = default_context(spark, namespace)
+    ctx.customer_name, ctx.assessment_label = customer_name, assessment_label
+    return run_assessment_snapshot(spark, namespace, instant=instant, ctx=ctx, top_n=top_n, output_dir=output_dir,
+                                   write=write, target_namespace=target_namespace, advice=advice).plan
