@@ -45,13 +45,21 @@ def host_label(account_id: str, override: str | None = None) -> str:
     return override or account_id.lower().replace("_", "-")
 
 
+DEFAULT_QUERY_PATH = "/query/v1/sql"
+
+
 class HttpTransport:
-    """POSTs ``{"q": query}`` to ``<url>?limit=..&offset=..`` with the configured headers."""
+    """POSTs ``{"q": query}`` to ``<url>?limit=..&offset=..`` with the configured headers.
+
+    ``url`` is the full endpoint; without it the endpoint is built as
+    ``https://<host label>.<domain><path>`` from ``account_id``, ``domain``
+    and ``path``. Authentication headers are passed as ``header.<name>``.
+    """
 
     def __init__(self, options: dict):
         self.url = options.get("url") or (
             f"https://{host_label(options['account_id'], options.get('host_label'))}"
-            f".{options.get('domain', 'example.invalid')}/services/rest/query/v1/suiteql")
+            f".{options['domain']}{options.get('path', DEFAULT_QUERY_PATH)}")
         self.timeout = float(options.get("timeout_s", DEFAULT_TIMEOUT_S))
         self.headers = {"Content-Type": "application/json", "prefer": "transient"}
         self.headers.update({k[len("header."):]: v for k, v in options.items() if k.startswith("header.")})
