@@ -153,3 +153,26 @@ def test_plan_csv_rows_follow_plan_rank(spark, sf001, scratch_dir):
     got, expected = canon(back.collect(), "csv_row"), canon(ranked.collect(), "plan_rank")
     assert [g[0] for g in got] == [e[0] for e in expected]
     assert [g[1][:5] for g in got] == [e[1][:5] for e in expected]
+
+
+def test_report_sections_agree_with_kpis(spark, sf001):
+    from scorekeep.plans import report, scorecard
+    sections = report.report_sections(spark, sf001, instant=INSTANT)
+    rows = sections.orderBy("section_order", "position").collect()
+    assert {r.section for r in rows} >= {"headline", "pillar_cards", "kpis", "top_recommendations", "pillar_table",
+                                        "action_table"}
+    kpi = scorecard.kpi_row(spark, sf001).first()
+    head = [r.html for r in rows if r.section == "headline"][0]
+    assert f"{kpi.overall_completion_percent:.0f}% overall completion" in head
+    cards = [r for r in rows if r.section == "pillar_cards"]
+    assert len(cards) == scorecard.pillar_scores(spark, sf001).count()
+    top_rows = [r for r in rows if r.section == "top_recommendations" and r.html.startswith("<tr>")]
+    assert len(top_rows) == 15
+    action_rows = [r for r in rows if r.section == "action_table" and r.html.startswith("<tr>")]
+    assert len(action_rows) == 60
+    caption = [r.html for r in rows if r.section == "action_table"][-1]
+    assert f"Showing 60 of {scorecard.action_plan(spark, sf001).count()} rows." in caption
+    for section in ("actions_0_30_days", "actions_30_60_days", "actions_60_90_days"):
+        items = [r for r in rows if r.section == section]
+        assert 1 <= len(items) <= 8
+    assert all("<script" not in r.html for r in rows)

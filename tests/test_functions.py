@@ -145,3 +145,18 @@ def test_row_text(spark):
                                "tables_failed int")
     line = df.select(text.row_text(df.columns).alias("l")).first().l
     assert line == "run_id=1000001000 | workspace_id=ws-ab12 | status=null | tables_succeeded=3 | tables_failed=0"
+
+
+def test_format_fixed_matches_python_on_many_values(spark):
+    import random
+    rnd = random.Random(11)
+    values = [rnd.uniform(-200, 200) for _ in range(1500)]
+    values += [k / 8 for k in range(-800, 800)] + [k / 20 for k in range(-2000, 2000, 7)]
+    values += [rnd.randint(0, 10_000) / 100 for _ in range(500)]
+    df = spark.createDataFrame([(v,) for v in values], "v double").select(
+        "v", numbers.format_fixed(F.col("v"), 1).alias("d1"), numbers.format_fixed(F.col("v"), 0).alias("d0"),
+        numbers.round_half_even(F.col("v"), 1).alias("r1"))
+    for r in df.collect():
+        assert r.d1 == f"{r.v:.1f}", r.v
+        assert r.d0 == f"{r.v:.0f}", r.v
+        assert r.r1 == round(r.v, 1), r.v
