@@ -80,3 +80,15 @@ def attach_tables(
             if not (err.getCondition() or "").startswith(("UNABLE_TO_INFER_SCHEMA", "PATH_NOT_FOUND")):
                 raise
     return catalog, database
+
+
+def write_bucketed_pages(spark: SparkSession, pages: DataFrame, table: str, buckets: int = 64) -> DataFrame:
+    """Store landed pages as a catalog table bucketed and sorted by request.
+
+    Deduplicating landings and checking request completeness group by
+    request, so on a table bucketed by ``request_id`` those steps read each
+    bucket in place instead of shuffling response bodies.
+    """
+    (pages.write.mode("overwrite").format("parquet").bucketBy(buckets, "request_id")
+     .sortBy("request_id", "page_offset", "page_id").saveAsTable(table))
+    return spark.table(table)

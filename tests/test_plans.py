@@ -44,3 +44,19 @@ def test_counts_laws(spark, sf001):
     assert work.agg(F.sum("action_count")).first()[0] == plan_rows
     not_met = scorecard.not_met_count(spark, sf001).first().not_met_count
     assert not_met == scorecard.recommendations_from_controls(spark, sf001).count()
+
+
+def test_bucketed_pages_dedup_without_shuffle(spark, sf001):
+    from scorekeep.operators import pages as pg
+    from scorekeep.sources import files
+    raw = files.read_table(spark, sf001, "rest_pages")
+    table = files.write_bucketed_pages(spark, raw, "bucketed_rest_pages_test", buckets=4)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        firsts = pg.first_landings(table)
+        text = firsts._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in text and "WindowGroupLimit" in text
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert firsts.count() == raw.select("request_id", "page_offset").distinct().count()
