@@ -160,3 +160,17 @@ def test_format_fixed_matches_python_on_many_values(spark):
         assert r.d1 == f"{r.v:.1f}", r.v
         assert r.d0 == f"{r.v:.0f}", r.v
         assert r.r1 == round(r.v, 1), r.v
+
+
+def test_conform_raises_or_nulls_malformed_text(spark):
+    import pytest
+    from scorekeep.operators import assessment as asm
+    # Made-up control rows for the test, with scores stored as text, one of them malformed.
+    raw = spark.createDataFrame([("C-1", "p", "bp", "55.5", "80", "Met", "Yes"), ("C-2", "p", "bp", "n/a", "80", "No", "No")],
+                                "waf_id string, principle string, best_practice string, score_percentage string, "
+                                "threshold_percentage string, threshold_met string, implemented string")
+    with pytest.raises(Exception):
+        asm.conform_controls({"Cost Optimization": raw}).collect()
+    lenient = asm.triage_controls(asm.conform_controls({"Cost Optimization": raw}, lenient=True)).collect()
+    assert [r.score_percentage for r in lenient] == [55.5, None]
+    assert lenient[1].severity == "Critical"
