@@ -17,9 +17,10 @@ import sys
 from pyspark.sql import DataFrame
 
 from scorekeep.plans import audit, fleet, remote, report, scorecard, snapshot
-from scorekeep.streaming import controls_triage, latest_run, page_records
+from scorekeep.streaming import controls_triage, controls_upsert, latest_run, page_records
 
-MODULES = (scorecard, snapshot, report, fleet, remote, audit, controls_triage, latest_run, page_records)
+MODULES = (scorecard, snapshot, report, fleet, remote, audit, controls_triage, controls_upsert, latest_run,
+           page_records)
 
 
 def jobs() -> dict:

@@ -17,8 +17,8 @@ from scorekeep.functions import triage as tr
 from scorekeep.operators import kpis, ranking
 from scorekeep.operators.assessment import union_all
 
-SECTIONS = ("headline", "pillar_cards", "kpis", "top_recommendations", "actions_0_30_days",
-            "actions_30_60_days", "actions_60_90_days", "pillar_table", "action_table")
+SECTIONS = ("document_start", "headline", "pillar_cards", "kpis", "top_recommendations", "actions_0_30_days",
+            "actions_30_60_days", "actions_60_90_days", "pillar_table", "action_table", "document_end")
 PILLAR_TABLE_ROWS = 20
 ACTION_TABLE_ROWS = 60
 EMPTY_TABLE = '<p class="muted">No rows.</p>'
@@ -126,7 +126,7 @@ def report_sections_frame(snap, top_n=ranking.DEFAULT_TOP_N) -> DataFrame:
         F.lit("</b> - "), _esc(F.col("best_practice")), F.lit('</div><div class="muted">'),
         _esc(F.col("suggested_owner")), F.lit(" | Gap "), _fmt(F.col("gap_to_threshold"), 1), F.lit(" pts</div></li>"))
     lists = []
-    for tf, section in zip(tr.TIMEFRAMES, SECTIONS[4:7]):
+    for tf, section in zip(tr.TIMEFRAMES, SECTIONS[5:8]):
         rows = buckets.where(F.col("suggested_timeframe") == F.lit(tf))
         lists.append(_fragment(rows, section, F.col("bucket_rank"), item))
         lists.append(_placeholder(spark, rows, section, EMPTY_BUCKET))
@@ -141,7 +141,15 @@ def report_sections_frame(snap, top_n=ranking.DEFAULT_TOP_N) -> DataFrame:
     top_plan = ranking.number_top(plan, ranking.plan_order(), ACTION_TABLE_ROWS, "plan_rank")
     action_table = _table(spark, top_plan, "plan_rank", "action_table", plan_cols, ACTION_TABLE_ROWS, plan)
 
-    out = union_all([headline, cards, kpi_html, top_table, *lists, pillar_table, action_table])
+    meta = snap.metadata
+    title = F.coalesce(meta.select("assessment_label").scalar(), F.lit(""))
+    customer = F.coalesce(meta.select("customer_name").scalar(), F.lit(""))
+    start = _fragment(spark.range(1), "document_start", F.lit(0), F.concat(
+        F.lit('<!DOCTYPE html><html><head><meta charset="utf-8"><title>'), _esc(title),
+        F.lit("</title></head><body><header><h2>"), _esc(title), F.lit("</h2><p>"), _esc(customer),
+        F.lit(" | snapshot "), F.lit(snap.snapshot_id), F.lit("</p></header>")))
+    end = _fragment(spark.range(1), "document_end", F.lit(0), F.lit("</body></html>"))
+    out = union_all([start, headline, cards, kpi_html, top_table, *lists, pillar_table, action_table, end])
     return out.withColumn("snapshot_id", F.lit(snap.snapshot_id))
 
 

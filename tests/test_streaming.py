@@ -60,3 +60,23 @@ def test_latest_run_late_larger_id_wins(spark, sf01, scratch_dir):
     expected = all_runs.groupBy("workspace_id").agg(F.max("run_id").alias("run_id"),
                                                    F.count_distinct("run_id").alias("runs")).collect()
     assert {r.workspace_id: (r.run_id, r.runs) for r in expected} == {w: (r.run_id, r.runs) for w, r in got.items()}
+
+
+def test_streaming_upsert_equals_batch_merge(spark, sf01, scratch_dir):
+    from scorekeep.operators.upsert import merge_runs
+    from scorekeep.streaming import controls_upsert
+    landing = os.path.join(scratch_dir, "controls")
+    os.makedirs(landing)
+    for name in ("waf_controls_g", "waf_controls_c", "waf_controls_p", "waf_controls_r"):
+        t = pq.read_table(os.path.join(sf01, f"{name}.parquet")).sort_by([("run_id", "descending")])
+        land(landing, name, t.slice(0, t.num_rows // 2), 1)
+    table = VersionedTable(spark, os.path.join(scratch_dir, "state"))
+    ck = os.path.join(scratch_dir, "ck")
+    controls_upsert.start(spark, landing, table, ck).awaitTermination()
+    for name in ("waf_controls_g", "waf_controls_c", "waf_controls_p", "waf_controls_r"):
+        t = pq.read_table(os.path.join(sf01, f"{name}.parquet")).sort_by([("run_id", "descending")])
+        land(landing, name, t.slice(t.num_rows // 2), 2)
+        land(landing, name, t.slice(0, 50), 3)
+    controls_upsert.start(spark, landing, table, ck).awaitTermination()
+    expected = merge_runs(None, fleet.read_triaged_with_run(spark, sf01))
+    assert sorted(map(repr, rows_of_spark(table.current()))) == sorted(map(repr, rows_of_spark(expected)))
