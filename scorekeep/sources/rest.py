@@ -56,15 +56,19 @@ class HttpTransport:
     and ``path``. Authentication headers are passed as ``header.<name>``.
     """
 
+    RETRY_STATUSES = (429, 500, 502, 503, 504)
+
     def __init__(self, options: dict):
         self.url = options.get("url") or (
             f"https://{host_label(options['account_id'], options.get('host_label'))}"
             f".{options['domain']}{options.get('path', DEFAULT_QUERY_PATH)}")
         self.timeout = float(options.get("timeout_s", DEFAULT_TIMEOUT_S))
+        self.retries = int(options.get("retries", 2))
+        self.backoff_s = float(options.get("backoff_s", 1.0))
         self.headers = {"Content-Type": "application/json", "prefer": "transient"}
         self.headers.update({k[len("header."):]: v for k, v in options.items() if k.startswith("header.")})
 
-    def fetch(self, query: str, offset: int, limit: int) -> tuple[int | None, str | None]:
+    def _once(self, query: str, offset: int, limit: int) -> tuple[int | None, str | None]:
         data = json.dumps({"q": query}).encode("utf-8")
         req = urllib.request.Request(f"{self.url}?limit={limit}&offset={offset}", data=data,
                                      headers=self.headers, method="POST")
@@ -74,6 +78,16 @@ class HttpTransport:
         except urllib.error.HTTPError as err:
             return err.code, err.read().decode("utf-8", errors="replace")
 
+    def fetch(self, query: str, offset: int, limit: int) -> tuple[int | None, str | None]:
+        """One page; throttling and server errors are retried with exponential backoff."""
+        import time
+        for attempt in range(self.retries + 1):
+            status, body = self._once(query, offset, limit)
+            if status not in self.RETRY_STATUSES or attempt == self.retries:
+                return status, body
+            time.sleep(self.backoff_s * (2 ** attempt))
+        return status, body
+
 
 class LandedPagesTransport:
     """Replays landed responses: the first landing of (query, offset), optionally of one request."""

@@ -174,3 +174,15 @@ def test_conform_raises_or_nulls_malformed_text(spark):
     lenient = asm.triage_controls(asm.conform_controls({"Cost Optimization": raw}, lenient=True)).collect()
     assert [r.score_percentage for r in lenient] == [55.5, None]
     assert lenient[1].severity == "Critical"
+
+
+def test_utc_text_ignores_session_time_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        df = spark.sql("SELECT TIMESTAMP '2024-07-01 12:34:56.5 UTC' AS t")
+        r = df.select(clock.utc_text(F.col("t"), clock.SNAPSHOT_ID_PATTERN).alias("a"),
+                      clock.utc_text_with_fraction(F.col("t")).alias("b")).first()
+        assert (r.a, r.b) == ("20240701T123456Z", "2024-07-01 12:34:56.500000")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

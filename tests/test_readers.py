@@ -74,3 +74,45 @@ def test_rest_reader_rejects_empty_query_and_failed_pages(spark, scratch_dir):
 def test_host_label():
     assert rest.host_label("1234567_SB1") == "1234567-sb1"
     assert rest.host_label("1234567_SB1", "custom") == "custom"
+
+
+def test_http_transport_request_and_retries(monkeypatch):
+    import io
+    import json as js
+    import urllib.error
+
+    sent = []
+    replies = [urllib.error.HTTPError("u", 429, "slow down", {}, io.BytesIO(b"busy")),
+               (200, b'{"items":[],"hasMore":false}')]
+
+    class Reply:
+        def __init__(self, status, body):
+            self.status, self._body = status, body
+
+        def read(self):
+            return self._body
+
+        def __enter__(self):
+            return self
+
+        def __exit__(self, *exc):
+            return False
+
+    def fake_urlopen(req, timeout):
+        # Made-up replies for the test: one throttled response, then a valid page.
+        sent.append((req.full_url, req.get_method(), js.loads(req.data), dict(req.header_items()), timeout))
+        reply = replies.pop(0)
+        if isinstance(reply, Exception):
+            raise reply
+        return Reply(*reply)
+
+    monkeypatch.setattr(rest.urllib.request, "urlopen", fake_urlopen)
+    t = rest.HttpTransport({"account_id": "1234567_SB1", "domain": "example.invalid", "backoff_s": 0,
+                            "header.Authorization": "made-up-token", "timeout_s": 7})
+    status, body = t.fetch("SELECT id FROM customer", 200, 100)
+    assert status == 200 and js.loads(body)["hasMore"] is False
+    url, method, payload, headers, timeout = sent[-1]
+    assert url == "https://1234567-sb1.example.invalid/query/v1/sql?limit=100&offset=200"
+    assert method == "POST" and payload == {"q": "SELECT id FROM customer"} and timeout == 7.0
+    assert headers.get("Prefer") == "transient" and headers.get("Authorization") == "made-up-token"
+    assert len(sent) == 2
