@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorekeep.functions import display, numbers
+from scorekeep.functions import display, numbers, triage
 from scorekeep.functions import status as st
 from scorekeep.operators import assessment as asm
 from scorekeep.operators import kpis, ranking
@@ -155,7 +155,6 @@ TRIAGE_CONTROLS_SQL = sql.TRIAGED_CONTROLS
 
 def suggested_owner(spark: SparkSession, folder: str) -> DataFrame:
     """The owning team of each distinct pillar label in pillar totals and recommendations."""
-    from scorekeep.functions import triage
     totals = files.read_table(spark, folder, catalog.PILLAR_TOTALS).select(F.col("pillar").cast("string"))
     recs = files.read_table(spark, folder, catalog.RECOMMENDATIONS).select(
         F.col("pillar_name").cast("string").alias("pillar"))

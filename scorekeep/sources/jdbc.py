@@ -4,6 +4,12 @@ Without partitioning the query is sent as Spark's ``query`` option and read
 by one task. With a numeric, date or timestamp partition column, the query
 is wrapped as a derived table and read in ``num_partitions`` ranges, one task
 each, so large results load in parallel.
+
+Spark itself wraps a ``query`` as a subquery, so a statement the database
+accepts on its own may be rejected once wrapped. Sources that need a fresh
+credential per connection (for example token-based passwords) need a
+``JdbcConnectionProvider`` on the classpath, because Spark reuses one set of
+options for the schema lookup and for every partition.
 """
 
 from __future__ import annotations
