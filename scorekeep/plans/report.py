@@ -23,6 +23,11 @@ PILLAR_TABLE_ROWS = 20
 ACTION_TABLE_ROWS = 60
 EMPTY_TABLE = '<p class="muted">No rows.</p>'
 EMPTY_BUCKET = '<p class="muted">No actions in this window.</p>'
+HEADINGS = {
+    "pillar_cards": "Pillar scores", "kpis": "Key figures", "top_recommendations": "Top recommendations",
+    "actions_0_30_days": "Next 30 days", "actions_30_60_days": "30 to 60 days",
+    "actions_60_90_days": "60 to 90 days", "pillar_table": "Pillars", "action_table": "Action plan",
+}
 
 
 def _esc(c: Column) -> Column:
@@ -54,6 +59,10 @@ def _cells(columns: list[tuple[str, str]]) -> Column:
     return F.concat(*parts)
 
 
+def _heading(spark: SparkSession, section: str) -> DataFrame:
+    return _fragment(spark.range(1), section, F.lit(-2), F.lit(f"<h2>{HEADINGS[section]}</h2>"))
+
+
 def _table(spark: SparkSession, ranked: DataFrame, rank_col: str, section: str, columns, cap: int,
            source: DataFrame | None = None) -> DataFrame:
     """Header, capped body rows and an "N of M" caption, as fragments.
@@ -66,6 +75,7 @@ def _table(spark: SparkSession, ranked: DataFrame, rank_col: str, section: str,
     total = (source if source is not None else ranked).select(F.count(F.lit(1))).scalar()
     has_rows = total > 0
     frames = [
+        _heading(spark, section),
         _fragment(spark.range(1).where(has_rows), section, F.lit(0), F.lit(head)),
         _fragment(body, section, F.col(rank_col), _cells(columns)),
         _fragment(spark.range(1).where(has_rows), section, F.lit(cap + 1),
@@ -128,7 +138,12 @@ def report_sections_frame(snap, top_n=ranking.DEFAULT_TOP_N) -> DataFrame:
     lists = []
     for tf, section in zip(tr.TIMEFRAMES, SECTIONS[5:8]):
         rows = buckets.where(F.col("suggested_timeframe") == F.lit(tf))
+        has_rows = rows.select(F.count(F.lit(1))).scalar() > 0
+        lists.append(_heading(spark, section))
+        lists.append(_fragment(spark.range(1).where(has_rows), section, F.lit(-1), F.lit("<ul>")))
         lists.append(_fragment(rows, section, F.col("bucket_rank"), item))
+        lists.append(_fragment(spark.range(1).where(has_rows), section, F.lit(ranking.DEFAULT_BUCKET_K + 1),
+                               F.lit("</ul>")))
         lists.append(_placeholder(spark, rows, section, EMPTY_BUCKET))
 
     pillar_cols = [("Pillar", "pillar"), ("Total controls", "total_controls"),
@@ -149,7 +164,8 @@ def report_sections_frame(snap, top_n=ranking.DEFAULT_TOP_N) -> DataFrame:
         F.lit("</title></head><body><header><h2>"), _esc(title), F.lit("</h2><p>"), _esc(customer),
         F.lit(" | snapshot "), F.lit(snap.snapshot_id), F.lit("</p></header>")))
     end = _fragment(spark.range(1), "document_end", F.lit(0), F.lit("</body></html>"))
-    out = union_all([start, headline, cards, kpi_html, top_table, *lists, pillar_table, action_table, end])
+    out = union_all([start, headline, _heading(spark, "pillar_cards"), cards, _heading(spark, "kpis"), kpi_html,
+                     top_table, *lists, pillar_table, action_table, end])
     return out.withColumn("snapshot_id", F.lit(snap.snapshot_id))
 
 

@@ -164,7 +164,7 @@ def test_report_sections_agree_with_kpis(spark, sf001):
     kpi = scorecard.kpi_row(spark, sf001).first()
     head = [r.html for r in rows if r.section == "headline"][0]
     assert f"{kpi.overall_completion_percent:.0f}% overall completion" in head
-    cards = [r for r in rows if r.section == "pillar_cards"]
+    cards = [r for r in rows if r.section == "pillar_cards" and r.html.startswith("<div class=\"card\"")]
     assert len(cards) == scorecard.pillar_scores(spark, sf001).count()
     top_rows = [r for r in rows if r.section == "top_recommendations" and r.html.startswith("<tr>")]
     assert len(top_rows) == 15
@@ -173,6 +173,7 @@ def test_report_sections_agree_with_kpis(spark, sf001):
     caption = [r.html for r in rows if r.section == "action_table"][-1]
     assert f"Showing 60 of {scorecard.action_plan(spark, sf001).count()} rows." in caption
     for section in ("actions_0_30_days", "actions_30_60_days", "actions_60_90_days"):
-        items = [r for r in rows if r.section == section]
-        assert 1 <= len(items) <= 8
+        items = [r for r in rows if r.section == section and r.html.lstrip().startswith("<li>")]
+        placeholder = [r for r in rows if r.section == section and "No actions" in r.html]
+        assert (1 <= len(items) <= 8) != bool(placeholder)
     assert all("<script" not in r.html for r in rows)
