@@ -177,3 +177,15 @@ def test_report_sections_agree_with_kpis(spark, sf001):
         placeholder = [r for r in rows if r.section == section and "No actions" in r.html]
         assert (1 <= len(items) <= 8) != bool(placeholder)
     assert all("<script" not in r.html for r in rows)
+
+
+def test_stamp_outputs_one_instant(spark, odd):
+    from scorekeep.plans import scorecard
+    stamped = scorecard.stamp_outputs(spark, odd, instant=INSTANT)
+    base = scorecard.pillar_scores(spark, odd)
+    assert stamped.columns == base.columns + ["snapshot_id", "snapshot_ts_utc"]
+    assert stamped.count() == base.count()
+    assert {(r.snapshot_id, r.snapshot_ts_utc) for r in stamped.select(*asm.STAMP_COLUMNS).distinct().collect()} == {
+        ("20240131T120000Z", "2024-01-31 12:00:00")}
+    naive = scorecard.stamp_outputs(spark, odd, instant=dt.datetime(2024, 1, 31, 12, 0, 0))
+    assert naive.select("snapshot_id").distinct().first()[0] == "20240131T120000Z"

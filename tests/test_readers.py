@@ -116,3 +116,14 @@ def test_http_transport_request_and_retries(monkeypatch):
     assert method == "POST" and payload == {"q": "SELECT id FROM customer"} and timeout == 7.0
     assert headers.get("Prefer") == "transient" and headers.get("Authorization") == "made-up-token"
     assert len(sent) == 2
+
+
+def test_row_sample_is_exact_and_unchanged(spark, odd):
+    from collections import Counter
+
+    from tests.oracle import rows_of_spark
+    source = Counter(map(repr, rows_of_spark(remote.read_pages(spark, odd))))
+    for n, expected in ((20, 20), (0, sum(source.values())), (1, 1), (10 ** 6, sum(source.values()))):
+        got = Counter(map(repr, rows_of_spark(remote.row_sample(spark, odd, n))))
+        assert sum(got.values()) == expected
+        assert all(source[k] >= v for k, v in got.items())
