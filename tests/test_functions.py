@@ -186,3 +186,22 @@ def test_utc_text_ignores_session_time_zone(spark):
         assert (r.a, r.b) == ("20240701T123456Z", "2024-07-01 12:34:56.500000")
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_normalize_status_strips_every_unicode_space(spark):
+    spaces = [chr(c) for c in range(0x3001) if chr(c).isspace()]
+    words = ["met", "NOT MET", "Passed", "no", "x", ""]
+    values = [f"{a}{w}{b}" for w in words for a in spaces for b in (spaces[0], spaces[-1], "")]
+    values += ["​met", "met᠎", "﻿yes"]
+
+    def rule(v):
+        key = v.strip().lower()
+        if key in status.MET_WORDS:
+            return "Met"
+        if key in status.NOT_MET_WORDS:
+            return "Not Met"
+        return v or "Unknown"
+
+    got = one_col(spark, values).select("v", status.normalize_status(F.col("v")).alias("s")).collect()
+    mismatches = [(repr(r.v), r.s, rule(r.v)) for r in got if r.s != rule(r.v)]
+    assert not mismatches, mismatches[:5]
