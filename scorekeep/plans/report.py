@@ -9,7 +9,10 @@ into one text file.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import html
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from scorekeep.functions import display, numbers
@@ -43,10 +46,8 @@ def _fragment(df: DataFrame, section: str, position: Column, html: Column) -> Da
                      position.cast("bigint").alias("position"), html.alias("html"))
 
 
-def _placeholder(spark: SparkSession, rows: DataFrame, section: str, text: str) -> DataFrame:
-    """A single placeholder fragment, present only when ``rows`` is empty."""
-    empty = rows.select(F.count(F.lit(1))).scalar() == 0
-    return _fragment(spark.range(1).where(empty), section, F.lit(0), F.lit(text))
+def _literal(spark: SparkSession, section: str, position: int, html: str) -> DataFrame:
+    return _fragment(spark.range(1), section, F.lit(position), F.lit(html))
 
 
 def _cells(columns: list[tuple[str, str]]) -> Column:
@@ -60,50 +61,70 @@ def _cells(columns: list[tuple[str, str]]) -> Column:
 
 
 def _heading(spark: SparkSession, section: str) -> DataFrame:
-    return _fragment(spark.range(1), section, F.lit(-2), F.lit(f"<h2>{HEADINGS[section]}</h2>"))
+    return _literal(spark, section, -2, f"<h2>{HEADINGS[section]}</h2>")
 
 
 def _table(spark: SparkSession, ranked: DataFrame, rank_col: str, section: str, columns, cap: int,
-           source: DataFrame | None = None) -> DataFrame:
-    """Header, capped body rows and an "N of M" caption, as fragments.
-
-    ``source`` is the unranked frame, counted for the total so the ranking
-    is not computed a second time.
-    """
+           total: int) -> list[DataFrame]:
+    """Heading, header, capped body rows and an "N of M" caption; a placeholder when empty."""
+    if total == 0:
+        return [_heading(spark, section), _literal(spark, section, 0, EMPTY_TABLE)]
     head = "<table><thead><tr>" + "".join(f"<th>{t}</th>" for t, _ in columns) + "</tr></thead><tbody>"
-    body = ranked.where(F.col(rank_col) <= cap)
-    total = (source if source is not None else ranked).select(F.count(F.lit(1))).scalar()
-    has_rows = total > 0
-    frames = [
-        _heading(spark, section),
-        _fragment(spark.range(1).where(has_rows), section, F.lit(0), F.lit(head)),
-        _fragment(body, section, F.col(rank_col), _cells(columns)),
-        _fragment(spark.range(1).where(has_rows), section, F.lit(cap + 1),
-                  F.concat(F.lit("</tbody></table>"),
-                           F.when(total > cap, F.format_string('<p class="muted">Showing %d of %d rows.</p>',
-                                                               F.lit(cap), total)).otherwise(F.lit("")))),
-        _fragment(spark.range(1).where(total == 0), section, F.lit(0), F.lit(EMPTY_TABLE)),
-    ]
-    return union_all(frames)
+    tail = "</tbody></table>" + (f'<p class="muted">Showing {cap} of {total} rows.</p>' if total > cap else "")
+    return [_heading(spark, section), _literal(spark, section, 0, head),
+            _fragment(ranked.where(F.col(rank_col) <= cap), section, F.col(rank_col), _cells(columns)),
+            _literal(spark, section, cap + 1, tail)]
+
+
+@dataclass
+class ReportFigures:
+    """The handful of numbers the report prints, computed by a few one-row or tiny aggregates."""
+
+    kpi: Row
+    pillar_rows: int
+    plan_rows: int
+    by_timeframe: dict
+    title: str
+    customer: str
+
+
+def report_figures(snap) -> ReportFigures:
+    pillars, plan = snap.pillar_scores, snap.action_plan
+    kpi = kpis.kpi_row(pillars, snap.controls, plan).first()
+    by_tf = {r.suggested_timeframe: r["count"] for r in plan.groupBy("suggested_timeframe").count().collect()}
+    meta = snap.metadata.select("assessment_label", "customer_name").first()
+    return ReportFigures(kpi, pillars.count(), sum(by_tf.values()), by_tf,
+                         (meta.assessment_label if meta else "") or "", (meta.customer_name if meta else "") or "")
+
+
+def _num(value, digits: int) -> str:
+    return f"{float(value or 0.0):.{digits}f}"
 
 
 def report_sections_frame(snap, top_n=ranking.DEFAULT_TOP_N) -> DataFrame:
-    """All data-bearing report fragments of a snapshot."""
+    """All data-bearing report fragments of a snapshot.
+
+    Headline and KPI figures are computed first by a few small aggregates
+    (one row each, or one row per timeframe) and written into the fragments
+    as text; row-level fragments (cards, table rows, list items) are
+    rendered by column expressions where the rows live.
+    """
     spark = snap.action_plan.sparkSession
     pillars = snap.pillar_scores
     plan = snap.action_plan
+    fig = report_figures(snap)
+    k = fig.kpi
+    esc = html.escape
     ranked_pillars = ranking.rank_pillars(pillars.select("pillar", "total_controls", "implemented_controls",
                                                          "completion_percent"))
-    overall = kpis.overall_completion(pillars)
-    low = ranking.lowest_pillar(pillars)
-    kpi = kpis.kpi_row(pillars, snap.controls, plan)
-
-    headline = _fragment(
-        overall, "headline", F.lit(0),
-        F.concat(F.lit("<h1>"), _fmt(F.col("overall_completion_percent"), 0), F.lit("% overall completion</h1>"),
-                 F.lit("<p>Lowest pillar: <b>"), _esc(low.select("pillar").scalar()), F.lit("</b> at "),
-                 _fmt(low.select("completion_percent").scalar(), 0), F.lit("%</p>")))
-
+    start = _literal(spark, "document_start", 0,
+                     '<!DOCTYPE html><html><head><meta charset="utf-8"><title>' + esc(fig.title)
+                     + "</title></head><body><header><h2>" + esc(fig.title) + "</h2><p>" + esc(fig.customer)
+                     + f" | snapshot {snap.snapshot_id}</p></header>")
+    headline = _literal(spark, "headline", 0,
+                        f"<h1>{_num(k.overall_completion_percent, 0)}% overall completion</h1>"
+                        f"<p>Lowest pillar: <b>{esc(k.lowest_pillar)}</b> at "
+                        f"{_num(k.lowest_completion_percent, 0)}%</p>")
     width = display.clamp_pct(F.col("completion_percent"))
     cards = _fragment(
         ranked_pillars, "pillar_cards", F.col("pillar_rank"),
@@ -114,22 +135,24 @@ def report_sections_frame(snap, top_n=ranking.DEFAULT_TOP_N) -> DataFrame:
                  F.lit('<div class="muted">'), F.coalesce(F.col("implemented_controls"), F.lit(0)).cast("string"),
                  F.lit(" of "), F.coalesce(F.col("total_controls"), F.lit(0)).cast("string"),
                  F.lit(" controls met</div></div>")))
-
-    kpi_html = _fragment(
-        kpi, "kpis", F.lit(0),
-        F.concat(F.lit('<div class="kpi">Overall completion <b>'), _fmt(F.col("overall_completion_percent"), 0),
-                 F.lit('%</b></div><div class="kpi">Not met controls <b>'), F.col("not_met_count").cast("string"),
-                 F.lit('</b></div><div class="kpi">Critical actions <b>'), F.col("critical_count").cast("string"),
-                 F.lit('</b></div><div class="kpi">High actions <b>'), F.col("high_count").cast("string"),
-                 F.lit("</b></div>")))
+    kpi_html = _literal(spark, "kpis", 0,
+                        f'<div class="kpi">Overall completion <b>{_num(k.overall_completion_percent, 0)}%</b></div>'
+                        f'<div class="kpi">Not met controls <b>{k.not_met_count}</b></div>'
+                        f'<div class="kpi">Critical actions <b>{k.critical_count}</b></div>'
+                        f'<div class="kpi">High actions <b>{k.high_count}</b></div>')
 
     rec_cols = [("Pillar", "pillar"), ("Control", "waf_id"), ("Best practice", "best_practice"),
                 ("Score", "score_percentage"), ("Threshold", "threshold_percentage"),
                 ("Gap", "gap_to_threshold"), ("Severity", "severity"), ("Recommendation", "recommendation")]
-    top = ranking.top_recommendations(snap.recommendations, top_n)
-    top_table = _table(spark, top, "rec_rank", "top_recommendations", rec_cols, ranking.parse_top_n(top_n))
-
-    buckets = ranking.top_actions_by_timeframe(plan, ranking.DEFAULT_BUCKET_K)
+    n = ranking.parse_top_n(top_n)
+    top = ranking.top_recommendations(snap.recommendations, n)
+    top_table = _table(spark, top, "rec_rank", "top_recommendations", rec_cols, n, min(n, fig.plan_rows))
+
+    # Plan order leads with the timeframe, so the first rows of the whole plan are among the first
+    # rows of their own timeframe: one group-limited pass feeds both the lists and the plan table.
+    per_bucket = ranking.number_top_per_group(plan, ["suggested_timeframe"], ranking.plan_order(),
+                                              max(ACTION_TABLE_ROWS, ranking.DEFAULT_BUCKET_K), "bucket_rank")
+    buckets = per_bucket.where(F.col("bucket_rank") <= ranking.DEFAULT_BUCKET_K)
     item = F.concat(
         F.lit('<li><div><span class="badge '), display.severity_band(F.col("severity")), F.lit('-bg">'),
         _esc(display.severity_label(F.col("severity"))), F.lit("</span> <b>"), _esc(F.col("waf_id")),
@@ -137,35 +160,28 @@ def report_sections_frame(snap, top_n=ranking.DEFAULT_TOP_N) -> DataFrame:
         _esc(F.col("suggested_owner")), F.lit(" | Gap "), _fmt(F.col("gap_to_threshold"), 1), F.lit(" pts</div></li>"))
     lists = []
     for tf, section in zip(tr.TIMEFRAMES, SECTIONS[5:8]):
-        rows = buckets.where(F.col("suggested_timeframe") == F.lit(tf))
-        has_rows = rows.select(F.count(F.lit(1))).scalar() > 0
         lists.append(_heading(spark, section))
-        lists.append(_fragment(spark.range(1).where(has_rows), section, F.lit(-1), F.lit("<ul>")))
-        lists.append(_fragment(rows, section, F.col("bucket_rank"), item))
-        lists.append(_fragment(spark.range(1).where(has_rows), section, F.lit(ranking.DEFAULT_BUCKET_K + 1),
-                               F.lit("</ul>")))
-        lists.append(_placeholder(spark, rows, section, EMPTY_BUCKET))
+        if fig.by_timeframe.get(tf, 0):
+            rows = buckets.where(F.col("suggested_timeframe") == F.lit(tf))
+            lists += [_literal(spark, section, -1, "<ul>"), _fragment(rows, section, F.col("bucket_rank"), item),
+                      _literal(spark, section, ranking.DEFAULT_BUCKET_K + 1, "</ul>")]
+        else:
+            lists.append(_literal(spark, section, 0, EMPTY_BUCKET))
 
     pillar_cols = [("Pillar", "pillar"), ("Total controls", "total_controls"),
                    ("Implemented", "implemented_controls"), ("Completion %", "completion_percent")]
     pillar_table = _table(spark, ranked_pillars, "pillar_rank", "pillar_table", pillar_cols, PILLAR_TABLE_ROWS,
-                          pillars)
+                          fig.pillar_rows)
     plan_cols = [("Timeframe", "suggested_timeframe"), ("Severity", "severity"), ("Owner", "suggested_owner"),
                  ("Pillar", "pillar"), ("Control", "waf_id"), ("Best practice", "best_practice"),
                  ("Gap", "gap_to_threshold"), ("Recommendation", "recommendation")]
-    top_plan = ranking.number_top(plan, ranking.plan_order(), ACTION_TABLE_ROWS, "plan_rank")
-    action_table = _table(spark, top_plan, "plan_rank", "action_table", plan_cols, ACTION_TABLE_ROWS, plan)
-
-    meta = snap.metadata
-    title = F.coalesce(meta.select("assessment_label").scalar(), F.lit(""))
-    customer = F.coalesce(meta.select("customer_name").scalar(), F.lit(""))
-    start = _fragment(spark.range(1), "document_start", F.lit(0), F.concat(
-        F.lit('<!DOCTYPE html><html><head><meta charset="utf-8"><title>'), _esc(title),
-        F.lit("</title></head><body><header><h2>"), _esc(title), F.lit("</h2><p>"), _esc(customer),
-        F.lit(" | snapshot "), F.lit(snap.snapshot_id), F.lit("</p></header>")))
-    end = _fragment(spark.range(1), "document_end", F.lit(0), F.lit("</body></html>"))
+    top_plan = ranking.number_top(per_bucket.drop("bucket_rank"), ranking.plan_order(), ACTION_TABLE_ROWS,
+                                  "plan_rank")
+    action_table = _table(spark, top_plan, "plan_rank", "action_table", plan_cols, ACTION_TABLE_ROWS, fig.plan_rows)
+
+    end = _literal(spark, "document_end", 0, "</body></html>")
     out = union_all([start, headline, _heading(spark, "pillar_cards"), cards, _heading(spark, "kpis"), kpi_html,
-                     top_table, *lists, pillar_table, action_table, end])
+                     *top_table, *lists, *pillar_table, *action_table, end])
     return out.withColumn("snapshot_id", F.lit(snap.snapshot_id))
 
 
