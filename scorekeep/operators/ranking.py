@@ -2,12 +2,17 @@
 
 Ranks over a whole table are computed without a single-partition window:
 rows are range-partitioned on the full sort key plus a content hash (which
-spreads rows that tie on the sort key but differ elsewhere), numbered inside
-each partition by ``monotonically_increasing_id`` and shifted by the row
-counts of the earlier partitions. The tiebreaker is deterministic, so the
-counting branch and the numbering branch share one range exchange: the input
-is scanned and shuffled once. The broadcast side holds one row per
-partition, so its size is bounded by the partition count.
+spreads rows that tie on the sort key but differ elsewhere) and the index of
+the input partition the row came from (which spreads exact copies of one row,
+so a hot group of copies splits at input-partition boundaries instead of
+landing in one task), numbered inside each partition by
+``monotonically_increasing_id`` and shifted by the row counts of the earlier
+partitions. Both tiebreakers are deterministic under recomputation (a row
+stays in its input partition), so the counting branch and the numbering
+branch share one range exchange: the input is scanned and shuffled once.
+Rows that still tie are exact copies, whose order does not change the result.
+The broadcast side holds one row per partition, so its size is bounded by the
+partition count.
 """
 
 from __future__ import annotations
@@ -45,8 +50,8 @@ def rank_rows(df: DataFrame, order: Sequence[Column], rank_col: str, num_partiti
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = df.columns
-    keyed = df.withColumn("_row_tiebreak", content_hash(df))
-    full_order = [*order, F.col("_row_tiebreak").asc()]
+    keyed = df.withColumns({"_row_tiebreak": content_hash(df), "_row_source": F.spark_partition_id()})
+    full_order = [*order, F.col("_row_tiebreak").asc(), F.col("_row_source").asc()]
     ordered = keyed.repartitionByRange(n, *full_order).sortWithinPartitions(*full_order)
     ided = ordered.withColumn("_row_id", F.monotonically_increasing_id()).withColumns({
         "_part": F.shiftright(F.col("_row_id"), 33),

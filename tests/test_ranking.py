@@ -92,3 +92,25 @@ def test_capped_listing_caption(spark):
     assert {r.caption for r in listing} == {"Showing 60 of 110 rows."}
     short = ranking.capped_listing(ranking.ranked_plan(df.limit(5)), "plan_rank", 60).collect()
     assert {r.caption for r in short} == {None}
+
+
+def test_hot_copies_split_across_range_partitions(spark):
+    rows = plan_rows(n=200, seed=11)
+    hot = rows[1]
+    rows = rows + [hot] * 400
+    df = spark.createDataFrame(rows, PLAN_DDL).repartition(8)
+    ranked = ranking.rank_rows(df, ranking.plan_order(), "plan_rank", num_partitions=8)
+    ranks = [r.plan_rank for r in ranked.select("plan_rank").collect()]
+    assert sorted(ranks) == list(range(1, len(rows) + 1))
+    same = [F.col(c).eqNullSafe(F.lit(v)) for c, v in zip(asm.PLAN_COLUMNS, hot) if c != "gap_to_threshold"]
+    is_hot = F.col("gap_to_threshold").eqNullSafe(F.lit(hot[9]))
+    for cond in same:
+        is_hot = is_hot & cond
+    hot_parts = (ranked.where(is_hot)
+                 .groupBy(F.spark_partition_id().alias("p")).count().collect())
+    assert sum(r["count"] for r in hot_parts) >= 400
+    assert len(hot_parts) > 1
+    assert max(r["count"] for r in hot_parts) < 400
+    expected = [canon(r) for r in sorted(rows, key=py_plan_key)]
+    got = [canon(tuple(r)[:-1]) for r in sorted(ranked.collect(), key=lambda r: r.plan_rank)]
+    assert got == expected
