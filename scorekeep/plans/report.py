@@ -91,9 +91,14 @@ class ReportFigures:
 def report_figures(snap) -> ReportFigures:
     pillars, plan = snap.pillar_scores, snap.action_plan
     kpi = kpis.kpi_row(pillars, snap.controls, plan).first()
-    by_tf = {r.suggested_timeframe: r["count"] for r in plan.groupBy("suggested_timeframe").count().collect()}
+    # One row: the total and the count of each timeframe the report has a section for, so the
+    # driver receives a fixed number of values whatever text the column holds.
+    tf_counts = plan.agg(F.count(F.lit(1)).alias("_all"), *[
+        F.count(F.when(F.col("suggested_timeframe") == tf, 1)).alias(f"_tf{i}") for i, tf in enumerate(tr.TIMEFRAMES)
+    ]).first()
+    by_tf = {tf: tf_counts[f"_tf{i}"] for i, tf in enumerate(tr.TIMEFRAMES)}
     meta = snap.metadata.select("assessment_label", "customer_name").first()
-    return ReportFigures(kpi, pillars.count(), sum(by_tf.values()), by_tf,
+    return ReportFigures(kpi, pillars.count(), tf_counts["_all"], by_tf,
                          (meta.assessment_label if meta else "") or "", (meta.customer_name if meta else "") or "")
 
 
