@@ -66,7 +66,8 @@ def piece_digests(spark: SparkSession, folder: str) -> DataFrame:
 
 def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in forty shards of equal row counts."""
-    return sharding.shard_rows(documents(spark, folder, "doc_id", "text"), 40).select(
+    measured = sharding.measure_text(documents(spark, folder, "doc_id", "text"))
+    return sharding.shard_rows(measured, 40, measured.columns).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 

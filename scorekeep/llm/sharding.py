@@ -57,22 +57,25 @@ def number_rows(rows: DataFrame, keys: list[str], n: int, name: str, bucket_rows
             .withColumn(name, F.col(name) + F.col("_before")).drop("_bucket", "_before"))
 
 
-def shard_rows(docs: DataFrame, shards: int, id_col: str = "doc_id", text_col: str = "text", seed: int = 2718) -> DataFrame:
+def measure_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Id, size (UTF-8 bytes of the text plus 16) and text_crc32 of every document; a null text has no bytes."""
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    return docs.select(id_col, (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+
+
+def shard_rows(rows: DataFrame, shards: int, keys: list[str], seed: int = 2718) -> DataFrame:
     """Shuffle all rows over ``shards`` shards whose row counts differ by one at most.
 
-    Adds size (UTF-8 bytes of the text plus 16), text_crc32, shard and slot
-    to the input's columns and replaces columns of these names. Row number i
-    moves to place p = permute(i): shard p mod ``shards``, slot p div
+    Adds shard and slot to the input's columns and replaces columns of these
+    names. ``keys`` tell rows apart and alone decide where a row goes. Row
+    number i moves to place p = permute(i): shard p mod ``shards``, slot p div
     ``shards``, so slots run from 0 without gaps and any place can be
-    computed without looking at other rows. A null text counts as no bytes.
-    Repeated rows each get a place of their own; an empty table gives no rows.
+    computed without looking at other rows. Keys may be null, repeated rows
+    each get a place of their own, and an empty table gives no rows.
     """
-    n = docs.count()
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(F.struct("*").alias("_row"), F.col(id_col).alias("_id"),
-                       (F.octet_length(text) + 16).cast("long").alias("_size"), F.crc32(text).alias("_crc"))
-    placed = number_rows(rows, ["_id", "_size", "_crc"], n, "_number").withColumn("_place", permute(F.col("_number").cast("long"), n, seed))
+    names = [f"_key{i}" for i in range(len(keys))]
+    packed = rows.select(F.struct("*").alias("_row"), *[F.col(k).alias(n) for k, n in zip(keys, names, strict=True)])
+    n = rows.count()
+    placed = number_rows(packed, names, n, "_number").withColumn("_place", permute(F.col("_number").cast("long"), n, seed))
     return with_results("_row", placed, {
-        "size": F.col("_size"), "text_crc32": F.col("_crc"),
-        "shard": F.pmod("_place", F.lit(shards)).cast("int"),
-        "slot": F.floor(F.col("_place") / shards).cast("long")})
+        "shard": F.pmod("_place", F.lit(shards)).cast("int"), "slot": F.floor(F.col("_place") / shards).cast("long")})
