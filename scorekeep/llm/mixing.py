@@ -76,8 +76,8 @@ def mix_sources(
 
     The mix is made of blocks of ``block_words`` words. Sainte-Laguë
     apportionment gives each source its number of blocks, and then each shard
-    of a source (about ``shard_docs`` documents that a seeded hash puts
-    together) its quota. A shard lays its documents end to end in seeded order
+    of a source its quota. A seeded hash deals all documents over shards of
+    about ``shard_docs``, so no source is laid out in one piece. A shard lays its documents end to end in seeded order
     and takes blocks from the start, going round again when the quota exceeds
     its words: most documents are taken whole, and a quota's end cuts one.
 
@@ -85,28 +85,25 @@ def mix_sources(
     and nothing is taken of them. Rows alike in id and text are
     interchangeable. An empty table gives no rows.
     """
+    shards = max(1, -(-docs.count() // shard_docs))
     order = F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col))
-    rows = docs.select(F.struct("*").alias("_row"), F.col(source_col).alias("source"),
-                       word_count(F.col(text_col)).alias("_size"), order.alias("_order"))
-    sources = source_targets(rows.groupBy("source").agg(
-        F.sum("_size").alias("source_size"), F.count("*").alias("_docs")), weigh, max_repeats)
+    rows = docs.select(F.struct("*").alias("_row"), F.struct(F.col(source_col).alias("source")).alias("_source"),
+                       word_count(F.col(text_col)).alias("_size"), order.alias("_order"), F.pmod(order, F.lit(shards)).alias("_shard"))
+    shard = ["_source", "_shard"]
+    words = rows.groupBy(*shard).agg(F.sum("_size").alias("_words"))
+    sources = source_targets(words.groupBy("_source").agg(F.sum("_words").alias("source_size"))
+                             .select("_source.source", "source_size"), weigh, max_repeats)
     blocks = F.floor(F.sum("source_size").over(Window.partitionBy()) / block_words).cast("long")
     sources = apportion(sources.withColumn("_blocks", blocks), [], "source", "target", "_blocks", "_quota").select(
-        F.struct("source").alias("_source"), "source_size", "target", "_quota",
-        F.ceil(F.col("_docs") / shard_docs).cast("long").alias("_shards"))
-
-    placed = (rows.withColumn("_source", F.struct("source")).drop("source").join(sources, "_source")
-              .withColumn("_shard", F.pmod("_order", "_shards")))
-    shard = ["_source", "_shard"]
-    shards = placed.groupBy(*shard, "_quota").agg(F.sum("_size").alias("_words"))
-    quotas = apportion(shards, ["_source"], "_shard", "_words", "_quota", "_blocks").select(
-        *shard, "_words", F.least(F.col("_blocks") * block_words, F.col("_words") * max_repeats).alias("_wanted"))
+        F.struct("source").alias("_source"), "source_size", "target", "_quota")
+    quotas = apportion(words.join(sources, "_source"), ["_source"], "_shard", "_words", "_quota", "_blocks").select(
+        *shard, "_words", "source_size", "target", F.least(F.col("_blocks") * block_words, F.col("_words") * max_repeats).alias("_wanted"))
 
     line = Window.partitionBy(*shard).orderBy("_order").rowsBetween(Window.unboundedPreceding, -1)
     size, wanted, all_words = F.col("_size"), F.col("_wanted"), F.greatest(F.col("_words"), F.lit(1))
     rounds = F.floor(wanted / all_words).cast("long")
     last = F.least(size, F.greatest(F.lit(0).cast("long"), wanted - rounds * all_words - F.col("_start")))
-    laid = placed.withColumn("_start", F.coalesce(F.sum("_size").over(line), F.lit(0))).join(quotas, shard)
+    laid = rows.withColumn("_start", F.coalesce(F.sum("_size").over(line), F.lit(0))).join(quotas, shard)
     return with_results("_row", laid, {"size": size, "source_size": F.col("source_size"), "target": F.col("target"),
                                        "taken": rounds * size + last})
 
