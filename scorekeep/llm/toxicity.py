@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from scorekeep.llm.common import with_results
+from scorekeep.llm.common import cut, with_results
 from scorekeep.session import ship_package
 
 BUCKETS = 1 << 18
@@ -51,13 +51,12 @@ def flatten(lists, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return pairs // max(len(chosen), 1), pairs % max(len(chosen), 1)
 
 
-def choose_terms(lists, label: np.ndarray, most: int, buckets: int = BUCKETS) -> np.ndarray:
-    """The buckets whose presence tells most about the label, by the G statistic."""
-    hits = [np.bincount(np.concatenate([np.unique(x) for x, y in zip(lists, label, strict=True) if y == side] or [np.empty(0, np.int64)]).astype(np.int64),
-                        minlength=buckets) for side in (0, 1)]
-    totals = [max(1, int((label == side).sum())) for side in (0, 1)]
-    gain = np.zeros(buckets)
-    everywhere = (hits[0] + hits[1]) / sum(totals)
+def choose_terms(hits: np.ndarray, totals: np.ndarray, most: int) -> np.ndarray:
+    """The buckets whose presence tells most about the label, by the G statistic.
+
+    ``hits[y, b]`` counts the texts of label y that hold bucket b, ``totals[y]`` all of them.
+    """
+    gain, everywhere = np.zeros(hits.shape[1]), hits.sum(0) / max(1, totals.sum())
     for found, total in zip(hits, totals, strict=True):
         for seen, share in ((found, everywhere), (total - found, 1 - everywhere)):
             gain += 2 * seen * np.log(np.where(seen > 0, seen / np.maximum(total * share, 1e-12), 1.0))
@@ -65,10 +64,9 @@ def choose_terms(lists, label: np.ndarray, most: int, buckets: int = BUCKETS) ->
     return np.sort(best[gain[best] > 15])
 
 
-def fit_machine(lists, label: np.ndarray, weight: np.ndarray, most_terms: int = 2048, factors: int = 4,
+def fit_machine(lists, label: np.ndarray, weight: np.ndarray, chosen: np.ndarray, factors: int = 4,
                 steps: int = 300, rate: float = 0.05, shrink: float = 1e-5, seed: int = 5) -> Machine:
-    """Fit by Adam on the weighted log loss of all rows."""
-    chosen = choose_terms(lists, label, most_terms)
+    """Fit factors for the ``chosen`` buckets by Adam on the weighted log loss of all rows."""
     base = float(np.clip((label * weight).sum() / max(weight.sum(), 1e-9), 1e-4, 1 - 1e-4))
     machine = Machine(np.log(base / (1 - base)), chosen, np.zeros(len(chosen)),
                       np.random.default_rng(seed).normal(0, 0.01, (len(chosen), factors)))
@@ -93,24 +91,35 @@ def fit_machine(lists, label: np.ndarray, weight: np.ndarray, most_terms: int =
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   label_col: str = "toxic", rows_per_label: int = 8_000) -> Machine:
+                   label_col: str = "toxic", rows_per_label: int = 8_000, most_terms: int = 2048) -> Machine:
     """Fit on labelled documents, at most ``rows_per_label`` of each label, picked by hash.
 
-    That bound keeps the list of ids small enough to broadcast and the terms
-    small enough for the driver. Rows weigh as much as all labelled rows of
-    their label do, so that scores stay probabilities.
+    That bound keeps the list of ids small enough to broadcast. Spark counts
+    in how many of these texts each bucket appears; only the ``most_terms``
+    telling buckets come to the driver. Rows weigh as much as all labelled
+    rows of their label do, so that scores stay probabilities.
     """
     known = labels.select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("_label")) \
         .where("_id is not null and _label in (0, 1)")
     order = [F.xxhash64("_id"), F.col("_id")]
     picked = known.where("_label = 0").orderBy(*order).limit(rows_per_label).unionByName(
         known.where("_label = 1").orderBy(*order).limit(rows_per_label))
-    rows = (docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(F.broadcast(picked), "_id")
-            .select("_id", "_label", terms(F.col("_text")).alias("_terms")).toPandas().sort_values(["_id", "_label"]))
+    rows = cut(docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(F.broadcast(picked), "_id")
+               .select("_id", "_label", F.array_distinct(terms(F.col("_text"))).alias("_terms")))
+    found = rows.select("_label", F.explode("_terms").alias("_term")).groupBy("_label", "_term").count().toPandas()
+    hits = np.zeros((2, BUCKETS))
+    hits[found["_label"], found["_term"]] = found["count"]
+    label = np.array([r["_label"] for r in rows.select("_label", "_id").orderBy("_id", "_label").collect()], np.int64)
+    chosen = choose_terms(hits, np.bincount(label, minlength=2), most_terms)
+    telling = rows.select("_id", "_label", F.array_intersect("_terms", bucket_list(chosen)).alias("_terms")).orderBy("_id", "_label").toPandas()
     counts = {r["_label"]: r["count"] for r in known.groupBy("_label").count().collect()}
-    label = rows["_label"].to_numpy(np.int64)
-    weight = np.array([counts[y] / max(1, (label == y).sum()) for y in label], float)
-    return fit_machine(list(rows["_terms"]), label, weight)
+    weight = np.array([counts[y] / (label == y).sum() for y in (0, 1) if (label == y).any()])
+    return fit_machine(list(telling["_terms"]), label, weight[np.searchsorted(np.unique(label), label)] if len(label) else label, chosen)
+
+
+def bucket_list(buckets: np.ndarray) -> Column:
+    """Buckets as a constant array column."""
+    return F.split(F.lit(",".join(map(str, buckets.tolist()))), ",").cast("array<int>") if len(buckets) else F.array().cast("array<int>")
 
 
 def score_toxicity(docs: DataFrame, machine: Machine, text_col: str = "text", threshold: float = 0.3) -> DataFrame:
@@ -121,7 +130,7 @@ def score_toxicity(docs: DataFrame, machine: Machine, text_col: str = "text", th
     the JVM.
     """
     ship_package(docs.sparkSession)
-    known = F.split(F.lit(",".join(map(str, machine.buckets.tolist()))), ",").cast("array<int>") if len(machine.buckets) else F.array().cast("array<int>")
+    known = bucket_list(machine.buckets)
 
     @pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
