@@ -14,6 +14,7 @@ from scorekeep.llm.common import cut, with_results
 from scorekeep.session import ship_package
 
 BANDS, ROWS = 25, 5  # a pair at similarity 0.8 shares no band with probability 5e-5
+STARS = 2  # rounds in which bands are compared with one member only, before all pairs
 STEP = 25  # signature positions compared between two looks at the posterior
 WHITE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _RANDOM = np.random.default_rng(20240229)
@@ -80,7 +81,7 @@ def sketch(texts: list[str], width: int) -> pd.DataFrame:
         for k in range(ROWS):
             bands = scramble(bands * np.uint64(3) + signature[:, k::ROWS] + np.arange(BANDS, dtype=np.uint64) * np.uint64(k == 0) * np.uint64(2**40))
     flat = bands.view(np.int64)
-    return pd.DataFrame({"n_shingles": counts, "set_key": [k.tobytes() for k in keys], "signature": [s.tobytes() for s in signature],
+    return pd.DataFrame({"n_shingles": counts, "set_key": [k.tobytes() for k in keys], "signature": [s.tobytes() for s in signature.astype(np.uint16)],
                          "bands": [b if n else flat[0, :0] for b, n in zip(flat, counts.tolist(), strict=True)]})
 
 
@@ -127,22 +128,45 @@ def least_matches(seen: int, similarity: float, miss: float) -> int:
     return m
 
 
-def promising(similarity: float, miss: float):
-    """A test on two signature columns that stops comparing a pair once it is unlikely enough to be similar."""
-    looks = [(n, least_matches(n, similarity, miss)) for n in range(STEP, BANDS * ROWS + 1, STEP)]
+def looks(similarity: float, miss: float) -> list[tuple[int, int]]:
+    """After how many signature positions to look, and the fewest matches to go on with."""
+    return [(n, least_matches(n, similarity, miss)) for n in range(STEP, BANDS * ROWS + 1, STEP)]
 
-    @F.pandas_udf("boolean")
-    def run(a: pd.Series, b: pd.Series) -> pd.Series:
-        left, right = (np.frombuffer(b"".join(x), np.uint32).reshape(len(x), -1) for x in (a, b))
-        alive, matches = np.arange(len(a)), np.zeros(len(a), np.int64)
-        for n, least in looks:
-            matches[alive] += (left[alive, n - STEP : n] == right[alive, n - STEP : n]).sum(1)
-            alive = alive[matches[alive] >= least]
-        out = np.zeros(len(a), bool)
-        out[alive] = True
-        return pd.Series(out)
 
-    return run
+def signatures(column: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(column), np.uint16).reshape(len(column), -1)
+
+
+def promising(left: np.ndarray, right: np.ndarray, plan: list[tuple[int, int]]) -> np.ndarray:
+    """Which rows of two signature matrices are still likely enough to be similar after every look."""
+    alive, matches = np.arange(len(left)), np.zeros(len(left), np.int64)
+    for n, least in plan:
+        matches[alive] += (left[alive, n - STEP : n] == right[alive, n - STEP : n]).sum(1)
+        alive = alive[matches[alive] >= least]
+    return alive
+
+
+def compare_tiles(rows: pd.DataFrame, plan: list[tuple[int, int]]) -> pd.DataFrame:
+    """Promising pairs across groups within each tile (band, low, high) of ``rows``.
+
+    A tile holds the rows of one or two chunks of a band; pairs have one row
+    from each chunk. Nothing but promising pairs leaves the matrices.
+    """
+    rows = rows.sort_values(["band", "low", "high", "node"])
+    tile = rows[["band", "low", "high"]].to_numpy()
+    bounds = np.r_[0, np.flatnonzero((tile[1:] != tile[:-1]).any(1)) + 1, len(rows)]
+    node, group, chunk, signature = rows["node"].to_numpy(), rows["group"].to_numpy(), rows["chunk"].to_numpy(), signatures(rows["signature"])
+    found = []
+    for a, b in zip(bounds.tolist(), bounds[1:].tolist(), strict=False):
+        ours, theirs = a + np.flatnonzero(chunk[a:b] == tile[a, 1]), a + np.flatnonzero(chunk[a:b] == tile[a, 2])
+        for begin in range(0, len(ours), 64):
+            x, y = np.repeat(ours[begin : begin + 64], len(theirs)), np.tile(theirs, len(ours[begin : begin + 64]))
+            apart = (group[x] != group[y]) & ((x < y) | (tile[a, 1] != tile[a, 2]))
+            x, y = x[apart], y[apart]
+            good = promising(signature[x], signature[y], plan)
+            found.append(np.stack([node[x[good]], node[y[good]]], 1))
+    pairs = np.unique(np.sort(np.concatenate(found), 1), axis=0) if found else np.empty((0, 2), np.int64)
+    return pd.DataFrame(pairs, columns=["a", "b"])
 
 
 def similar(percent: int):
@@ -163,15 +187,43 @@ def similar(percent: int):
     return run
 
 
-def check_pairs(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int, miss: float) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough, after pruning by signature."""
-    side = lambda table, column, node: table.select(F.col("node").alias(node), F.col(column).alias(f"_{node}"))
-    hopeful = (pairs.join(side(sketches, "signature", "b"), "b").join(side(sketches, "signature", "a"), "a")
-               .where(promising(percent / 100, miss)("_a", "_b")).select("a", "b"))
-    return (hopeful.join(side(sets, "set", "b"), "b").join(side(sets, "set", "a"), "a")
+def side(table: DataFrame, column: str, node: str) -> DataFrame:
+    return table.select(F.col("node").alias(node), F.col(column).alias(f"_{node}"))
+
+
+def prune_pairs(pairs: DataFrame, sketches: DataFrame, plan: list[tuple[int, int]]) -> DataFrame:
+    """The pairs (a, b) that stay promising on their signatures."""
+    @F.pandas_udf("boolean")
+    def run(a: pd.Series, b: pd.Series) -> pd.Series:
+        out = np.zeros(len(a), bool)
+        out[promising(signatures(a), signatures(b), plan)] = True
+        return pd.Series(out)
+
+    return (pairs.join(side(sketches, "signature", "b"), "b").join(side(sketches, "signature", "a"), "a")
+            .where(run("_a", "_b")).select("a", "b"))
+
+
+def confirm_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full sets are similar enough."""
+    return (pairs.join(side(sets, "set", "b"), "b").join(side(sets, "set", "a"), "a")
             .where(similar(percent)("_a", "_b")).select("a", "b"))
 
 
+def compare_bands(members: DataFrame, plan: list[tuple[int, int]], chunk_rows: int = 1024, task_rows: int = 8192) -> DataFrame:
+    """All promising pairs across groups within bands, given (band, node, group, signature).
+
+    A band is cut into chunks of about ``chunk_rows`` and each pair of chunks
+    is a tile of its own, so no band has to fit one task. Tasks get many tiles.
+    """
+    sizes = members.groupBy("band").agg(F.ceil(F.count("*") / chunk_rows).cast("int").alias("_chunks"))
+    chunked = members.join(sizes, "band").withColumn("chunk", F.pmod(F.xxhash64("node"), F.col("_chunks")).cast("int"))
+    tiles = chunked.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1))).select(
+        "band", "node", "group", "chunk", "signature", F.least("chunk", "_other").alias("low"), F.greatest("chunk", "_other").alias("high"))
+    tasks = max(1, -(-members.count() // task_rows))
+    return (tiles.groupBy(F.pmod(F.xxhash64("band", "low", "high"), F.lit(tasks)))
+            .applyInPandas(lambda rows: compare_tiles(rows, plan), "a long, b long").distinct())
+
+
 def components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of the edges (a, b), component being the smallest node reachable.
 
@@ -211,11 +263,12 @@ def link_documents(
     columns of these names.
 
     Documents with equal sets count as one node. Nodes that share a band of
-    their MinHash signatures are first compared with the smallest node of the
-    band, which is enough where the whole band is one group. Where groups
-    still differ within a band, their members are compared across groups. A
-    pair is dropped early when the posterior of its similarity falls under
-    ``miss``; what is left is confirmed on full sets.
+    their MinHash signatures are first compared with one node of the band,
+    which is enough where the whole band is one group. Where groups still
+    differ within a band, another node gets its turn, and in the end all
+    members are compared across groups, in tiles of bounded size. A pair is
+    dropped early when the posterior of its similarity falls under ``miss``;
+    what is left is confirmed on full sets.
 
     Null and empty texts have no shingles, link to nothing and are kept, as
     are rows without an id, whose component_id is null. Rows that share an id
@@ -225,28 +278,31 @@ def link_documents(
     text = docs.select(F.col(id_col).cast("long").alias("_id"), F.col(text_col).alias("_text"))
     sketched = cut(text.select("_id", sketch_documents(F.col("_text"), width).alias("_s")).select("_id", "_s.*"))
     linkable = sketched.where("n_shingles > 0 and _id is not null")
-    nodes = linkable.groupBy("set_key").agg(F.min("_id").alias("node"))
-    names = linkable.select("_id", "set_key").join(nodes, "set_key").select("_id", "node").distinct()
-    sketches = linkable.join(nodes.select(F.col("node").alias("_id"), "set_key"), ["_id", "set_key"]) \
-        .select(F.col("_id").alias("node"), "signature", "bands").dropDuplicates(["node", "signature"])
-    banded = sketches.select("node", F.explode("bands").alias("band"))
-    crowded = banded.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last").select("band", "first")
-    shared = cut(banded.join(crowded, "band"))
-    sketches = cut(sketches.drop("bands").join(shared.select("node").distinct(), "node", "left_semi"))
+    nodes = linkable.groupBy("set_key").agg(F.min("_id").alias("node"), F.first("signature").alias("signature"), F.first("bands").alias("bands"))
+    names = linkable.select("_id", "set_key").join(linkable.groupBy("set_key").agg(F.min("_id").alias("node")), "set_key")
+    crowded = (nodes.select("node", F.explode("bands").alias("band")).groupBy("band")
+               .agg(F.min("node").alias("_first"), F.max("node").alias("_last")).where("_first < _last").select("band"))
+    shared = cut(nodes.select("node", F.explode("bands").alias("band")).join(crowded, "band"))
+    sketches = cut(nodes.select("node", "signature").join(shared.select("node").distinct(), "node", "left_semi"))
     sets = cut(text.join(sketches.select(F.col("node").alias("_id")).distinct(), "_id", "left_semi")
                .select(F.col("_id").alias("node"), full_sets(F.col("_text"), width).alias("set")))
 
-    stars = shared.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
-    near = components(check_pairs(stars, sketches, sets, percent, miss))
-    grouped = shared.join(near, "node", "left").select("band", "node", F.coalesce("component", "node").alias("group"))
-    mixed = grouped.groupBy("band").agg(F.min("group").alias("_low"), F.max("group").alias("_high")).where("_low < _high").select("band")
-    open_bands = cut(grouped.join(mixed, "band", "left_semi"))
-    others = open_bands.select("band", F.col("node").alias("b"), F.col("group").alias("_other"))
-    across = (open_bands.withColumnRenamed("node", "a").join(others, "band").where("group < _other")
-              .select("a", "b").distinct().join(stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"))
-    links = check_pairs(across, sketches, sets, percent, miss)
-    same_id = names.where("_id <> node").select(F.col("_id").alias("a"), F.col("node").alias("b"))
-    groups = components(near.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(links).unionByName(same_id))
+    plan = looks(percent / 100, miss)
+    links = names.where("_id <> node").select(F.col("_id").alias("a"), F.col("node").alias("b")).distinct()
+    groups = components(links)
+    for turn in range(STARS + 1):
+        grouped = shared.join(groups, "node", "left").select("band", "node", F.coalesce("component", "node").alias("group"))
+        mixed = (grouped.groupBy("band").agg(F.min("group").alias("_low"), F.max("group").alias("_high"),
+                                             F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "group")).alias("_hub"))
+                 .where("_low < _high").select("band", F.col("_hub.node").alias("_hub"), F.col("_hub.group").alias("_hub_group")))
+        shared = cut(grouped.join(mixed, "band"))
+        if turn < STARS:
+            pairs = prune_pairs(shared.where("group <> _hub_group").select(F.col("_hub").alias("a"), F.col("node").alias("b")).distinct(), sketches, plan)
+        else:
+            pairs = compare_bands(shared.join(sketches, "node").select("band", "node", "group", "signature"), plan)
+        found = confirm_pairs(pairs, sets, percent)
+        groups = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(found))
+        shared = shared.select("band", "node")
 
     counts = sketched.groupBy("_id").agg(F.max("n_shingles").alias("_n"))
     found = counts.join(groups.withColumnRenamed("node", "_id"), "_id", "left")
