@@ -129,11 +129,17 @@ def _envelope(body: str | None) -> dict:
     return doc if isinstance(doc, dict) else {}
 
 
+def _items(envelope: dict) -> int:
+    items = envelope.get("items")
+    return len(items) if isinstance(items, list) else 0
+
+
 @dataclass
 class PageRange(InputPartition):
-    """Offsets to read; ``follow`` keeps reading while pages announce more results."""
+    """Rows ``start`` to ``end`` of a result; ``follow`` reads on while pages announce more."""
 
-    offsets: list
+    start: int
+    end: int
     follow: bool = False
     first_page: tuple | None = None
 
@@ -150,33 +156,31 @@ class QueryServiceReader(DataSourceReader):
     def partitions(self):
         status, body = make_transport(self.options).fetch(self.query, 0, self.page_size)
         env = _envelope(body) if status == 200 else {}
-        total = env.get("totalResults")
-        first = (0, status, body)
-        if status != 200 or not isinstance(total, int):
-            return [PageRange([0], follow=status == 200, first_page=first)]
-        offsets = list(range(self.page_size, total, self.page_size))
-        n = min(self.max_partitions, max(1, len(offsets)))
-        chunks = [offsets[i::n] for i in range(n)] if offsets else [[]]
-        parts = [PageRange(chunk) for chunk in chunks]
-        parts[0] = PageRange(parts[0].offsets, first_page=first)
+        total, got, first = env.get("totalResults"), _items(env), (0, status, body)
+        if status != 200 or not isinstance(total, int) or total <= got:
+            return [PageRange(got, got, follow=env.get("hasMore") is True and got > 0, first_page=first)]
+        start = got or self.page_size
+        pages = -(-max(0, total - start) // self.page_size)
+        step = -(-pages // self.max_partitions) * self.page_size or self.page_size
+        parts = [PageRange(a, min(a + step, total)) for a in range(start, total, step)] or [PageRange(start, start)]
+        parts[0].first_page, parts[-1].follow = first, True
         return parts
 
     def read(self, partition: PageRange):
+        """Pages of the range; the next one starts after the rows received, however many were asked for."""
         transport = make_transport(self.options)
+        more = False
         if partition.first_page is not None:
             yield partition.first_page
-        if partition.follow:
-            offset, body = 0, partition.first_page[2]
-            while _envelope(body).get("hasMore") is True:
-                offset += self.page_size
-                status, body = transport.fetch(self.query, offset, self.page_size)
-                yield (offset, status, body)
-                if status != 200:
-                    break
-            return
-        for offset in partition.offsets:
-            status, body = transport.fetch(self.query, offset, self.page_size)
+            more = _envelope(partition.first_page[2]).get("hasMore") is True
+        offset = partition.start
+        while offset < partition.end or (partition.follow and more):
+            limit = min(self.page_size, partition.end - offset) if offset < partition.end else self.page_size
+            status, body = transport.fetch(self.query, offset, limit)
             yield (offset, status, body)
+            env = _envelope(body) if status == 200 else {}
+            more = env.get("hasMore") is True and _items(env) > 0
+            offset += _items(env) or limit
 
 
 class QueryServiceDataSource(DataSource):
@@ -215,7 +219,7 @@ def read_rest(spark: SparkSession, query: str, options: dict, strict: bool = Tru
     ensure_checkpoint_dir(spark)
     pages = read_pages(spark, query, options).checkpoint(eager=True)
     if strict:
-        bad = pg.with_envelope(pages).where(~F.col("parsed")).select("page_offset", "http_status").limit(5).collect()
-        if bad:
-            raise RestQueryError(f"unreadable result pages: {[(r.page_offset, r.http_status) for r in bad]}")
+        bad = pg.with_envelope(pages).where(~F.col("parsed")).agg(F.count("*").alias("n"), F.sort_array(F.collect_set("page_offset")).alias("offsets")).first()
+        if bad["n"]:
+            raise RestQueryError(f"{bad['n']} unreadable result pages, at offsets {bad['offsets']}")
     return pg.page_records(pages, keep=("page_offset",))

@@ -53,7 +53,7 @@ def test_rest_reader_follows_has_more_without_total(spark, scratch_dir):
     bodies = ['{"items":[{"id":"1"},{"id":"2"}],"hasMore":true}', '{"items":[{"id":"3"}],"hasMore":true}',
               '{"items":[{"id":"4"}],"hasMore":false}']
     table = pa.table({"page_id": [1, 2, 3], "http_status": [200, 200, 200], "body": bodies,
-                      "query_text": ["q"] * 3, "page_offset": [0, 2, 4], "request_id": ["r"] * 3})
+                      "query_text": ["q"] * 3, "page_offset": [0, 2, 3], "request_id": ["r"] * 3})
     path = os.path.join(scratch_dir, "pages.parquet")
     pq.write_table(table, path)
     got = rest.read_rest(spark, "q", {"transport": "landed", "landed_path": path, "page_size": 2})
