@@ -18,6 +18,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -74,6 +75,7 @@ def read_only_sql(spark: SparkSession) -> Callable[[str], DataFrame]:
             text = text[:-1].rstrip()
         if not text:
             raise EmptyQueryError("the query text is empty")
+        spark.sql(f"EXPLAIN {text}")  # raises unless the text is one statement by itself
         return spark.sql(f"SELECT * FROM (\n{text}\n) AS audited_query")
 
     return read
@@ -88,31 +90,26 @@ def materialise(df: DataFrame, limit: int | None = None) -> int:
     return int(obs.get["rows"])
 
 
-def _java_links(throwable, depth: int, limit: int = 32) -> list[dict]:
+def _java_links(throwable, depth: int) -> list[dict]:
     """Links of a JVM throwable: its causes and, for SQL exceptions, their next exceptions."""
     links, seen = [], set()
     pending = [throwable]
-    while pending and len(links) < limit:
+    while pending:
         t = pending.pop(0)
         if t is None:
             continue
+        key = t.hashCode()
+        if key in seen:
+            continue
+        seen.add(key)
         try:
-            key = t.hashCode()
-            if key in seen:
-                continue
-            seen.add(key)
-            cls = t.getClass().getName()
-            is_sql = bool(t.getClass().getName().startswith("java.sql.")) or hasattr(t, "getSQLState")
-            state = t.getSQLState() if is_sql and hasattr(t, "getSQLState") else None
-            vendor = t.getErrorCode() if is_sql and hasattr(t, "getErrorCode") else None
-            links.append({"depth": depth + len(links), "error_class": cls.rsplit(".", 1)[-1], "sql_state": state,
-                          "condition": None, "vendor_code": None if vendor is None else str(vendor),
-                          "message": t.getMessage()})
-            if is_sql and hasattr(t, "getNextException"):
-                pending.append(t.getNextException())
-            pending.append(t.getCause())
-        except Exception:
-            break
+            state, vendor, following = t.getSQLState(), t.getErrorCode(), t.getNextException()
+        except (Py4JError, AttributeError):  # not an SQL exception
+            state = vendor = following = None
+        links.append({"depth": depth + len(links), "error_class": t.getClass().getName().rsplit(".", 1)[-1], "sql_state": state,
+                      "condition": None, "vendor_code": None if vendor is None else str(vendor),
+                      "message": t.getMessage()})
+        pending += [following, t.getCause()]
     return links
 
 
@@ -125,7 +122,7 @@ def error_chain(exc: BaseException) -> list[dict]:
     """
     chain, seen = [], set()
     current: BaseException | None = exc
-    while current is not None and id(current) not in seen and len(chain) < 32:
+    while current is not None and id(current) not in seen:
         seen.add(id(current))
         java = getattr(current, "java_exception", None)
         if java is not None:

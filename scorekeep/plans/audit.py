@@ -41,14 +41,14 @@ def _run_lists(spark: SparkSession, folder: str, mode_for_batch) -> tuple[DataFr
     files.register_views(spark, folder)
     read = au.read_only_sql(spark)
     outcomes, rejected = [], []
-    for batch_id, rows in query_lists(spark, folder):
+    lists = query_lists(spark, folder)
+    if not lists:
+        raise au.EmptyQueryListError("there are no queries to audit")
+    for batch_id, rows in lists:
         mode, label, reason = mode_for_batch(rows)
         if reason:
             rejected.append((batch_id, label, reason))
             continue
-        if not rows:
-            rejected.append((batch_id, label, "empty query list"))
-            continue
         for r in rows:
             o = au.run_one(spark, read, r.query_index, r.query_text, mode, r.sample_rows)
             o.mode = label
