@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,8 +35,19 @@ def iso_utc(instant: dt.datetime) -> str:
 
 
 def utc_text(ts: Column, pattern: str) -> Column:
-    """Render a timestamp as UTC text whatever the session time zone."""
-    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), pattern)
+    """Render a timestamp as UTC text whatever the session time zone.
+
+    Date and time of day come from the microseconds since 1970, so no local
+    time, which may not exist in a clock change, is ever passed through.
+    ``pattern`` may hold yyyy, MM, dd, HH, mm, ss, punctuation and quoted text.
+    """
+    seconds = F.floor(F.unix_micros(ts) / F.lit(1_000_000))
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(seconds / F.lit(86_400)).cast("int"))
+    of_day = F.pmod(seconds, F.lit(86_400))
+    fields = {"yyyy": (F.year(day), 4), "MM": (F.month(day), 2), "dd": (F.day(day), 2), "HH": (F.floor(of_day / 3600), 2),
+              "mm": (F.floor(of_day / 60) % 60, 2), "ss": (of_day % 60, 2)}
+    parts = re.findall(r"yyyy|MM|dd|HH|mm|ss|'[^']*'|[^A-Za-z']+", pattern)
+    return F.concat(*[F.lpad(fields[p][0].cast("string"), fields[p][1], "0") if p in fields else F.lit(p.strip("'")) for p in parts])
 
 
 def utc_text_with_fraction(ts: Column) -> Column:
