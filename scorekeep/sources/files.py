@@ -66,13 +66,13 @@ def attach_tables(
     """Register a folder's tables as external catalog tables; returns (catalog, database).
 
     Only metadata is written: each table points at its Parquet file in place.
+    Entries are made anew on each call, so removed tables and changed columns show.
     """
     database = database or folder_database(folder)
     ns = f"{quote_identifier(catalog)}.{quote_identifier(database)}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns}")
     for name in names:
-        if spark.catalog.tableExists(f"{ns}.{quote_identifier(name)}"):
-            continue
+        spark.sql(f"DROP TABLE IF EXISTS {ns}.{quote_identifier(name)}")
         location = table_path(folder, name).replace("'", "\\'")
         try:
             spark.sql(f"CREATE TABLE {ns}.{quote_identifier(name)} USING parquet LOCATION '{location}'")
