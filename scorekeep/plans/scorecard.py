@@ -30,9 +30,11 @@ def read_triaged_controls(spark: SparkSession, folder: str, carry=()) -> DataFra
 
 
 def read_pillar_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Pillar scores from the summary table when it has the rollup layout."""
+    """Pillar scores from the summary table, or from per-pillar tables when it lacks the rollup columns."""
     summary = files.read_optional(spark, folder, catalog.PILLAR_TOTALS)
-    return asm.pillar_scores(summary, {})
+    parts = {label: files.read_optional(spark, folder, f"waf_total_percentage_{suffix}")
+             for label, suffix in zip(asm.PILLARS, "gcpr")} if not asm.has_rollup_layout(summary) else {}
+    return asm.pillar_scores(summary, parts)
 
 
 def read_recommendations(spark: SparkSession, folder: str, advice: str = asm.DEFAULT_ADVICE) -> DataFrame:
@@ -90,11 +92,8 @@ SCALAR_LOOKUP_SQL = "SELECT (SELECT max(run_id) FROM run_log) AS latest_run_id,
 
 
 def pillar_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Pillar scores from the summary table, or from per-pillar tables when it lacks the rollup columns."""
-    summary = files.read_optional(spark, folder, catalog.PILLAR_TOTALS)
-    parts = {label: files.read_optional(spark, folder, f"waf_total_percentage_{suffix}")
-             for label, suffix in zip(asm.PILLARS, "gcpr")} if not asm.has_rollup_layout(summary) else {}
-    return asm.pillar_scores(summary, parts)
+    """Pillar scores in whichever layout the folder has them."""
+    return read_pillar_scores(spark, folder)
 
 
 PILLAR_SCORES_SQL = sql.PILLAR_SCORES

@@ -30,8 +30,7 @@ class MissingTablesError(RuntimeError):
         self.missing = list(missing)
         where = f" in {namespace}" if namespace else ""
         super().__init__(
-            f"Missing required tables{where}: {', '.join(self.missing)}. "
-            "Check that the upstream scoring job has run and the namespace is correct."
+            f"{len(self.missing)} of the tables that a snapshot reads could not be found{where}: {', '.join(self.missing)}"
         )
 
 
