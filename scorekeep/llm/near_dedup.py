@@ -297,7 +297,10 @@ def link_documents(
                  .where("_low < _high").select("band", F.col("_hub.node").alias("_hub"), F.col("_hub.group").alias("_hub_group")))
         shared = cut(grouped.join(mixed, "band"))
         if turn < STARS:
-            pairs = prune_pairs(shared.where("group <> _hub_group").select(F.col("_hub").alias("a"), F.col("node").alias("b")).distinct(), sketches, plan)
+            # One hub a node and turn: what that misses is left to later turns and, in the end, to all pairs.
+            hub = F.min(F.struct(F.xxhash64("_hub", F.lit(turn)), "_hub"))["_hub"]
+            stars = shared.where("group <> _hub_group").groupBy(F.col("node").alias("b")).agg(hub.alias("a"))
+            pairs = prune_pairs(stars, sketches, plan)
         else:
             pairs = compare_bands(shared.join(sketches, "node").select("band", "node", "group", "signature"), plan)
         found = confirm_pairs(pairs, sets, percent)
