@@ -103,19 +103,6 @@ def sketch_documents(text: Column, width: int) -> Column:
     return run(text)
 
 
-def full_sets(text: Column, width: int) -> Column:
-    def work(texts: list[str]) -> pd.DataFrame:
-        hashes, counts = shingle_sets(texts, width)
-        return pd.DataFrame({"s": [h.tobytes() for h in np.split(hashes, np.cumsum(counts)[:-1])]})
-
-    @F.pandas_udf("binary")
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for frame in in_groups(batches, work):
-            yield frame["s"]
-
-    return run(text)
-
-
 def least_matches(seen: int, similarity: float, miss: float) -> int:
     """Fewest equal positions out of ``seen`` at which similarity or more still has posterior ``miss`` under a flat prior.
 
@@ -146,45 +133,73 @@ def promising(left: np.ndarray, right: np.ndarray, plan: list[tuple[int, int]])
     return alive
 
 
-def compare_tiles(rows: pd.DataFrame, plan: list[tuple[int, int]]) -> pd.DataFrame:
-    """Promising pairs across groups within each tile (band, low, high) of ``rows``.
+def tiles_of(rows: pd.DataFrame) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Bounds of each tile (key, low, high) in ``rows``, sorted by it, and the places of its two chunks."""
+    tile, chunk = rows[["key", "low", "high"]].to_numpy(), rows["chunk"].to_numpy()
+    bounds = np.r_[0, np.flatnonzero((tile[1:] != tile[:-1]).any(1)) + 1, len(rows)].tolist()
+    for a, b in zip(bounds, bounds[1:], strict=False):
+        yield a, b, np.flatnonzero(chunk[a:b] == tile[a, 1]), np.flatnonzero(chunk[a:b] == tile[a, 2])
 
-    A tile holds the rows of one or two chunks of a band; pairs have one row
-    from each chunk. Nothing but promising pairs leaves the matrices.
-    """
-    rows = rows.sort_values(["band", "low", "high", "node"])
-    tile = rows[["band", "low", "high"]].to_numpy()
-    bounds = np.r_[0, np.flatnonzero((tile[1:] != tile[:-1]).any(1)) + 1, len(rows)]
-    node, group, chunk, signature = rows["node"].to_numpy(), rows["group"].to_numpy(), rows["chunk"].to_numpy(), signatures(rows["signature"])
-    found = []
-    for a, b in zip(bounds.tolist(), bounds[1:].tolist(), strict=False):
-        ours, theirs = a + np.flatnonzero(chunk[a:b] == tile[a, 1]), a + np.flatnonzero(chunk[a:b] == tile[a, 2])
-        for begin in range(0, len(ours), 64):
-            x, y = np.repeat(ours[begin : begin + 64], len(theirs)), np.tile(theirs, len(ours[begin : begin + 64]))
-            apart = (group[x] != group[y]) & ((x < y) | (tile[a, 1] != tile[a, 2]))
-            x, y = x[apart], y[apart]
-            good = promising(signature[x], signature[y], plan)
-            found.append(np.stack([node[x[good]], node[y[good]]], 1))
-    pairs = np.unique(np.sort(np.concatenate(found), 1), axis=0) if found else np.empty((0, 2), np.int64)
-    return pd.DataFrame(pairs, columns=["a", "b"])
 
+def join_labels(label: np.ndarray, ours: np.ndarray, theirs: np.ndarray, close) -> Iterator[tuple[int, int]]:
+    """Links between ``ours`` and ``theirs`` that connect all labels with a close pair.
 
-def similar(percent: int):
-    """The exact test on two columns of full sets: 100 * intersection >= percent * union."""
+    ``close(one, others)`` gives the others near one. A pair whose labels are
+    already connected is not compared, so there are fewer links than rows.
+    """
+    label = label.copy()
+    for one in ours.tolist():
+        others = theirs[label[theirs] != label[one]]
+        near = close(one, others) if len(others) else others
+        if len(near):
+            joined, first = np.unique(label[near], return_index=True)
+            yield from ((one, other) for other in near[first].tolist())
+            label[np.isin(label, joined)] = label[one]
+
+
+def likely_links(rows: pd.DataFrame, plan: list[tuple[int, int]]) -> pd.DataFrame:
+    """Links that connect the groups of each tile with pairs promising on their signatures."""
+    rows = rows.sort_values(["key", "low", "high", "node"])
+    node, group, signature = rows["node"].to_numpy(), rows["group"].to_numpy(), signatures(rows["signature"])
+    found = []
+    for a, b, ours, theirs in tiles_of(rows):
+        at = signature[a:b]
+        close = lambda one, others, at=at: others[promising(np.broadcast_to(at[one], (len(others), at.shape[1])), at[others], plan)]
+        found += [(node[a + x], node[a + y]) for x, y in join_labels(group[a:b], ours, theirs, close)]
+    return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
 
-    @F.pandas_udf("boolean")
-    def run(a: pd.Series, b: pd.Series) -> pd.Series:
-        def one(x: bytes, y: bytes) -> bool:
-            left, right = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-            if 100 * min(len(left), len(right)) < percent * max(len(left), len(right)):
-                return False
-            at = np.minimum(np.searchsorted(left, right), len(left) - 1)
-            shared = int((left[at] == right).sum())
-            return 100 * shared >= percent * (len(left) + len(right) - shared)
 
-        return pd.Series([one(x, y) for x, y in zip(a, b, strict=True)], dtype=bool)
+def similar_links(rows: pd.DataFrame, plan: list[tuple[int, int]], width: int, percent: int) -> pd.DataFrame:
+    """Links that connect the documents of each tile with pairs similar on their full sets.
 
-    return run
+    A pair has 100 * intersection >= percent * union; pairs that are not
+    promising on their signatures are not looked at.
+    """
+    rows = rows.sort_values(["key", "low", "high", "node"])
+    node, signature, text = rows["node"].to_numpy(), signatures(rows["signature"]), rows["text"].tolist()
+    found = []
+    for a, b, ours, theirs in tiles_of(rows):
+        parts = [shingle_sets(text[k : min(k + 4096, b)], width) for k in range(a, b, 4096)]
+        size = np.concatenate([counts for _, counts in parts])
+        values, code = np.unique(np.concatenate([hashes for hashes, _ in parts]), return_inverse=True)
+        start, mine, at = np.cumsum(size) - size, np.zeros(len(values), bool), signature[a:b]
+
+        def close(one: int, others: np.ndarray) -> np.ndarray:
+            others = others[(size[others] > 0) & (100 * np.minimum(size[others], size[one]) >= percent * np.maximum(size[others], size[one]))]
+            others = others[promising(np.broadcast_to(at[one], (len(others), at.shape[1])), at[others], plan)]
+            if not len(others):
+                return others
+            own = code[start[one] : start[one] + size[one]]
+            mine[own] = True
+            ends = np.cumsum(size[others])
+            places = np.arange(ends[-1]) + np.repeat(start[others] - ends + size[others], size[others])
+            shared = np.add.reduceat(mine[code[places]].astype(np.int64), ends - size[others])
+            mine[own] = False
+            return others[100 * shared >= percent * (size[one] + size[others] - shared)]
+
+        label = np.unique(node[a:b], return_inverse=True)[1]
+        found += [(node[a + x], node[a + y]) for x, y in join_labels(label, ours, theirs, close)]
+    return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
 
 
 def side(table: DataFrame, column: str, node: str) -> DataFrame:
@@ -203,25 +218,21 @@ def prune_pairs(pairs: DataFrame, sketches: DataFrame, plan: list[tuple[int, int
             .where(run("_a", "_b")).select("a", "b"))
 
 
-def confirm_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough."""
-    return (pairs.join(side(sets, "set", "b"), "b").join(side(sets, "set", "a"), "a")
-            .where(similar(percent)("_a", "_b")).select("a", "b"))
-
+def in_tiles(members: DataFrame, weight: Column, chunk_rows: int = 1024, chunk_weight: int = 2_000_000) -> DataFrame:
+    """Cut the rows of each ``key`` into chunks of bounded number and weight, and pair the chunks.
 
-def compare_bands(members: DataFrame, plan: list[tuple[int, int]], chunk_rows: int = 1024, task_rows: int = 8192) -> DataFrame:
-    """All promising pairs across groups within bands, given (band, node, group, signature).
-
-    A band is cut into chunks of about ``chunk_rows`` and each pair of chunks
-    is a tile of its own, so no band has to fit one task. Tasks get many tiles.
+    Each pair of chunks is a tile (key, low, high) of its own, so no key has to
+    fit one task. ``task`` gathers small tiles.
     """
-    sizes = members.groupBy("band").agg(F.ceil(F.count("*") / chunk_rows).cast("int").alias("_chunks"))
-    chunked = members.join(sizes, "band").withColumn("chunk", F.pmod(F.xxhash64("node"), F.col("_chunks")).cast("int"))
-    tiles = chunked.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1))).select(
-        "band", "node", "group", "chunk", "signature", F.least("chunk", "_other").alias("low"), F.greatest("chunk", "_other").alias("high"))
-    tasks = max(1, -(-members.count() // task_rows))
-    return (tiles.groupBy(F.pmod(F.xxhash64("band", "low", "high"), F.lit(tasks)))
-            .applyInPandas(lambda rows: compare_tiles(rows, plan), "a long, b long").distinct())
+    parts = F.greatest(F.ceil(F.count("*") / chunk_rows), F.ceil(F.sum(weight) / chunk_weight)).cast("int")
+    large = members.groupBy("key").agg(parts.alias("_chunks")).where("_chunks > 1")
+    total = members.agg(F.count("*") / (8 * chunk_rows), F.sum(weight) / chunk_weight).first()
+    tasks = 1 + int(max(total[0] or 0, total[1] or 0))
+    chunks = F.coalesce("_chunks", F.lit(1))
+    return (members.join(large, "key", "left").withColumn("chunk", F.pmod(F.xxhash64("node"), chunks).cast("int"))
+            .withColumn("_other", F.explode(F.sequence(F.lit(0), chunks - 1)))
+            .withColumns({"low": F.least("chunk", "_other"), "high": F.greatest("chunk", "_other")})
+            .withColumn("task", F.pmod(F.xxhash64("key", "low", "high"), F.lit(tasks))).drop("_chunks", "_other"))
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -263,12 +274,12 @@ def link_documents(
     columns of these names.
 
     Documents with equal sets count as one node. Nodes that share a band of
-    their MinHash signatures are first compared with one node of the band,
-    which is enough where the whole band is one group. Where groups still
-    differ within a band, another node gets its turn, and in the end all
-    members are compared across groups, in tiles of bounded size. A pair is
-    dropped early when the posterior of its similarity falls under ``miss``;
-    what is left is confirmed on full sets.
+    their MinHash signatures are compared on the signatures, a batch of
+    positions at a time, and a pair is dropped when the posterior of its
+    similarity falls under ``miss``. At first each node meets one other node
+    of a band, which is enough where the whole band hangs together; bands that
+    don't are then compared in full, in tiles of bounded size. The clusters of
+    likely pairs that this gives are checked on full sets, again in tiles.
 
     Null and empty texts have no shingles, link to nothing and are kept, as
     are rows without an id, whose component_id is null. Rows that share an id
@@ -278,20 +289,18 @@ def link_documents(
     text = docs.select(F.col(id_col).cast("long").alias("_id"), F.col(text_col).alias("_text"))
     sketched = cut(text.select("_id", sketch_documents(F.col("_text"), width).alias("_s")).select("_id", "_s.*"))
     linkable = sketched.where("n_shingles > 0 and _id is not null")
-    nodes = linkable.groupBy("set_key").agg(F.min("_id").alias("node"), F.first("signature").alias("signature"), F.first("bands").alias("bands"))
+    nodes = linkable.groupBy("set_key").agg(F.min("_id").alias("node"), F.first("n_shingles").alias("n_shingles"),
+                                              F.first("signature").alias("signature"), F.first("bands").alias("bands"))
     names = linkable.select("_id", "set_key").join(linkable.groupBy("set_key").agg(F.min("_id").alias("node")), "set_key")
     crowded = (nodes.select("node", F.explode("bands").alias("band")).groupBy("band")
                .agg(F.min("node").alias("_first"), F.max("node").alias("_last")).where("_first < _last").select("band"))
     shared = cut(nodes.select("node", F.explode("bands").alias("band")).join(crowded, "band"))
-    sketches = cut(nodes.select("node", "signature").join(shared.select("node").distinct(), "node", "left_semi"))
-    sets = cut(text.join(sketches.select(F.col("node").alias("_id")).distinct(), "_id", "left_semi")
-               .select(F.col("_id").alias("node"), full_sets(F.col("_text"), width).alias("set")))
+    sketches = cut(nodes.select("node", "n_shingles", "signature").join(shared.select("node").distinct(), "node", "left_semi"))
 
     plan = looks(percent / 100, miss)
-    links = names.where("_id <> node").select(F.col("_id").alias("a"), F.col("node").alias("b")).distinct()
-    groups = components(links)
+    likely = docs.sparkSession.createDataFrame([], "node long, component long")
     for turn in range(STARS + 1):
-        grouped = shared.join(groups, "node", "left").select("band", "node", F.coalesce("component", "node").alias("group"))
+        grouped = shared.join(likely, "node", "left").select("band", "node", F.coalesce("component", "node").alias("group"))
         mixed = (grouped.groupBy("band").agg(F.min("group").alias("_low"), F.max("group").alias("_high"),
                                              F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "group")).alias("_hub"))
                  .where("_low < _high").select("band", F.col("_hub.node").alias("_hub"), F.col("_hub.group").alias("_hub_group")))
@@ -300,13 +309,21 @@ def link_documents(
             # One hub a node and turn: what that misses is left to later turns and, in the end, to all pairs.
             hub = F.min(F.struct(F.xxhash64("_hub", F.lit(turn)), "_hub"))["_hub"]
             stars = shared.where("group <> _hub_group").groupBy(F.col("node").alias("b")).agg(hub.alias("a"))
-            pairs = prune_pairs(stars, sketches, plan)
+            found = prune_pairs(stars, sketches, plan)
         else:
-            pairs = compare_bands(shared.join(sketches, "node").select("band", "node", "group", "signature"), plan)
-        found = confirm_pairs(pairs, sets, percent)
-        groups = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(found))
+            tiles = in_tiles(shared.select(F.col("band").alias("key"), "node", "group"), F.lit(0))
+            found = (tiles.join(sketches.select("node", "signature"), "node").groupBy("task")
+                     .applyInPandas(lambda rows: likely_links(rows, plan), "a long, b long"))
+        likely = components(likely.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(found))
         shared = shared.select("band", "node")
 
+    clusters = likely.unionByName(likely.select(F.col("component").alias("node"), "component").distinct())
+    members = cut(clusters.withColumnRenamed("component", "key").join(sketches, "node"))
+    confirmed = (in_tiles(members, F.col("n_shingles")).join(text.select(F.col("_id").alias("node"), F.coalesce("_text", F.lit("")).alias("text")), "node")
+                 .groupBy("task").applyInPandas(lambda rows: similar_links(rows, plan, width, percent), "a long, b long"))
+    copies = names.where("_id <> node").select(F.col("_id").alias("a"), F.col("node").alias("b"))
+    groups = components(copies.unionByName(confirmed))
+
     counts = sketched.groupBy("_id").agg(F.max("n_shingles").alias("_n"))
     found = counts.join(groups.withColumnRenamed("node", "_id"), "_id", "left")
     rows = docs.select(F.struct("*").alias("_row"), F.col(id_col).cast("long").alias("_id"))
