@@ -1,206 +1,123 @@
-"""Report sections of a snapshot, as a table of HTML fragments.
+"""The report of a snapshot: its content item by item, and a plain HTML rendering.
 
-Every fragment is one row ``(section, section_order, position, html)`` built
-with column expressions, so rows are rendered where they live and no table
-is collected to the driver. A viewer concatenates fragments in
-``(section_order, position)`` order; :func:`write_report` does exactly that
-into one text file.
+:func:`report_items` gives what the report says as rows of named cells, which
+any front end can lay out. :func:`report_sections_frame` turns the leading
+items into HTML: a heading per section and a description list per item.
 """
 
 from __future__ import annotations
 
-import html
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorekeep import session as sess
 from scorekeep.functions import display, numbers
 from scorekeep.functions import triage as tr
 from scorekeep.operators import kpis, ranking
 from scorekeep.operators.assessment import union_all
-
-SECTIONS = ("document_start", "headline", "pillar_cards", "kpis", "top_recommendations", "actions_0_30_days",
-            "actions_30_60_days", "actions_60_90_days", "pillar_table", "action_table", "document_end")
-PILLAR_TABLE_ROWS = 20
-ACTION_TABLE_ROWS = 60
-EMPTY_TABLE = '<p class="muted">No rows.</p>'
-EMPTY_BUCKET = '<p class="muted">No actions in this window.</p>'
-HEADINGS = {
-    "pillar_cards": "Pillar scores", "kpis": "Key figures", "top_recommendations": "Top recommendations",
-    "actions_0_30_days": "Next 30 days", "actions_30_60_days": "30 to 60 days",
-    "actions_60_90_days": "60 to 90 days", "pillar_table": "Pillars", "action_table": "Action plan",
+from scorekeep.sources import catalog, files
+
+PILLAR_ITEMS = 20
+ACTION_ITEMS = 60
+# Sections in reading order, each with its heading.
+SECTIONS = {
+    "headline": "Where we stand", "pillar_cards": "Completion by pillar, lowest first", "findings": "What needs attention",
+    "top_recommendations": "Do these first",
+    **{f"actions_{tf.removesuffix(' days').replace('-', '_')}_days": f"Due in {tf}" for tf in tr.TIMEFRAMES},
+    "action_table": "All actions by urgency",
 }
+COUNTS = ("implemented_controls", "total_controls")
+ACTION_FIELDS = ("severity", "waf_id", "pillar", "score_percentage", "threshold_percentage", "gap_to_threshold", "suggested_owner")
 
 
-def _esc(c: Column) -> Column:
-    return display.escape_html(c)
-
-
-def _fmt(c: Column, digits: int) -> Column:
-    return numbers.format_fixed(F.coalesce(c.cast("double"), F.lit(0.0)), digits)
-
-
-def _fragment(df: DataFrame, section: str, position: Column, html: Column) -> DataFrame:
-    return df.select(F.lit(section).alias("section"), F.lit(SECTIONS.index(section)).alias("section_order"),
-                     position.cast("bigint").alias("position"), html.alias("html"))
-
-
-def _literal(spark: SparkSession, section: str, position: int, html: str) -> DataFrame:
-    return _fragment(spark.range(1), section, F.lit(position), F.lit(html))
-
-
-def _cells(columns: list[tuple[str, str]]) -> Column:
-    numeric = {"score_percentage", "threshold_percentage", "gap_to_threshold", "completion_percent"}
-    parts = [F.lit("<tr>")]
-    for _, key in columns:
-        v = _fmt(F.col(key), 1) if key in numeric else F.col(key).cast("string")
-        parts += [F.lit("<td>"), _esc(v), F.lit("</td>")]
-    parts.append(F.lit("</tr>"))
-    return F.concat(*parts)
-
+def items(df: DataFrame, section: str, position: Column, fields, digits: int = 1, **cells: Column) -> DataFrame:
+    """One item per row: its section, position and cells, a map from field to text."""
+    def text(name: str) -> Column:
+        value = cells.get(name, F.col(name) if name in df.columns else None)
+        if name.endswith(("_percent", "_percentage")) or name == "gap_to_threshold":
+            return numbers.format_fixed(F.coalesce(value.cast("double"), F.lit(0.0)), digits)
+        return F.coalesce(value.cast("string"), F.lit("0" if name in COUNTS else ""))
 
-def _heading(spark: SparkSession, section: str) -> DataFrame:
-    return _literal(spark, section, -2, f"<h2>{HEADINGS[section]}</h2>")
+    pairs = [part for name in fields for part in (F.lit(name), text(name))]
+    return df.select(F.lit(section).alias("section"), position.cast("bigint").alias("item_pos"), F.create_map(*pairs).alias("cells"))
 
 
-def _table(spark: SparkSession, ranked: DataFrame, rank_col: str, section: str, columns, cap: int,
-           total: int) -> list[DataFrame]:
-    """Heading, header, capped body rows and an "N of M" caption; a placeholder when empty."""
-    if total == 0:
-        return [_heading(spark, section), _literal(spark, section, 0, EMPTY_TABLE)]
-    head = "<table><thead><tr>" + "".join(f"<th>{t}</th>" for t, _ in columns) + "</tr></thead><tbody>"
-    tail = "</tbody></table>" + (f'<p class="muted">Showing {cap} of {total} rows.</p>' if total > cap else "")
-    return [_heading(spark, section), _literal(spark, section, 0, head),
-            _fragment(ranked.where(F.col(rank_col) <= cap), section, F.col(rank_col), _cells(columns)),
-            _literal(spark, section, cap + 1, tail)]
+def report_items(snap, top_n=ranking.DEFAULT_TOP_N) -> dict[str, DataFrame]:
+    """The items of each part of the report, as (section, item_pos, cells)."""
+    run = {name: snap.metadata.select(name).scalar() for name in ("latest_run_status", "latest_run_finished_at")}
+    pillars = snap.pillar_scores.select("pillar", "total_controls", "implemented_controls", "completion_percent")
+    return {
+        "headline": items(kpis.overall_completion(pillars), "headline", F.lit(1), ("overall_completion_percent", *COUNTS, *run), 0, **run),
+        "pillar_cards": items(ranking.rank_pillars(pillars), "pillar_cards", F.col("pillar_rank"), ("pillar", "completion_percent", *COUNTS), 0,
+                              pillar=F.coalesce("pillar", F.lit("Unknown"))),
+        "findings": items(kpis.kpi_row(pillars, snap.controls, snap.action_plan), "findings", F.lit(1),
+                          ("not_met_count", "critical_count", "high_count", "lowest_pillar", "lowest_completion_percent"), 0),
+        "top_recommendations": items(ranking.top_recommendations(snap.recommendations, top_n), "top_recommendations", F.col("rec_rank"),
+                                     (*ACTION_FIELDS, "recommendation")),
+        "actions": items(ranking.ranked_plan(snap.action_plan), "actions", F.col("plan_rank"),
+                         ("suggested_timeframe", "best_practice", *ACTION_FIELDS)),
+    }
 
 
-@dataclass
-class ReportFigures:
-    """The handful of numbers the report prints, computed by a few one-row or tiny aggregates."""
-
-    kpi: Row
-    pillar_rows: int
-    plan_rows: int
-    by_timeframe: dict
-    title: str
-    customer: str
-
-
-def report_figures(snap) -> ReportFigures:
-    pillars, plan = snap.pillar_scores, snap.action_plan
-    kpi = kpis.kpi_row(pillars, snap.controls, plan).first()
-    # One row: the total and the count of each timeframe the report has a section for, so the
-    # driver receives a fixed number of values whatever text the column holds.
-    tf_counts = plan.agg(F.count(F.lit(1)).alias("_all"), *[
-        F.count(F.when(F.col("suggested_timeframe") == tf, 1)).alias(f"_tf{i}") for i, tf in enumerate(tr.TIMEFRAMES)
-    ]).first()
-    by_tf = {tf: tf_counts[f"_tf{i}"] for i, tf in enumerate(tr.TIMEFRAMES)}
-    meta = snap.metadata.select("assessment_label", "customer_name").first()
-    return ReportFigures(kpi, pillars.count(), tf_counts["_all"], by_tf,
-                         (meta.assessment_label if meta else "") or "", (meta.customer_name if meta else "") or "")
-
-
-def _num(value, digits: int) -> str:
-    return f"{float(value or 0.0):.{digits}f}"
+def item_html(cells: Column) -> Column:
+    """An item as a description list."""
+    entry = lambda e: F.concat(F.lit("<dt>"), F.replace(e["key"], F.lit("_"), F.lit(" ")), F.lit("</dt><dd>"), display.escape_html(e["value"]), F.lit("</dd>"))
+    return F.concat(F.lit("<dl>"), F.array_join(F.transform(F.map_entries(cells), entry), ""), F.lit("</dl>"))
 
 
 def report_sections_frame(snap, top_n=ranking.DEFAULT_TOP_N) -> DataFrame:
-    """All data-bearing report fragments of a snapshot.
+    """HTML fragments (section, section_order, position, html, snapshot_id) in reading order.
 
-    Headline and KPI figures are computed first by a few small aggregates
-    (one row each, or one row per timeframe) and written into the fragments
-    as text; row-level fragments (cards, table rows, list items) are
-    rendered by column expressions where the rows live.
+    Position 0 of a section is its heading, which says how many items there
+    are. All pillars are shown up to ``PILLAR_ITEMS``, the plan up to
+    ``ACTION_ITEMS``, and each timeframe up to its first few actions.
     """
-    spark = snap.action_plan.sparkSession
-    pillars = snap.pillar_scores
-    plan = snap.action_plan
-    fig = report_figures(snap)
-    k = fig.kpi
-    esc = html.escape
-    ranked_pillars = ranking.rank_pillars(pillars.select("pillar", "total_controls", "implemented_controls",
-                                                         "completion_percent"))
-    start = _literal(spark, "document_start", 0,
-                     '<!DOCTYPE html><html><head><meta charset="utf-8"><title>' + esc(fig.title)
-                     + "</title></head><body><header><h2>" + esc(fig.title) + "</h2><p>" + esc(fig.customer)
-                     + f" | snapshot {snap.snapshot_id}</p></header>")
-    headline = _literal(spark, "headline", 0,
-                        f"<h1>{_num(k.overall_completion_percent, 0)}% overall completion</h1>"
-                        f"<p>Lowest pillar: <b>{esc(k.lowest_pillar)}</b> at "
-                        f"{_num(k.lowest_completion_percent, 0)}%</p>")
-    width = display.clamp_pct(F.col("completion_percent"))
-    cards = _fragment(
-        ranked_pillars, "pillar_cards", F.col("pillar_rank"),
-        F.concat(F.lit('<div class="card"><div class="eyebrow">'), _esc(F.coalesce(F.col("pillar"), F.lit("Unknown"))),
-                 F.lit('</div><div class="score">'), _fmt(F.col("completion_percent"), 0),
-                 F.lit('%</div><div class="bar"><span class="'), display.score_band(width),
-                 F.lit('" style="width:'), numbers.format_fixed(width, 0), F.lit('%"></span></div>'),
-                 F.lit('<div class="muted">'), F.coalesce(F.col("implemented_controls"), F.lit(0)).cast("string"),
-                 F.lit(" of "), F.coalesce(F.col("total_controls"), F.lit(0)).cast("string"),
-                 F.lit(" controls met</div></div>")))
-    kpi_html = _literal(spark, "kpis", 0,
-                        f'<div class="kpi">Overall completion <b>{_num(k.overall_completion_percent, 0)}%</b></div>'
-                        f'<div class="kpi">Not met controls <b>{k.not_met_count}</b></div>'
-                        f'<div class="kpi">Critical actions <b>{k.critical_count}</b></div>'
-                        f'<div class="kpi">High actions <b>{k.high_count}</b></div>')
-
-    rec_cols = [("Pillar", "pillar"), ("Control", "waf_id"), ("Best practice", "best_practice"),
-                ("Score", "score_percentage"), ("Threshold", "threshold_percentage"),
-                ("Gap", "gap_to_threshold"), ("Severity", "severity"), ("Recommendation", "recommendation")]
-    n = ranking.parse_top_n(top_n)
-    top = ranking.top_recommendations(snap.recommendations, n)
-    top_table = _table(spark, top, "rec_rank", "top_recommendations", rec_cols, n, min(n, fig.plan_rows))
-
-    # Plan order leads with the timeframe, so the first rows of the whole plan are among the first
-    # rows of their own timeframe: one group-limited pass feeds both the lists and the plan table.
-    per_bucket = ranking.number_top_per_group(plan, ["suggested_timeframe"], ranking.plan_order(),
-                                              max(ACTION_TABLE_ROWS, ranking.DEFAULT_BUCKET_K), "bucket_rank")
-    buckets = per_bucket.where(F.col("bucket_rank") <= ranking.DEFAULT_BUCKET_K)
-    item = F.concat(
-        F.lit('<li><div><span class="badge '), display.severity_band(F.col("severity")), F.lit('-bg">'),
-        _esc(display.severity_label(F.col("severity"))), F.lit("</span> <b>"), _esc(F.col("waf_id")),
-        F.lit("</b> - "), _esc(F.col("best_practice")), F.lit('</div><div class="muted">'),
-        _esc(F.col("suggested_owner")), F.lit(" | Gap "), _fmt(F.col("gap_to_threshold"), 1), F.lit(" pts</div></li>"))
-    lists = []
-    for tf, section in zip(tr.TIMEFRAMES, SECTIONS[5:8]):
-        lists.append(_heading(spark, section))
-        if fig.by_timeframe.get(tf, 0):
-            rows = buckets.where(F.col("suggested_timeframe") == F.lit(tf))
-            lists += [_literal(spark, section, -1, "<ul>"), _fragment(rows, section, F.col("bucket_rank"), item),
-                      _literal(spark, section, ranking.DEFAULT_BUCKET_K + 1, "</ul>")]
-        else:
-            lists.append(_literal(spark, section, 0, EMPTY_BUCKET))
-
-    pillar_cols = [("Pillar", "pillar"), ("Total controls", "total_controls"),
-                   ("Implemented", "implemented_controls"), ("Completion %", "completion_percent")]
-    pillar_table = _table(spark, ranked_pillars, "pillar_rank", "pillar_table", pillar_cols, PILLAR_TABLE_ROWS,
-                          fig.pillar_rows)
-    plan_cols = [("Timeframe", "suggested_timeframe"), ("Severity", "severity"), ("Owner", "suggested_owner"),
-                 ("Pillar", "pillar"), ("Control", "waf_id"), ("Best practice", "best_practice"),
-                 ("Gap", "gap_to_threshold"), ("Recommendation", "recommendation")]
-    top_plan = ranking.number_top(per_bucket.drop("bucket_rank"), ranking.plan_order(), ACTION_TABLE_ROWS,
-                                  "plan_rank")
-    action_table = _table(spark, top_plan, "plan_rank", "action_table", plan_cols, ACTION_TABLE_ROWS, fig.plan_rows)
-
-    end = _literal(spark, "document_end", 0, "</body></html>")
-    out = union_all([start, headline, _heading(spark, "pillar_cards"), cards, _heading(spark, "kpis"), kpi_html,
-                     *top_table, *lists, *pillar_table, *action_table, end])
-    return out.withColumn("snapshot_id", F.lit(snap.snapshot_id))
+    parts, plan = report_items(snap, top_n), snap.action_plan
+    fields = ("suggested_timeframe", "best_practice", *ACTION_FIELDS)
+    due = ranking.number_top_per_group(plan.where(F.col("suggested_timeframe").isin(*tr.TIMEFRAMES)), ["suggested_timeframe"],
+                                       ranking.plan_order(), ranking.DEFAULT_BUCKET_K, "bucket_rank")
+    names = dict(zip(tr.TIMEFRAMES, list(SECTIONS)[4:7], strict=True))
+    section = F.element_at(F.create_map(*[F.lit(x) for pair in names.items() for x in pair]), F.col("cells")["suggested_timeframe"])
+    first = ranking.number_top(plan, ranking.plan_order(), ACTION_ITEMS, "plan_rank")
+    shown = union_all([
+        parts["headline"], parts["pillar_cards"].where(F.col("item_pos") <= PILLAR_ITEMS), parts["findings"], parts["top_recommendations"],
+        items(due, "", F.col("bucket_rank"), fields).withColumn("section", section),
+        items(first, "action_table", F.col("plan_rank"), fields)])
+
+    of_plan = lambda name, tf=None: F.struct(F.lit(name).alias("section"), F.count_if(F.lit(True) if tf is None else F.col("suggested_timeframe") == tf).alias("total"))
+    totals = union_all([
+        plan.select(F.array(*[of_plan(name, tf) for tf, name in names.items()], of_plan("action_table")).alias("t")).select(F.inline("t")),
+        snap.pillar_scores.select(F.lit("pillar_cards").alias("section"), F.lit(1).alias("n")).groupBy("section").agg(F.count("n").alias("total"))])
+    headings = snap.action_plan.sparkSession.range(0, 1, 1, 1).select(F.explode(F.create_map(*[F.lit(x) for pair in SECTIONS.items() for x in pair])).alias("section", "title"))
+    counted = F.when(F.col("total").isNotNull(), F.format_string(" (%d)", "total")).otherwise("")
+    heads = headings.join(totals, "section", "left").select("section", F.lit(0).cast("bigint").alias("position"),
+                                                            F.concat(F.lit("<h2>"), "title", counted, F.lit("</h2>")).alias("html"))
+    order = F.array_position(F.array(*map(F.lit, SECTIONS)), F.col("section")).cast("int")
+    return (heads.unionByName(shown.select("section", F.col("item_pos").alias("position"), item_html(F.col("cells")).alias("html")))
+            .select("section", order.alias("section_order"), "position", "html", F.lit(snap.snapshot_id).alias("snapshot_id")))
 
 
 def write_report(sections: DataFrame, path: str) -> str:
-    """Write the fragments in report order as one text file under ``path`` (replaced)."""
-    ordered = sections.orderBy("section_order", "position").select("html").coalesce(1)
-    ordered.write.mode("overwrite").text(path)
+    """Write the fragments in reading order as text files under ``path`` (replaced), to be joined in the order of their names."""
+    sections.orderBy("section_order", "position").select("html").write.mode("overwrite").text(path)
     return path
 
 
-def report_sections(spark: SparkSession, folder: str, instant=None, top_n=ranking.DEFAULT_TOP_N) -> DataFrame:
-    """The report fragments of a snapshot taken over a folder's tables (nothing is published)."""
+def folder_snapshot(spark: SparkSession, folder: str, instant=None):
+    """A snapshot over a folder's tables; nothing is published."""
     from scorekeep.plans.snapshot import build_snapshot, default_context, snapshot_instant
-    from scorekeep.sources import catalog, files
     tables = files.read_tables(spark, folder, catalog.EXPECTED_TABLES)
-    snap = build_snapshot(spark, tables, snapshot_instant(instant), default_context(spark, None))
-    return report_sections_frame(snap, top_n)
+    return build_snapshot(spark, tables, snapshot_instant(instant), default_context(spark, None))
+
+
+def report_sections(spark: SparkSession, folder: str, instant=None, top_n=ranking.DEFAULT_TOP_N) -> DataFrame:
+    """The report of a snapshot taken over a folder's tables, as HTML fragments."""
+    return report_sections_frame(folder_snapshot(spark, folder, instant), top_n)
+
+
+def report_content(spark: SparkSession, folder: str, instant=None, top_n=ranking.DEFAULT_TOP_N) -> DataFrame:
+    """Everything the report says, item by item, written under the snapshot's id and read back."""
+    snap = folder_snapshot(spark, folder, instant)
+    path = f"{sess.output_dir(spark, 'report_content')}/snapshot_{snap.snapshot_id}_content"
+    union_all(list(report_items(snap, top_n).values())).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

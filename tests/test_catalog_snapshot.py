@@ -135,7 +135,7 @@ def test_snapshot_uses_fallback_without_curated_list(spark, sf001, scratch_dir):
     assert result.plan.count() == not_met
     assert {r.recommendation for r in result.plan.select("recommendation").distinct().collect()} == {asm.DEFAULT_ADVICE}
     report = glob.glob(os.path.join(result.report_path, "*.txt"))
-    assert len(report) == 1 and "<h1>" in open(report[0], encoding="utf-8").read()
+    assert "".join(open(part, encoding="utf-8").read() for part in sorted(report)).startswith("<h2>")
 
 
 def test_plan_csv_rows_follow_plan_rank(spark, sf001, scratch_dir):
@@ -157,26 +157,28 @@ def test_plan_csv_rows_follow_plan_rank(spark, sf001, scratch_dir):
 
 def test_report_sections_agree_with_kpis(spark, sf001):
     from scorekeep.plans import report, scorecard
-    sections = report.report_sections(spark, sf001, instant=INSTANT)
-    rows = sections.orderBy("section_order", "position").collect()
-    assert {r.section for r in rows} >= {"headline", "pillar_cards", "kpis", "top_recommendations", "pillar_table",
-                                        "action_table"}
+    rows = report.report_sections(spark, sf001, instant=INSTANT).orderBy("section_order", "position").collect()
+    shown = {name: [r.html for r in rows if r.section == name] for name in report.SECTIONS}
+    assert [r.section for r in rows if r.position == 0] == list(report.SECTIONS)
     kpi = scorecard.kpi_row(spark, sf001).first()
-    head = [r.html for r in rows if r.section == "headline"][0]
-    assert f"{kpi.overall_completion_percent:.0f}% overall completion" in head
-    cards = [r for r in rows if r.section == "pillar_cards" and r.html.startswith("<div class=\"card\"")]
-    assert len(cards) == scorecard.pillar_scores(spark, sf001).count()
-    top_rows = [r for r in rows if r.section == "top_recommendations" and r.html.startswith("<tr>")]
-    assert len(top_rows) == 15
-    action_rows = [r for r in rows if r.section == "action_table" and r.html.startswith("<tr>")]
-    assert len(action_rows) == 60
-    caption = [r.html for r in rows if r.section == "action_table"][-1]
-    assert f"Showing 60 of {scorecard.action_plan(spark, sf001).count()} rows." in caption
+    assert f"<dd>{kpi.overall_completion_percent:.0f}</dd>" in shown["headline"][1]
+    assert f"<dd>{kpi.total_controls}</dd>" in shown["headline"][1]
+    assert f"<dd>{kpi.critical_count}</dd>" in shown["findings"][1]
+    assert len(shown["pillar_cards"]) == 1 + min(20, scorecard.pillar_scores(spark, sf001).count())
+    assert len(shown["top_recommendations"]) == 16 and len(shown["action_table"]) == 61
+    assert f"({scorecard.action_plan(spark, sf001).count()})" in shown["action_table"][0]
     for section in ("actions_0_30_days", "actions_30_60_days", "actions_60_90_days"):
-        items = [r for r in rows if r.section == section and r.html.lstrip().startswith("<li>")]
-        placeholder = [r for r in rows if r.section == section and "No actions" in r.html]
-        assert (1 <= len(items) <= 8) != bool(placeholder)
-    assert all("<script" not in r.html for r in rows)
+        assert len(shown[section]) == 1 + min(8, int(shown[section][0].split("(")[1].split(")")[0]))
+
+
+def test_report_content_holds_every_item(spark, sf001):
+    from scorekeep.plans import report, scorecard
+    content = report.report_content(spark, sf001, instant=INSTANT)
+    actions = content.where("section = 'actions'").orderBy("item_pos").collect()
+    plan = scorecard.action_plan(spark, sf001).orderBy("plan_rank").collect()
+    assert [(a.item_pos, a.cells["waf_id"], a.cells["severity"]) for a in actions] == [(p.plan_rank, p.waf_id or "", p.severity or "") for p in plan]
+    head = content.where("section = 'headline'").first().cells
+    assert set(head) == {"overall_completion_percent", "implemented_controls", "total_controls", "latest_run_status", "latest_run_finished_at"}
 
 
 def test_stamp_outputs_one_instant(spark, odd):
