@@ -80,3 +80,13 @@ def test_streaming_upsert_equals_batch_merge(spark, sf01, scratch_dir):
     controls_upsert.start(spark, landing, table, ck).awaitTermination()
     expected = merge_runs(None, fleet.read_triaged_with_run(spark, sf01))
     assert sorted(map(repr, rows_of_spark(table.current()))) == sorted(map(repr, rows_of_spark(expected)))
+
+
+def test_a_table_of_part_files_streams_without_its_namesakes(spark, sf001, scratch_dir):
+    from scorekeep.streaming.sources import table_stream
+    log = spark.read.parquet(os.path.join(sf001, "run_log.parquet"))
+    log.repartition(3).write.parquet(f"{scratch_dir}/run_log.parquet")
+    log.write.parquet(f"{scratch_dir}/run_log_old.parquet")
+    (table_stream(spark, scratch_dir, "run_log").writeStream.format("parquet").option("checkpointLocation", f"{scratch_dir}/ck")
+     .trigger(availableNow=True).start(f"{scratch_dir}/out").awaitTermination())
+    assert spark.read.parquet(f"{scratch_dir}/out").count() == log.count()
