@@ -5,14 +5,9 @@ rows are range-partitioned on the full sort key plus a content hash (which
 spreads rows that tie on the sort key but differ elsewhere) and the index of
 the input partition the row came from (which spreads exact copies of one row,
 so a hot group of copies splits at input-partition boundaries instead of
-landing in one task), numbered inside each partition by
-``monotonically_increasing_id`` and shifted by the row counts of the earlier
-partitions. Both tiebreakers are deterministic under recomputation (a row
-stays in its input partition), so the counting branch and the numbering
-branch share one range exchange: the input is scanned and shuffled once.
+landing in one task). The sorted rows are checkpointed, so that counting and
+numbering see the same partitions whatever Spark reuses or computes again.
 Rows that still tie are exact copies, whose order does not change the result.
-The broadcast side holds one row per partition, so its size is bounded by the
-partition count.
 """
 
 from __future__ import annotations
@@ -26,13 +21,13 @@ from pyspark.sql import types as T
 from scorekeep.functions import status as st
 from scorekeep.functions import triage
 from scorekeep.operators.assessment import PLAN_COLUMNS
+from scorekeep.operators.ordering import number_in_place
+from scorekeep.session import ensure_checkpoint_dir
 
 DEFAULT_TOP_N = 15
 DEFAULT_BUCKET_K = 8
 DEFAULT_LISTING_N = 60
 
-_LOW_BITS = (1 << 33) - 1
-
 
 def asc(name: str) -> Column:
     return F.col(name).asc_nulls_first()
@@ -52,17 +47,9 @@ def rank_rows(df: DataFrame, order: Sequence[Column], rank_col: str, num_partiti
     cols = df.columns
     keyed = df.withColumns({"_row_tiebreak": content_hash(df), "_row_source": F.spark_partition_id()})
     full_order = [*order, F.col("_row_tiebreak").asc(), F.col("_row_source").asc()]
-    ordered = keyed.repartitionByRange(n, *full_order).sortWithinPartitions(*full_order)
-    ided = ordered.withColumn("_row_id", F.monotonically_increasing_id()).withColumns({
-        "_part": F.shiftright(F.col("_row_id"), 33),
-        "_pos": F.col("_row_id").bitwiseAND(F.lit(_LOW_BITS)),
-    })
-    counts = ided.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
-    return ided.join(F.broadcast(offsets), "_part").select(
-        *cols, (F.col("_start") + F.col("_pos") + F.lit(1)).cast("bigint").alias(rank_col)
-    )
+    ordered = keyed.repartitionByRange(n, *full_order).sortWithinPartitions(*full_order).select(*cols)
+    ensure_checkpoint_dir(spark)
+    return number_in_place(ordered.checkpoint(), rank_col)
 
 
 def content_hash(df: DataFrame) -> Column:

@@ -114,3 +114,16 @@ def test_hot_copies_split_across_range_partitions(spark):
     expected = [canon(r) for r in sorted(rows, key=py_plan_key)]
     got = [canon(tuple(r)[:-1]) for r in sorted(ranked.collect(), key=lambda r: r.plan_rank)]
     assert got == expected
+
+
+def test_ranks_have_no_gaps_without_exchange_reuse(spark):
+    rows = spark.range(60_000).selectExpr("pmod(hash(id), 5000) as v", "id")
+    reuse = spark.conf.get("spark.sql.exchange.reuse")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        ranked = ranking.rank_rows(rows, [F.col("v").asc()], "r", 16)
+        got = ranked.select("r", "v").orderBy("r").collect()
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", reuse)
+    assert [g.r for g in got] == list(range(1, 60_001))
+    assert all(a.v <= b.v for a, b in zip(got, got[1:]))
