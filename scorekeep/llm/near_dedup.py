@@ -319,7 +319,7 @@ def link_documents(
 
     clusters = likely.unionByName(likely.select(F.col("component").alias("node"), "component").distinct())
     members = cut(clusters.withColumnRenamed("component", "key").join(sketches, "node"))
-    confirmed = (in_tiles(members, F.col("n_shingles")).join(text.select(F.col("_id").alias("node"), F.coalesce("_text", F.lit("")).alias("text")), "node")
+    confirmed = (in_tiles(members, F.col("n_shingles"), 4096).join(text.select(F.col("_id").alias("node"), F.coalesce("_text", F.lit("")).alias("text")), "node")
                  .groupBy("task").applyInPandas(lambda rows: similar_links(rows, plan, width, percent), "a long, b long"))
     copies = names.where("_id <> node").select(F.col("_id").alias("a"), F.col("node").alias("b"))
     groups = components(copies.unionByName(confirmed))
