@@ -235,26 +235,30 @@ def in_tiles(members: DataFrame, weight: Column, chunk_rows: int = 1024, chunk_w
             .withColumn("task", F.pmod(F.xxhash64("key", "low", "high"), F.lit(tasks))).drop("_chunks", "_other"))
 
 
-def components(edges: DataFrame) -> DataFrame:
+def components(edges: DataFrame, task_links: int = 50_000) -> DataFrame:
     """(node, component) for every node of the edges (a, b), component being the smallest node reachable.
 
     Each round links every node's neighbours to the smallest of them, first
-    the larger ones, then the others, until only stars are left.
+    the larger ones, then the others, until only stars are left. Links are few
+    beside documents, so each round gathers them into tasks of about
+    ``task_links``: a shuffle between hundreds of nearly empty tasks would
+    write more file headers than links.
     """
-    def star(links: DataFrame, larger: bool) -> DataFrame:
+    def star(links: DataFrame, larger: bool, tasks: int) -> DataFrame:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         toward = both if larger else both.where("b < a")
         least = toward.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m"))
         near = toward.where("b > a") if larger else toward
         moved = near.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         own = moved if larger else moved.unionByName(least.select("a", F.col("m").alias("b")))
-        return own.where("a <> b").distinct()
+        return own.where("a <> b").coalesce(tasks).distinct().coalesce(tasks)
 
     measure = lambda df: df.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
     links = cut(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct())
     before, now = None, measure(links)
     while before != now:
-        links = cut(star(star(links, True), False))
+        tasks = max(8, now[0] // task_links)
+        links = cut(star(star(links.coalesce(tasks), True, tasks), False, tasks))
         before, now = now, measure(links)
     return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
 
