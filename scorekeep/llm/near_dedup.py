@@ -86,10 +86,13 @@ def sketch(texts: list[str], width: int) -> pd.DataFrame:
 
 
 def in_groups(batches: Iterator[pd.Series], work, chars: int = 2_000_000, most: int = 4096) -> Iterator[pd.DataFrame]:
-    """Apply ``work`` to lists of texts of limited total length and number, one result per batch."""
+    """Apply ``work`` to lists of at most ``most`` texts of limited total length, one result per batch.
+
+    Each text counts as at least its share of ``chars``, rounded up so that no list gets longer.
+    """
     for batch in batches:
         texts = batch.fillna("").tolist()
-        group = np.cumsum([max(len(t), chars // most) for t in texts]) // chars
+        group = np.cumsum([max(len(t), -(-chars // most)) for t in texts]) // chars
         cuts = np.flatnonzero(np.diff(group)) + 1
         bounds = [0, *cuts.tolist(), len(texts)]
         yield pd.concat([work(texts[a:b]) for a, b in zip(bounds, bounds[1:], strict=False)], ignore_index=True)

@@ -109,6 +109,13 @@ def test_near_duplicates_equal_brute_force(spark, odd_texts):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
+def test_many_short_texts_in_one_batch_keep_their_own_shingles(spark):
+    texts = spark.range(0, 5000, 1, 1).selectExpr("id", "concat_ws(' ', 'a', id, transform(sequence(0, id % 3), i -> concat('b', i))) as text")
+    rows = texts.select("id", near_dedup.sketch_documents(F.col("text"), 2).alias("s")).select("id", "s.n_shingles", "s.set_key").collect()
+    assert [r["n_shingles"] for r in sorted(rows)] == [2 + i % 3 for i in range(5000)]
+    assert len({bytes(r["set_key"]) for r in rows}) == 5000
+
+
 def test_url_rules_and_classifier(spark):
     urls = [None, "nonsense", "http://A.Example.org/es/1?x", "https://example.org", "http://notorg/", "http://casino-bonus.example.net/en/5",
             "http://city-news.example.net/en/5", "http://x.com/de/1#a"]
