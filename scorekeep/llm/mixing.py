@@ -75,11 +75,13 @@ def mix_sources(
     columns of these names.
 
     The mix is made of blocks of ``block_words`` words. Sainte-Laguë
-    apportionment gives each source its number of blocks, and then each shard
-    of a source its quota. A seeded hash deals all documents over shards of
-    about ``shard_docs``, so no source is laid out in one piece. A shard lays its documents end to end in seeded order
-    and takes blocks from the start, going round again when the quota exceeds
-    its words: most documents are taken whole, and a quota's end cuts one.
+    apportionment gives each source its number of blocks. A source's documents
+    lie end to end on a circle in seeded order. The mix goes round it as often
+    as its blocks fill it, and then takes an arc from a seeded place on: most
+    documents are taken whole, and only the two ends of the arc cut one. Over
+    all seeds, every document is taken equally often, however long it is. A
+    hash deals documents over shards of about ``shard_docs`` that know their
+    place on the circle, so no source is laid out in one piece.
 
     A null source is a source of its own. Null and empty texts have size 0,
     and nothing is taken of them. Rows alike in id and text are
@@ -96,21 +98,30 @@ def mix_sources(
     blocks = F.floor(F.sum("source_size").over(Window.partitionBy()) / block_words).cast("long")
     sources = apportion(sources.withColumn("_blocks", blocks), [], "source", "target", "_blocks", "_quota").select(
         F.struct("source").alias("_source"), "source_size", "target", "_quota")
-    quotas = apportion(words.join(sources, "_source"), ["_source"], "_shard", "_words", "_quota", "_blocks").select(
-        *shard, "_words", "source_size", "target", F.least(F.col("_blocks") * block_words, F.col("_words") * max_repeats).alias("_wanted"))
-
-    line = Window.partitionBy(*shard).orderBy("_order").rowsBetween(Window.unboundedPreceding, -1)
-    size, wanted, all_words = F.col("_size"), F.col("_wanted"), F.greatest(F.col("_words"), F.lit(1))
-    rounds = F.floor(wanted / all_words).cast("long")
-    last = F.least(size, F.greatest(F.lit(0).cast("long"), wanted - rounds * all_words - F.col("_start")))
-    laid = rows.withColumn("_start", F.coalesce(F.sum("_size").over(line), F.lit(0))).join(quotas, shard)
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    places = words.withColumn("_from", F.coalesce(F.sum("_words").over(before.partitionBy("_source").orderBy("_shard")), F.lit(0))) \
+        .join(sources, "_source").select(*shard, "_from", "source_size", "target",
+                                         F.least(F.col("_quota") * block_words, F.col("source_size") * max_repeats).alias("_wanted"))
+
+    size, wanted, circle = F.col("_size"), F.col("_wanted"), F.greatest(F.col("source_size"), F.lit(1))
+    rounds = F.floor(wanted / circle).cast("long")
+    begin = F.col("_from") + F.col("_start")
+    arc = F.pmod(F.xxhash64(F.lit(seed), F.col("_source")), circle)
+    arc_end = arc + wanted - rounds * circle
+    within = lambda low, high: F.greatest(F.lit(0), F.least(begin + size, high) - F.greatest(begin, low))
+    line = before.partitionBy(*shard).orderBy("_order")
+    laid = rows.withColumn("_start", F.coalesce(F.sum("_size").over(line), F.lit(0))).join(places, shard)
     return with_results("_row", laid, {"size": size, "source_size": F.col("source_size"), "target": F.col("target"),
-                                       "taken": rounds * size + last})
+                                       "taken": rounds * size + within(arc, arc_end) + within(F.lit(0), arc_end - circle)})
 
 
-def write_mix(mixed: DataFrame) -> DataFrame:
-    """The documents of a mix: each row as often as the mix takes it, rounded to whole documents."""
-    times = F.coalesce(F.try_divide(F.col("taken"), F.col("size")), F.lit(0.0))
-    copies = F.sequence(F.lit(1), F.floor(times + 0.5).cast("int"))
-    return (mixed.where(times >= 0.5).withColumn("_copy", F.explode(copies))
-            .drop("_copy", "size", "source_size", "target", "taken"))
+def write_mix(mixed: DataFrame, id_col: str = "doc_id", text_col: str = "text", seed: int = 32) -> DataFrame:
+    """The documents of a mix: each row as often as the mix takes it, in whole documents.
+
+    A document taken in part is rounded up with the probability of that part,
+    by a seeded hash. So long documents of small sources have their chance too.
+    """
+    chance = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)), F.lit(1 << 30)) / (1 << 30)
+    times = F.floor(F.coalesce(F.try_divide(F.col("taken"), F.col("size")), F.lit(0.0)) + chance).cast("int")
+    return (mixed.withColumn("_times", times).where("_times > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
+            .drop("_copy", "_times", "size", "source_size", "target", "taken"))

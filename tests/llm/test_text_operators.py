@@ -60,6 +60,22 @@ def test_mix_comes_near_its_targets(spark, odd_texts):
     assert all(abs(taken[s] - target[s]) <= 16 and target[s] <= 3 * size[s] + 1e-6 for s in size)
 
 
+def test_written_mix_comes_near_its_targets_in_many_shards(spark):
+    docs = table(spark, [f"{i} " + "w " * (i % 50) for i in range(400)], list("abcdefghij"))
+    mixed = mixing.mix_sources(docs, shard_docs=4)
+    target = {r["source"]: r["target"] for r in mixed.select("source", "target").distinct().collect()}
+    written = collections.Counter()
+    for r in mixing.write_mix(mixed).collect():
+        written[r["source"]] += len(r["text"].split())
+    assert all(abs(written[s] - target[s]) <= 2 * 50 + 8 for s in target)
+
+
+def test_documents_longer_than_their_quota_have_their_chance(spark):
+    docs = table(spark, ["w " * 100] * 300, [f"{i:03}" for i in range(300)])
+    written = collections.Counter(int(r["source"]) % 3 for r in mixing.write_mix(mixing.mix_sources(docs)).collect())
+    assert 30 <= written[0] <= 70 and 90 <= written[1] <= 110 and 130 <= written[2] <= 170
+
+
 def test_apportionment_gives_seats_to_the_highest_quotients(spark):
     votes = {"a": 53_000.0, "b": 24_000.0, "c": 23_000.0, "d": 0.0, "e": 9.0}
     held = dict.fromkeys(votes, 0)
