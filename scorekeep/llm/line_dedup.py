@@ -10,20 +10,22 @@ from scorekeep.llm.common import WORD, cut, with_results
 LINE = ["_h1", "_h2"]
 
 
-def spread_lines(lines: DataFrame, min_sites: int, log2_registers: int = 10, band: float = 0.15) -> DataFrame:
-    """Hashes of lines that appear on ``min_sites`` distinct sites or more, with each line's first place.
+def spread_lines(lines: DataFrame, log2_registers: int = 10, band: float = 0.15) -> DataFrame:
+    """Hashes of lines that appear on ``_least`` distinct sites or more, with each line's first place.
 
     A HyperLogLog sketch of sites per line hash is built before the shuffle
     and merged after it. Estimates outside ``band`` around the threshold are
     taken as they are; lines within it get an exact distinct count.
     """
+    least = F.col("_least")
     sketched = cut(lines.groupBy(*LINE).agg(
-        F.hll_sketch_agg("_site", F.lit(log2_registers)).alias("_sketch"), F.min(F.struct("_doc", "_text", "_at")).alias("_first"))
-        .select(*LINE, "_first", F.hll_sketch_estimate("_sketch").alias("_sites"))
-        .where(F.col("_sites") >= min_sites * (1 - band)))
-    clear = F.col("_sites") > min_sites * (1 + band)
-    exact = (lines.join(sketched.where(~clear).select(*LINE), LINE, "left_semi").groupBy(*LINE, "_site").agg(F.lit(1).alias("_one"))
-             .groupBy(*LINE).agg(F.count("*").alias("_exact")).where(F.col("_exact") >= min_sites).select(*LINE))
+        F.hll_sketch_agg("_site", F.lit(log2_registers)).alias("_sketch"), F.min(F.struct("_doc", "_text", "_at")).alias("_first"),
+        F.max(least).alias("_least"))
+        .select(*LINE, "_first", "_least", F.hll_sketch_estimate("_sketch").alias("_sites"))
+        .where(F.col("_sites") >= least * (1 - band)))
+    clear = F.col("_sites") > least * (1 + band)
+    exact = (lines.join(sketched.where(~clear).select(*LINE), LINE, "left_semi").groupBy(*LINE, "_site").agg(F.max(least).alias("_least"))
+             .groupBy(*LINE).agg(F.count("*").alias("_exact"), F.max(least).alias("_least")).where(F.col("_exact") >= least).select(*LINE))
     return sketched.where(clear).select(*LINE, "_first").unionByName(
         sketched.where(~clear).join(exact, LINE, "left_semi").select(*LINE, "_first"))
 
@@ -35,13 +37,16 @@ def drop_spread_lines(
     site_col: str = "source",
     min_sites: int = 5,
     min_words: int = 3,
+    min_sites_short: int = 10,
 ) -> DataFrame:
     """Remove cross-site boilerplate from the texts.
 
-    A line of ``min_words`` words or more that appears on ``min_sites``
-    distinct sites or more is boilerplate. It stays where it appears first
-    (smallest id, then text hash, then position) and goes everywhere else, so
-    no text is lost altogether. The text column holds what is left;
+    A line that appears on ``min_sites`` distinct sites or more is
+    boilerplate. Lines of fewer than ``min_words`` words come up by chance
+    more easily and need ``min_sites_short`` sites; lines without a word are
+    left alone. Boilerplate stays where it appears first (smallest id, then
+    text hash, then position) and goes everywhere else, so no text is lost
+    altogether. The text column holds what is left;
     n_lines and n_removed are added and replace columns of these names.
 
     Lines are compared without surrounding white space. A null site counts as
@@ -51,12 +56,14 @@ def drop_spread_lines(
     text = F.col(text_col)
     keyed = docs.select(F.struct("*").alias("_row"), F.struct(F.col(id_col).alias("_doc"), F.xxhash64(text).alias("_text")).alias("_key"))
     line = F.trim(F.col("_line"))
+    long = F.col("_line").rlike(rf"(?:{WORD}[\x20\x09-\x0D]+){{{min_words - 1}}}{WORD}")
     lines = (docs.select(F.col(id_col).alias("_doc"), F.xxhash64(text).alias("_text"),
                          F.coalesce(F.col(site_col).cast("string"), F.lit("\0")).alias("_site"),
                          F.posexplode(F.split(text, "\n")).alias("_at", "_line"))
-             .where(F.col("_line").rlike(rf"(?:{WORD}[\x20\x09-\x0D]+){{{min_words - 1}}}{WORD}"))
-             .select("_doc", "_text", "_site", "_at", F.xxhash64(line).alias("_h1"), F.hash(line).alias("_h2")))
-    spread = spread_lines(lines, min_sites)
+             .where(F.col("_line").rlike(WORD))
+             .select("_doc", "_text", "_site", "_at", F.when(long, min_sites).otherwise(min_sites_short).alias("_least"),
+                     F.xxhash64(line).alias("_h1"), F.hash(line).alias("_h2")))
+    spread = spread_lines(lines)
     here = F.struct("_doc", "_text", "_at")
     removed = (lines.join(spread, LINE).where(~here.eqNullSafe(F.col("_first")))
                .groupBy(F.struct("_doc", "_text").alias("_key")).agg(F.sort_array(F.collect_set("_at")).alias("_gone")))

@@ -109,6 +109,12 @@ def test_spread_lines_stay_once(spark):
     assert all(r["n_removed"] == 0 for r in few)
 
 
+def test_short_lines_on_many_sites_stay_once(spark):
+    texts = [f"own line number {i}\nShare\n\n{'Log in' if i < 9 else 'Sign up'}" for i in range(12)]
+    rows = line_dedup.drop_spread_lines(table(spark, texts, list("abcdefghijkl"))).orderBy("doc_id").collect()
+    assert [r["text"] for r in rows] == texts[:1] + [t.replace("\nShare", "") for t in texts[1:]]
+
+
 def test_near_duplicates_equal_brute_force(spark, odd_texts):
     texts = [t for t in odd_texts if t is None or len(t) < 10_000]
     sets = {}
