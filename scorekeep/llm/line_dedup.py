@@ -55,7 +55,7 @@ def drop_spread_lines(
     """
     text = F.col(text_col)
     keyed = docs.select(F.struct("*").alias("_row"), F.struct(F.col(id_col).alias("_doc"), F.xxhash64(text).alias("_text")).alias("_key"))
-    line = F.trim(F.col("_line"))
+    line = F.btrim(F.col("_line"), F.lit(" \t\n\v\f\r"))
     long = F.col("_line").rlike(rf"(?:{WORD}[\x20\x09-\x0D]+){{{min_words - 1}}}{WORD}")
     lines = (docs.select(F.col(id_col).alias("_doc"), F.xxhash64(text).alias("_text"),
                          F.coalesce(F.col(site_col).cast("string"), F.lit("\0")).alias("_site"),

@@ -115,6 +115,12 @@ def test_short_lines_on_many_sites_stay_once(spark):
     assert [r["text"] for r in rows] == texts[:1] + [t.replace("\nShare", "") for t in texts[1:]]
 
 
+def test_lines_are_alike_whatever_white_space_surrounds_them(spark):
+    ends = ["", "\r", "\t", " \r", "\v", "\f"]
+    rows = line_dedup.drop_spread_lines(table(spark, [f"\tread more on our site{end}\nown {end}" for end in ends], list("abcdef"))).collect()
+    assert sorted(r["n_removed"] for r in rows) == [0, 1, 1, 1, 1, 1]
+
+
 def test_near_duplicates_equal_brute_force(spark, odd_texts):
     texts = [t for t in odd_texts if t is None or len(t) < 10_000]
     sets = {}
