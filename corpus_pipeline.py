@@ -7,6 +7,7 @@ writes every stage's result to the shared folder and goes on from there.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scorekeep.llm import line_dedup, mixing, near_dedup, piece_codec, quality_rules
 from scorekeep.llm.common import documents
@@ -27,8 +28,18 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return near_dedup.link_documents(docs).where("kept").select(docs.columns)
+    """Keep one document of each group of near duplicates, the one with the smallest id.
+
+    Ids may be missing or repeated. So rows are linked by numbers of their own,
+    written out first because a number given anew could change between reads.
+    """
+    path = output_dir(spark, "numbered")
+    docs.withColumn("_number", F.monotonically_increasing_id()).write.parquet(path)
+    numbered = spark.read.parquet(path)
+    groups = near_dedup.link_documents(numbered.select("_number", "doc_id", "text", F.xxhash64("text").alias("_hash")), id_col="_number")
+    first = F.min(F.struct(F.isnull("doc_id").alias("_none"), "doc_id", "_hash", "_number"))
+    kept = groups.groupBy("component_id").agg(first.alias("_first")).select("_first._number")
+    return numbered.join(kept, "_number", "left_semi").select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
