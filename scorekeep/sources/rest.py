@@ -10,9 +10,7 @@ otherwise one task follows the ``hasMore`` markers page after page.
 
 Pages come from a transport with ``fetch(query, offset, limit) -> (status,
 body)``: ``http`` posts ``{"q": query}`` with ``prefer: transient``;
-``landed`` replays responses already landed in a Parquet table of pages
-(for re-ingesting or testing without a network); ``module:Class`` names a
-custom transport constructed with the reader options.
+``module:Class`` names a custom transport constructed with the reader options.
 """
 
 from __future__ import annotations
@@ -89,28 +87,7 @@ class HttpTransport:
         return status, body
 
 
-class LandedPagesTransport:
-    """Replays landed responses: the first landing of (query, offset), optionally of one request."""
-
-    def __init__(self, options: dict):
-        self.path = options["landed_path"]
-        self.request_id = options.get("request_id")
-
-    def fetch(self, query: str, offset: int, limit: int) -> tuple[int | None, str | None]:
-        import pyarrow.compute as pc
-        import pyarrow.parquet as pq
-        filters = [("query_text", "=", query), ("page_offset", "=", offset)]
-        if self.request_id:
-            filters.append(("request_id", "=", self.request_id))
-        t = pq.read_table(self.path, columns=["page_id", "http_status", "body"], filters=filters)
-        if t.num_rows == 0:
-            return 404, ""
-        first = pc.index(t.column("page_id"), pc.min(t.column("page_id")))
-        row = t.slice(first.as_py(), 1).to_pylist()[0]
-        return row["http_status"], row["body"]
-
-
-TRANSPORTS = {"http": HttpTransport, "landed": LandedPagesTransport}
+TRANSPORTS = {"http": HttpTransport}
 
 
 def make_transport(options: dict):

@@ -12,6 +12,18 @@ from scorekeep.plans import remote
 from scorekeep.sources import jdbc, rest
 from scorekeep.sources.connector import read_query, stringify_options
 
+LANDED = "landed_pages:LandedPagesTransport"
+
+
+@pytest.fixture(scope="module", autouse=True)
+def landed_pages(spark):
+    """Let Python workers import the transport that replays pages."""
+    spark.sparkContext.addPyFile(os.path.join(os.path.dirname(__file__), "landed_pages.py"))
+
+
+def test_only_real_services_are_built_in():
+    assert set(rest.TRANSPORTS) == {"http"}
+
 
 def test_connector_passes_options_as_text(spark, sf001):
     assert stringify_options({"a": 1, "b": True, "c": None}) == {"a": "1", "b": "true"}
@@ -35,8 +47,10 @@ def test_jdbc_options_single_and_parallel():
 
 
 def test_rest_reader_reads_every_page_in_parallel(spark, sf01):
-    query = remote.most_paged_query(spark, sf01)
-    options = {"transport": "landed", "landed_path": os.path.join(sf01, "rest_pages.parquet"), "page_size": 100,
+    pages = spark.read.parquet(os.path.join(sf01, "rest_pages.parquet"))
+    query = (pages.groupBy("query_text").agg(F.count_distinct("page_offset").alias("n"))
+             .orderBy(F.desc("n"), "query_text").first().query_text)
+    options = {"transport": LANDED, "landed_path": os.path.join(sf01, "rest_pages.parquet"), "page_size": 100,
                "max_partitions": 4}
     pages = rest.read_pages(spark, query, options)
     assert pages.rdd.getNumPartitions() > 1
@@ -56,19 +70,19 @@ def test_rest_reader_follows_has_more_without_total(spark, scratch_dir):
                       "query_text": ["q"] * 3, "page_offset": [0, 2, 3], "request_id": ["r"] * 3})
     path = os.path.join(scratch_dir, "pages.parquet")
     pq.write_table(table, path)
-    got = rest.read_rest(spark, "q", {"transport": "landed", "landed_path": path, "page_size": 2})
+    got = rest.read_rest(spark, "q", {"transport": LANDED, "landed_path": path, "page_size": 2})
     assert sorted(r.record["id"] for r in got.collect()) == ["1", "2", "3", "4"]
 
 
 def test_rest_reader_rejects_empty_query_and_failed_pages(spark, scratch_dir):
     with pytest.raises(Exception):
-        rest.read_pages(spark, "  ", {"transport": "landed", "landed_path": "x"}).collect()
+        rest.read_pages(spark, "  ", {"transport": LANDED, "landed_path": "x"}).collect()
     table = pa.table({"page_id": [1], "http_status": [500], "body": ['{"o:errorDetails":[]}'],
                       "query_text": ["q"], "page_offset": [0], "request_id": ["r"]})
     path = os.path.join(scratch_dir, "failed.parquet")
     pq.write_table(table, path)
     with pytest.raises(rest.RestQueryError):
-        rest.read_rest(spark, "q", {"transport": "landed", "landed_path": path})
+        rest.read_rest(spark, "q", {"transport": LANDED, "landed_path": path})
 
 
 def test_host_label():
