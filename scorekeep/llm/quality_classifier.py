@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorekeep.llm.common import with_results, words
+from scorekeep.llm.common import cut, with_results, words
 
 
 def shapes(text: Column) -> Column:
@@ -51,22 +51,39 @@ def log_odds(p: Column) -> Column:
     return F.log(held / (1 - held))
 
 
+def prior_strength(groups: DataFrame, n: str, total: str, squares: str, parent_n: Column, parent_share: Column, most: float = 1e9) -> float:
+    """How many documents the parent's share counts for in a group: the variance within groups over that between them.
+
+    ``groups`` has a row per group with its number of documents and the sums
+    of their evidence and its squares. Where groups differ no more than by
+    chance, the parent's share counts for ``most`` documents.
+    """
+    size, mean = F.col(n), F.col(total) / F.col(n)
+    r = groups.agg(F.sum(size).alias("docs"), F.count("*").alias("groups"), F.sum(size / parent_n).alias("parents"),
+                   F.sum(F.col(squares) - size * mean * mean).alias("within"), F.sum(size * (mean - parent_share) ** 2).alias("between"),
+                   F.sum(size * size / parent_n).alias("uneven")).first()
+    if not r["docs"] or r["docs"] == r["groups"] or r["docs"] - r["uneven"] < 1e-6:
+        return most
+    within = max(0.0, r["within"] / (r["docs"] - r["groups"]))
+    between = (r["between"] - (r["groups"] - r["parents"]) * within) / (r["docs"] - r["uneven"])
+    return min(most, within / between) if between > 0 else most
+
+
 def classify_quality(
     docs: DataFrame,
     model,
     text_col: str = "text",
     site_col: str = "source",
     section_col: str = "lang",
-    site_strength: float = 50.0,
-    section_strength: float = 20.0,
     threshold: float = 0.5,
 ) -> DataFrame:
     """Score every document from its text, its site and its section of the site.
 
     A site's good share is its documents' mean evidence, drawn towards the
-    global share as if by ``site_strength`` more documents; a section's is
-    drawn towards its site's by ``section_strength``. So small sites count
-    for little and get the benefit of the others. The section's log odds over
+    global share as if by some more documents, and a section's towards its
+    site's. How many is estimated from the spread between groups
+    (:func:`prior_strength`). So small sites count for little and get the
+    benefit of the others. The section's log odds over
     the global ones are added to those of the text.
 
     Adds evidence (the text alone), site_share, section_share, score and kept
@@ -81,10 +98,14 @@ def classify_quality(
     else:
         scored = model.transform(rows.withColumn("_shapes", shapes(F.col("_text")))) \
             .select("_row", "_place", vector_to_array("_probability")[1].alias("_p"))
-    sections = scored.groupBy("_place").agg(F.sum("_p").alias("_sum"), F.count("*").alias("_n"))
-    sites = sections.groupBy(F.struct("_place.site").alias("_site")).agg(F.sum("_sum").alias("_site_sum"), F.sum("_n").alias("_site_n"))
-    total = sections.agg((F.sum("_sum") / F.sum("_n")).alias("share")).first()["share"]
-    overall = F.lit(0.5 if total is None else float(total))
+    sections = cut(scored.groupBy("_place").agg(F.sum("_p").alias("_sum"), F.count("*").alias("_n"), F.sum(F.col("_p") * F.col("_p")).alias("_squares")))
+    sites = sections.groupBy(F.struct("_place.site").alias("_site")).agg(
+        F.sum("_sum").alias("_site_sum"), F.sum("_n").alias("_site_n"), F.sum("_squares").alias("_site_squares"))
+    total = sections.agg((F.sum("_sum") / F.sum("_n")).alias("share"), F.sum("_n").alias("n")).first()
+    overall = F.lit(0.5 if total["share"] is None else float(total["share"]))
+    site_strength = prior_strength(sites, "_site_n", "_site_sum", "_site_squares", F.lit(total["n"] or 1), overall)
+    section_strength = prior_strength(sections.withColumn("_site", F.struct("_place.site")).join(sites, "_site"), "_n", "_sum", "_squares",
+                                      F.col("_site_n"), F.col("_site_sum") / F.col("_site_n"))
     site = (F.col("_site_sum") + site_strength * overall) / (F.col("_site_n") + site_strength)
     section = (F.col("_sum") + section_strength * F.col("_site_share")) / (F.col("_n") + section_strength)
     shares = (sections.withColumn("_site", F.struct("_place.site")).join(sites, "_site")

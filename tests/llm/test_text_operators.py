@@ -177,6 +177,20 @@ def test_quality_classifier_shrinks_small_sites(spark):
     assert {r["kept"] for r in quality_classifier.classify_quality(docs, None).collect()} == {True}
 
 
+def test_prior_strength_follows_the_spread_between_groups(spark):
+    def strength(spread):
+        pick = random.Random(5)
+        rows = []
+        for _ in range(400):
+            mean = pick.gauss(0.5, spread)
+            found = [pick.gauss(mean, 0.2) for _ in range(20)]
+            rows.append((20, sum(found), sum(x * x for x in found)))
+        groups = spark.createDataFrame(rows, "n long, total double, squares double")
+        return quality_classifier.prior_strength(groups, "n", "total", "squares", F.lit(8000), F.lit(sum(r[1] for r in rows) / 8000))
+
+    assert strength(0.1) == pytest.approx(4, rel=0.25) and strength(0.02) > 50
+
+
 def test_empty_tables_give_no_rows(spark):
     docs = table(spark, ["x"]).where("false")
     measured = sharding.measure_text(docs)
