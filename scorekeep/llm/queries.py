@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorekeep.llm import (
+    filter_audit,
+    license_scan,
     line_dedup,
     mixing,
     near_dedup,
@@ -86,3 +88,17 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one."""
     return nearest.find_nearest(read_table(spark, folder, "embeddings"), lambda i: i % 50 == 0)
+
+
+def license_scans(spark: SparkSession, folder: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    return license_scan.scan_licenses(documents(spark, folder, "doc_id", "text")).drop("text")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five filters removes in every order, per language."""
+    flagged = filter_audit.mark_documents(
+        filter_audit.flag_documents(documents(spark, folder, "doc_id", "text", "lang")), read_table(spark, folder, "labels"),
+        {"good": F.col("quality") == 1, "toxic": F.col("toxic") == 1})
+    return filter_audit.audit_orders(flagged, list("ABCDE"), ["good", "toxic"]).withColumnsRenamed(
+        {"good_removed": "good_lost", "toxic_removed": "toxic_lost"})
