@@ -8,6 +8,8 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from scorekeep.functions import numbers
+
 SNAPSHOT_ID_PATTERN = "yyyyMMdd'T'HHmmss'Z'"
 SNAPSHOT_TS_PATTERN = "yyyy-MM-dd HH:mm:ss"
 
@@ -70,12 +72,5 @@ def elapsed_ms(start: Column, end: Column) -> Column:
 
 
 def elapsed_seconds(start: Column, end: Column, digits: int = 2) -> Column:
-    """Seconds from ``start`` to ``end`` rounded to ``digits``, halves away from zero.
-
-    Rounded on the exact microsecond count, so no binary error enters.
-    """
-    d = elapsed_micros(start, end)
-    unit = 10 ** (6 - digits)
-    half = unit // 2
-    mag = F.floor((F.abs(d) + F.lit(half)) / F.lit(unit))
-    return (F.signum(d) * mag / F.lit(10.0**digits)).cast("double")
+    """Seconds from ``start`` to ``end`` as a double, rounded to ``digits`` half to even on its binary value."""
+    return numbers.round_half_even(elapsed_micros(start, end) / F.lit(1_000_000.0), digits)

@@ -173,11 +173,11 @@ def lowest_pillar(pillars: DataFrame) -> DataFrame:
     return pillars.sparkSession.range(1).select(pillar.alias("pillar"), pct.alias("completion_percent"))
 
 
-def capped_listing(ranked: DataFrame, rank_col: str, n: int = DEFAULT_LISTING_N) -> DataFrame:
-    """Rows with ``rank_col <= n`` plus ``total_rows`` and a caption when the listing is cut."""
-    total = ranked.select(F.count(F.lit(1))).scalar()
+def capped_listing(df: DataFrame, order: Sequence[Column], rank_col: str, n: int = DEFAULT_LISTING_N) -> DataFrame:
+    """The first ``n`` rows in ``order``, numbered, with ``total_rows`` and a caption when the listing is cut."""
+    total = df.select(F.count(F.lit(1))).scalar()
     caption = F.when(F.col("total_rows") > F.lit(n),
                      F.format_string("Showing %d of %d rows.", F.lit(n), F.col("total_rows")))
-    return (ranked.where(F.col(rank_col) <= n)
+    return (number_top(df, order, n, rank_col).withColumn(rank_col, F.col(rank_col).cast("bigint"))
             .withColumn("total_rows", total.cast("bigint"))
             .withColumn("caption", caption))

@@ -1,56 +1,71 @@
-"""Versioned Parquet tables: a current state replaced by whole committed versions.
+"""Tables that are merged into, of which a merge rewrites only the parts that it touches.
 
-Each commit writes a complete new version folder and then appends its number
-to a small version log. Readers take the highest logged version, so a job
-stopped mid-write leaves the previous version current, and rerunning it
-rewrites the unfinished version from scratch. Without a transactional table
-format this gives replace-on-commit semantics with plain Parquet files.
+A table is split into parts, such as hash buckets of a key or days. Every part
+has two places. A merge writes the touched parts whole into the places not in
+use and then logs them as current, so a job that stops on the way leaves the
+table as it was, and running it again overwrites what it had begun. One job at
+a time may merge into a table.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+HASH_PARTS = 32
+
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as err:
-        if (err.getCondition() or "").startswith("PATH_NOT_FOUND"):
-            return None
-        raise
+def hash_part(*key: str, parts: int = HASH_PARTS) -> Column:
+    """A part number by the hash of a key; more parts make smaller rewrites."""
+    return F.pmod(F.xxhash64(*key), F.lit(parts))
 
 
-class VersionedTable:
-    """A table at ``path`` whose state advances by committed versions."""
+class PartitionedTable:
+    """A table at ``path`` that merges change part by part."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    @property
-    def log_path(self) -> str:
-        return f"{self.path}/_versions"
-
-    def version_path(self, version: int) -> str:
-        return f"{self.path}/v{version:08d}"
+    def places(self) -> dict[str, int]:
+        """The place in use of each part."""
+        try:
+            log = self.spark.read.schema("part string, place int, merge long").parquet(f"{self.path}/log")
+        except AnalysisException as err:
+            if (err.getCondition() or "").startswith("PATH_NOT_FOUND"):
+                return {}
+            raise
+        return {r.part: r.place for r in log.groupBy("part").agg(F.max_by("place", "merge").alias("place")).collect()}
 
-    def current_version(self) -> int | None:
-        log = _read_or_none(self.spark, self.log_path)
-        if log is None:
-            return None
-        return log.agg(F.max("version")).first()[0]
+    def read(self, places: dict[str, int], parts: Iterable[str]) -> DataFrame | None:
+        paths = [f"{self.path}/parts/_place={places[p]}/_part={p}" for p in parts if p in places]
+        return self.spark.read.option("mergeSchema", "true").parquet(*paths).where("_live").drop("_live") if paths else None
 
     def current(self) -> DataFrame | None:
-        """The committed state, or None before the first commit."""
-        v = self.current_version()
-        return None if v is None else self.spark.read.parquet(self.version_path(v))
-
-    def commit(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` as the next version, log it, and return the committed state."""
-        v = (self.current_version() or 0) + 1
-        df.write.mode("overwrite").parquet(self.version_path(v))
-        self.spark.createDataFrame([(v,)], "version int").write.mode("append").parquet(self.log_path)
-        return self.spark.read.parquet(self.version_path(v))
+        """All rows, or None before the first merge."""
+        places = self.places()
+        return self.read(places, places)
+
+    def merge(self, changes: DataFrame, part: Column, combine: Callable[[DataFrame | None, DataFrame], DataFrame]) -> DataFrame:
+        """Replace the rows of the parts that ``changes`` touch by ``combine(their rows, changes)``; returns the table.
+
+        ``part`` gives a row's part, of letters, digits and dashes; combined
+        rows must stay in the parts touched.
+        """
+        places = self.places()
+        touched = [r[0] for r in changes.select(part.cast("string")).distinct().collect()]
+        rows = combine(self.read(places, touched), changes)
+        if touched:
+            target = self.spark.createDataFrame([(p, 1 - places.get(p, 1)) for p in touched], "_part string, _place int")
+            placed = rows.withColumn("_part", part.cast("string")).join(F.broadcast(target), "_part").withColumn("_live", F.lit(True))
+            # A marker row per part, so that parts left without rows are overwritten too.
+            (placed.unionByName(target.withColumn("_live", F.lit(False)), allowMissingColumns=True).hint("rebalance", "_part")
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_place", "_part").parquet(f"{self.path}/parts"))
+            number = self.spark.read.parquet(f"{self.path}/log").agg(F.max("merge")).first()[0] + 1 if places else 1
+            (target.select(F.col("_part").alias("part"), F.col("_place").alias("place"), F.lit(number).cast("long").alias("merge"))
+             .coalesce(1).write.mode("append").parquet(f"{self.path}/log"))
+        state = self.current()
+        return rows if state is None else state

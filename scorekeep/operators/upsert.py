@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorekeep.operators.state import VersionedTable
+from scorekeep.operators.state import PartitionedTable, hash_part
 
 STATE_KEY = ("workspace_id", "pillar", "waf_id")
 
@@ -34,6 +34,6 @@ def merge_runs(state: DataFrame | None, incoming: DataFrame, key=STATE_KEY) -> D
     return latest_per_key(rows, key)
 
 
-def apply_runs(table: VersionedTable, incoming: DataFrame, key=STATE_KEY) -> DataFrame:
-    """Merge ``incoming`` into the persisted state and commit the result."""
-    return table.commit(merge_runs(table.current(), incoming, key))
+def apply_runs(table: PartitionedTable, incoming: DataFrame, key=STATE_KEY) -> DataFrame:
+    """Merge ``incoming`` into the persisted state, which is kept in hash parts of the key; returns the state."""
+    return table.merge(incoming, hash_part(*key), lambda state, rows: merge_runs(state, rows, key))

@@ -391,8 +391,7 @@ SNAPSHOT_CLOCK_TEXT_SQL = """
 SELECT run_id, strftime(timezone('UTC', triggered_at), '%Y%m%dT%H%M%SZ') AS started_text,
        strftime(timezone('UTC', finished_at), '%Y-%m-%d %H:%M:%S') AS finished_text,
        CAST(trunc((epoch_us(finished_at) - epoch_us(triggered_at)) / 1000.0) AS BIGINT) AS elapsed_ms,
-       sign(epoch_us(finished_at) - epoch_us(triggered_at))
-         * floor((abs(epoch_us(finished_at) - epoch_us(triggered_at)) + 5000) / 10000) / 100.0 AS elapsed_seconds
+       CAST(printf('%.2f', (epoch_us(finished_at) - epoch_us(triggered_at)) / 1000000.0) AS DOUBLE) AS elapsed_seconds
 FROM run_log
 """
 
@@ -413,11 +412,11 @@ ROW_TEXT_SQL = "SELECT run_id, " + " || ' | ' || ".join(
 
 def controls_upsert(spark: SparkSession, folder: str, state_path: str | None = None) -> DataFrame:
     """Merge every run's triaged controls into the persisted current-state table and return it."""
-    from scorekeep.operators.state import VersionedTable
+    from scorekeep.operators.state import PartitionedTable
     from scorekeep.operators.upsert import apply_runs
     from scorekeep.streaming.sources import stream_dir
     path = state_path or f"{stream_dir(spark, 'controls_upsert', folder)}/current_controls"
-    return apply_runs(VersionedTable(spark, path), read_triaged_with_run(spark, folder))
+    return apply_runs(PartitionedTable(spark, path), read_triaged_with_run(spark, folder))
 
 
 CONTROLS_UPSERT_SQL = f"""

@@ -43,7 +43,7 @@ def items(df: DataFrame, section: str, position: Column, fields, digits: int = 1
 
 
 def report_items(snap, top_n=ranking.DEFAULT_TOP_N) -> dict[str, DataFrame]:
-    """The items of each part of the report, as (section, item_pos, cells)."""
+    """The leading items of each part of the report, as (section, item_pos, cells)."""
     run = {name: snap.metadata.select(name).scalar() for name in ("latest_run_status", "latest_run_finished_at")}
     pillars = snap.pillar_scores.select("pillar", "total_controls", "implemented_controls", "completion_percent")
     return {
@@ -54,11 +54,14 @@ def report_items(snap, top_n=ranking.DEFAULT_TOP_N) -> dict[str, DataFrame]:
                           ("not_met_count", "critical_count", "high_count", "lowest_pillar", "lowest_completion_percent"), 0),
         "top_recommendations": items(ranking.top_recommendations(snap.recommendations, top_n), "top_recommendations", F.col("rec_rank"),
                                      (*ACTION_FIELDS, "recommendation")),
-        "actions": items(ranking.ranked_plan(snap.action_plan), "actions", F.col("plan_rank"),
-                         ("suggested_timeframe", "best_practice", *ACTION_FIELDS)),
     }
 
 
+def all_actions(snap) -> DataFrame:
+    """Every action of the plan as an item, in plan order."""
+    return items(ranking.ranked_plan(snap.action_plan), "actions", F.col("plan_rank"), ("suggested_timeframe", "best_practice", *ACTION_FIELDS))
+
+
 def item_html(cells: Column) -> Column:
     """An item as a description list."""
     entry = lambda e: F.concat(F.lit("<dt>"), F.replace(e["key"], F.lit("_"), F.lit(" ")), F.lit("</dt><dd>"), display.escape_html(e["value"]), F.lit("</dd>"))
@@ -106,7 +109,7 @@ def write_report(sections: DataFrame, path: str) -> str:
 def folder_snapshot(spark: SparkSession, folder: str, instant=None):
     """A snapshot over a folder's tables; nothing is published."""
     from scorekeep.plans.snapshot import build_snapshot, default_context, snapshot_instant
-    tables = files.read_tables(spark, folder, catalog.EXPECTED_TABLES)
+    tables = files.read_tables(spark, folder, catalog.SNAPSHOT_INPUTS)
     return build_snapshot(spark, tables, snapshot_instant(instant), default_context(spark, None))
 
 
@@ -119,5 +122,5 @@ def report_content(spark: SparkSession, folder: str, instant=None, top_n=ranking
     """Everything the report says, item by item, written under the snapshot's id and read back."""
     snap = folder_snapshot(spark, folder, instant)
     path = f"{sess.output_dir(spark, 'report_content')}/snapshot_{snap.snapshot_id}_content"
-    union_all(list(report_items(snap, top_n).values())).write.mode("overwrite").parquet(path)
+    union_all([*report_items(snap, top_n).values(), all_actions(snap)]).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

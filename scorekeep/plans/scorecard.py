@@ -31,10 +31,7 @@ def read_triaged_controls(spark: SparkSession, folder: str, carry=()) -> DataFra
 
 def read_pillar_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Pillar scores from the summary table, or from per-pillar tables when it lacks the rollup columns."""
-    summary = files.read_optional(spark, folder, catalog.PILLAR_TOTALS)
-    parts = {label: files.read_optional(spark, folder, f"waf_total_percentage_{suffix}")
-             for label, suffix in zip(asm.PILLARS, "gcpr")} if not asm.has_rollup_layout(summary) else {}
-    return asm.pillar_scores(summary, parts)
+    return asm.pillar_scores_of(files.read_tables(spark, folder, (catalog.PILLAR_TOTALS, *catalog.PILLAR_PARTS)))
 
 
 def read_recommendations(spark: SparkSession, folder: str, advice: str = asm.DEFAULT_ADVICE) -> DataFrame:
@@ -275,7 +272,7 @@ SELECT coalesce((SELECT coalesce(pillar, 'Unknown') FROM ({sql.PILLAR_SCORES}) O
 
 def capped_listing(spark: SparkSession, folder: str, n: int = ranking.DEFAULT_LISTING_N) -> DataFrame:
     """The first N plan rows with the plan's total and a caption when cut."""
-    return ranking.capped_listing(action_plan(spark, folder), "plan_rank", n)
+    return ranking.capped_listing(read_plan(spark, folder), ranking.plan_order(), "plan_rank", n)
 
 
 CAPPED_LISTING_SQL = f"""

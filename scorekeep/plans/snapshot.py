@@ -155,9 +155,7 @@ class Snapshot:
 def build_snapshot(spark: SparkSession, tables: dict[str, DataFrame | None], instant: dt.datetime,
                    ctx: SnapshotContext, advice: str = asm.DEFAULT_ADVICE) -> Snapshot:
     """Conform, triage and stamp the assessment tables into the five snapshot outputs."""
-    summary = tables.get(catalog.PILLAR_TOTALS)
-    parts = {label: tables.get(f"waf_total_percentage_{s}") for label, s in zip(asm.PILLARS, "gcpr")}
-    pillars = asm.pillar_scores(summary, parts)
+    pillars = asm.pillar_scores_of(tables)
     controls = asm.triage_controls(asm.conform_controls(asm.controls_by_pillar(tables)))
     curated = tables.get(catalog.RECOMMENDATIONS)
     recs = (asm.conform_recommendations(curated) if curated is not None
@@ -176,29 +174,18 @@ def build_snapshot(spark: SparkSession, tables: dict[str, DataFrame | None], ins
 
 def write_snapshot(spark: SparkSession, snap: Snapshot, namespace=DEFAULT_NAMESPACE, fmt: str = "parquet",
                    prefix: str = TABLE_PREFIX) -> dict[str, str]:
-    """Create the namespace if needed and replace each table's rows and schema, metadata last.
-
-    The action plan is written in plan order (range-partitioned), so files
-    and partitions follow the plan.
-    """
-    names = {}
-    for short, df in snap.frames().items():
-        if short == "action_plan":
-            df = df.orderBy(*ranking.plan_order())
-        names[short] = catalog.publish_table(spark, df, namespace, prefix + short, fmt)
-    return names
+    """Create the namespace if needed and replace each table's rows and schema, metadata last."""
+    return {short: catalog.publish_table(spark, df, namespace, prefix + short, fmt) for short, df in snap.frames().items()}
 
 
 def read_back_summary(spark: SparkSession, names: dict[str, str]) -> DataFrame:
-    """Per published table: its row count and the single snapshot id found in it."""
+    """Per published table: its row count and the single snapshot id found in it, null if there are several."""
     frames = []
     for short in SNAPSHOT_TABLES:
         t = spark.table(names[short])
         frames.append(t.agg(F.lit(short).alias("table_name"), F.count(F.lit(1)).alias("rows"),
-                            F.min("snapshot_id").alias("snapshot_id"),
-                            F.max("snapshot_id").alias("_max_id")))
-    out = asm.union_all(frames)
-    return out.select("table_name", "rows", "snapshot_id")
+                            F.when(F.min("snapshot_id") == F.max("snapshot_id"), F.min("snapshot_id")).alias("snapshot_id")))
+    return asm.union_all(frames)
 
 
 def write_snapshot_tables(spark: SparkSession, folder: str, namespace=DEFAULT_NAMESPACE, instant=None,
@@ -207,8 +194,9 @@ def write_snapshot_tables(spark: SparkSession, folder: str, namespace=DEFAULT_NA
     schema = "table_name string, rows bigint, snapshot_id string"
     if not write:
         return spark.createDataFrame([], schema)
-    tables = files.read_tables(spark, folder, catalog.EXPECTED_TABLES)
+    tables = files.read_tables(spark, folder, catalog.SNAPSHOT_INPUTS)
     snap = build_snapshot(spark, tables, snapshot_instant(instant), default_context(spark, namespace))
+    snap.action_plan = snap.action_plan.orderBy(*ranking.plan_order())
     return read_back_summary(spark, write_snapshot(spark, snap, namespace))
 
 
@@ -222,14 +210,13 @@ def csv_folder(output_dir: str, snapshot_id: str) -> str:
 def write_plan_csv(plan: DataFrame, path: str, single_file: bool = True) -> str:
     """Write the stamped plan as CSV with a header, in plan order, replacing ``path``.
 
-    ``single_file`` gives one file for spreadsheets; the ordered partitions
-    are then concatenated by one writer task. Without it each range
-    partition writes its own ordered part file.
+    ``single_file`` gives one file for spreadsheets, put in order by its one
+    writer task. Without it each range partition writes its own ordered part
+    file. A plan that has its ranks is ordered by them.
     """
-    ordered = plan.orderBy(*ranking.plan_order())
-    if single_file:
-        ordered = ordered.coalesce(1)
-    ordered.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    order = ["plan_rank"] if "plan_rank" in plan.columns else ranking.plan_order()
+    ordered = plan.coalesce(1).sortWithinPartitions(*order) if single_file else plan.orderBy(*order)
+    ordered.drop("plan_rank").write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
     return path
 
 
@@ -317,24 +304,24 @@ def run_assessment_snapshot(spark: SparkSession, namespace=None, tables: dict[st
     if tables is None:
         rows = catalog.table_status_rows(spark, namespace)
         catalog.check_required(rows, namespace=".".join(catalog.namespace_parts(namespace)))
-        tables = {name: (catalog.scan(spark, namespace, name) if exists else None) for name, exists in rows}
+        known = [*rows, *catalog.table_status_rows(spark, namespace, catalog.PILLAR_PARTS)]
+        tables = {name: (catalog.scan(spark, namespace, name) if exists else None) for name, exists in known}
     else:
         rows = [(n, tables.get(n) is not None) for n in catalog.EXPECTED_TABLES]
         catalog.check_required(rows)
     status = spark.createDataFrame(rows, catalog.TABLE_STATUS_SCHEMA)
     ctx = ctx or default_context(spark, namespace)
     snap = build_snapshot(spark, tables, instant, ctx, advice)
+    plan = ranking.ranked_plan(snap.action_plan)  # sorted once; all outputs follow this order
+    snap.action_plan = plan.drop("plan_rank")
     names: dict[str, str] = {}
-    frames = snap.frames()
     if write:
         names = write_snapshot(spark, snap, target_namespace)
-        frames = {short: spark.table(name) for short, name in names.items()}
-        snap = Snapshot(instant, **frames)
+        snap = Snapshot(instant, **{short: spark.table(name) for short, name in names.items()})
     out = output_dir or sess.output_dir(spark, "assessment_snapshot")
-    csv_path = write_plan_csv(snap.action_plan, csv_folder(out, snap.snapshot_id))
+    csv_path = write_plan_csv(plan, csv_folder(out, snap.snapshot_id))
     sections = report.report_sections_frame(snap, top_n=top_n)
     report_path = report.write_report(sections, f"{out.rstrip('/')}/snapshot_{snap.snapshot_id}_report")
-    plan = ranking.ranked_plan(snap.action_plan)
     return SnapshotResult(snap.snapshot_id, plan, names, csv_path, report_path, status)
 
 

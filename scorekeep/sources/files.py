@@ -8,10 +8,10 @@ from collections.abc import Iterable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from scorekeep.sources.catalog import EXPECTED_TABLES, quote_identifier
+from scorekeep.sources.catalog import SNAPSHOT_INPUTS, quote_identifier
 
 # The tables of one assessment cache plus the remote-query landing tables.
-ASSESSMENT_TABLES = EXPECTED_TABLES
+ASSESSMENT_TABLES = SNAPSHOT_INPUTS
 REMOTE_TABLES = ("rest_pages", "audit_queries")
 ALL_TABLES = (*ASSESSMENT_TABLES, *REMOTE_TABLES)
 

@@ -3,8 +3,8 @@
 Repeated deliveries of a run are dropped by ``dropDuplicates`` on
 (workspace_id, run_id); the per-workspace aggregate keeps the run with the
 largest id and the number of distinct runs. State holds one small row per
-run and per workspace. Each micro-batch's complete result is committed as a
-new version of the state table, so a replayed batch commits the same rows.
+run and per workspace. Each micro-batch's complete result replaces the
+state table, so a replayed batch gives the same rows.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from scorekeep.operators.state import VersionedTable
+from scorekeep.operators.state import PartitionedTable, hash_part
 from scorekeep.sources import catalog
 from scorekeep.streaming.sources import stream_dir, table_stream
 
@@ -25,10 +25,11 @@ def latest_run_stream(run_log: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("runs"))
 
 
-def start(spark: SparkSession, folder: str, table: VersionedTable, checkpoint: str,
+def start(spark: SparkSession, folder: str, table: PartitionedTable, checkpoint: str,
           available_now: bool = True) -> StreamingQuery:
     def commit(batch: DataFrame, batch_id: int) -> None:
-        table.commit(batch.select("workspace_id", "latest.run_id", "latest.status", "latest.finished_at", "runs"))
+        rows = batch.select("workspace_id", "latest.run_id", "latest.status", "latest.finished_at", "runs")
+        table.merge(rows, hash_part("workspace_id", parts=1), lambda _, complete: complete)
 
     writer = (latest_run_stream(table_stream(spark, folder, catalog.RUN_LOG)).writeStream
               .outputMode("complete").foreachBatch(commit).option("checkpointLocation", checkpoint))
@@ -39,6 +40,6 @@ def start(spark: SparkSession, folder: str, table: VersionedTable, checkpoint: s
 def streaming_latest_run(spark: SparkSession, folder: str) -> DataFrame:
     """Process every run-log row landed so far and return the latest run per workspace."""
     root = stream_dir(spark, "streaming_latest_run", folder)
-    table = VersionedTable(spark, f"{root}/latest_runs")
+    table = PartitionedTable(spark, f"{root}/latest_runs")
     start(spark, folder, table, f"{root}/checkpoint").awaitTermination()
     return table.current()

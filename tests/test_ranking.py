@@ -87,10 +87,10 @@ def test_lowest_pillar_null_wins_and_empty(spark):
 
 def test_capped_listing_caption(spark):
     df = spark.createDataFrame(plan_rows(70), PLAN_DDL)
-    listing = ranking.capped_listing(ranking.ranked_plan(df), "plan_rank", 60).collect()
+    listing = ranking.capped_listing(df, ranking.plan_order(), "plan_rank", 60).collect()
     assert len(listing) == 60 and {r.total_rows for r in listing} == {110}
     assert {r.caption for r in listing} == {"Showing 60 of 110 rows."}
-    short = ranking.capped_listing(ranking.ranked_plan(df.limit(5)), "plan_rank", 60).collect()
+    short = ranking.capped_listing(df.limit(5), ranking.plan_order(), "plan_rank", 60).collect()
     assert {r.caption for r in short} == {None}
 
 

@@ -5,7 +5,7 @@ import os
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from scorekeep.operators.state import VersionedTable
+from scorekeep.operators.state import PartitionedTable
 from scorekeep.plans import fleet, remote
 from scorekeep.streaming import controls_triage, latest_run, page_records
 from tests.oracle import rows_of_spark
@@ -50,7 +50,7 @@ def test_latest_run_late_larger_id_wins(spark, sf01, scratch_dir):
     os.makedirs(landing)
     runs = pq.read_table(os.path.join(sf01, "run_log.parquet")).sort_by([("run_id", "descending")])
     land(landing, "run_log", runs.slice(5), 1)
-    table = VersionedTable(spark, os.path.join(scratch_dir, "latest"))
+    table = PartitionedTable(spark, os.path.join(scratch_dir, "latest"))
     ck = os.path.join(scratch_dir, "ck")
     latest_run.start(spark, landing, table, ck).awaitTermination()
     land(landing, "run_log", runs.slice(0, 8), 2)
@@ -70,7 +70,7 @@ def test_streaming_upsert_equals_batch_merge(spark, sf01, scratch_dir):
     for name in ("waf_controls_g", "waf_controls_c", "waf_controls_p", "waf_controls_r"):
         t = pq.read_table(os.path.join(sf01, f"{name}.parquet")).sort_by([("run_id", "descending")])
         land(landing, name, t.slice(0, t.num_rows // 2), 1)
-    table = VersionedTable(spark, os.path.join(scratch_dir, "state"))
+    table = PartitionedTable(spark, os.path.join(scratch_dir, "state"))
     ck = os.path.join(scratch_dir, "ck")
     controls_upsert.start(spark, landing, table, ck).awaitTermination()
     for name in ("waf_controls_g", "waf_controls_c", "waf_controls_p", "waf_controls_r"):
