@@ -189,17 +189,18 @@ def _with_timeout(spark: SparkSession, timeout_s: float | None, fn: Callable[[],
 
 def run_one(spark: SparkSession, read: Callable[[str], DataFrame], index: int, query: str, mode: str = COUNT,
             sample_rows: int = DEFAULT_SAMPLE_ROWS, timeout_s: float | None = DEFAULT_TIMEOUT_S) -> Outcome:
-    """Run one query and record its outcome; a failure is captured, never raised."""
+    """Run one query in full or for a sample, and record its outcome."""
+    limit = {COUNT: None, SAMPLE: max(0, int(sample_rows or 0))}
+    return record_outcome(spark, index, query, mode, lambda: materialise(read(query), limit[mode]), timeout_s)
+
+
+def record_outcome(spark: SparkSession, index: int, query: str, mode: str, run: Callable[[], int],
+                   timeout_s: float | None = DEFAULT_TIMEOUT_S) -> Outcome:
+    """Do what ``run`` does for a query, which returns its rows, and record the outcome; a failure is captured, never raised."""
     start = dt.datetime.now(dt.timezone.utc)
     t0 = time.monotonic()
     try:
-        if mode == COUNT:
-            rows = _with_timeout(spark, timeout_s, lambda: materialise(read(query)))
-        elif mode == SAMPLE:
-            rows = _with_timeout(spark, timeout_s, lambda: materialise(read(query), max(0, int(sample_rows))))
-        else:
-            raise ValueError(f"unknown audit mode {mode!r}")
-        status, count, message, errors = SUCCESS, rows, None, []
+        status, count, message, errors = SUCCESS, _with_timeout(spark, timeout_s, run), None, []
     except Exception as err:
         status, message, errors = FAILED, f"{type(err).__name__}: {error_text(err)}", error_chain(err)
         count = None if mode == COUNT else -1

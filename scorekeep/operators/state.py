@@ -49,14 +49,21 @@ class PartitionedTable:
         places = self.places()
         return self.read(places, places)
 
-    def merge(self, changes: DataFrame, part: Column, combine: Callable[[DataFrame | None, DataFrame], DataFrame]) -> DataFrame:
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Replace a table that is kept in one part; returns the table, which has the columns of ``rows`` even if there are none."""
+        return self.merge(rows, F.lit("all"), lambda _, new: new, ["all"])
+
+    def merge(self, changes: DataFrame, part: Column, combine: Callable[[DataFrame | None, DataFrame], DataFrame],
+              touched: list[str] | None = None) -> DataFrame:
         """Replace the rows of the parts that ``changes`` touch by ``combine(their rows, changes)``; returns the table.
 
         ``part`` gives a row's part, of letters, digits and dashes; combined
-        rows must stay in the parts touched.
+        rows must stay in the parts touched. These are found by a pass over
+        the changes unless ``touched`` names them.
         """
         places = self.places()
-        touched = [r[0] for r in changes.select(part.cast("string")).distinct().collect()]
+        if touched is None:
+            touched = [r[0] for r in changes.select(part.cast("string")).distinct().collect()]
         rows = combine(self.read(places, touched), changes)
         if touched:
             target = self.spark.createDataFrame([(p, 1 - places.get(p, 1)) for p in touched], "_part string, _place int")

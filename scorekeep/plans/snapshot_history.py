@@ -1,7 +1,8 @@
 """Every published snapshot, kept in history tables for dashboards that show trends.
 
 Each finished reload run publishes a snapshot of its workspace. The history
-tables are kept by day; publishing again replaces the same snapshots only.
+tables are kept by month, or by day for large fleets, and publishing rewrites
+only the periods it touches, where it replaces the same snapshots alone.
 Metadata is written last: rows of the other tables count only where it names
 their run, so a snapshot that was half written when a job stopped doesn't show.
 """
@@ -43,9 +44,10 @@ def history_frames(tables: dict[str, DataFrame | None]) -> dict[str, DataFrame]:
 
 
 class SnapshotHistory:
-    """The history tables under a folder."""
+    """The history tables under a folder; the same folder needs the same ``by_day`` each time."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, by_day: bool = False):
+        self.period_chars = 8 if by_day else 6
         self.tables = {name: PartitionedTable(spark, f"{root}/{name}") for name in SNAPSHOT_TABLES}
 
     def publish(self, tables: dict[str, DataFrame | None], run_log: DataFrame) -> None:
@@ -59,12 +61,12 @@ class SnapshotHistory:
             rows = new.where("_filled").drop("_filled")
             return rows if old is None else old.join(new.select(*SNAPSHOT_KEY).distinct(), list(SNAPSHOT_KEY), "left_anti").unionByName(rows, allowMissingColumns=True)
 
-        day = F.substring("snapshot_id", 1, 8)
+        period = F.substring("snapshot_id", 1, self.period_chars)
         for name, rows in history_frames(tables).items():
             # Snapshots without rows take part as well, to replace what they had before.
             stamped = snapshots.drop("run_status").join(rows.withColumn("_filled", F.lit(True)), list(RUN), "left")
-            self.tables[name].merge(stamped, day, replace)
-        self.tables["metadata"].merge(snapshots.withColumn("_filled", F.lit(True)), day, replace)
+            self.tables[name].merge(stamped, period, replace)
+        self.tables["metadata"].merge(snapshots.withColumn("_filled", F.lit(True)), period, replace)
 
     def read(self, name: str) -> DataFrame:
         """The rows of one table that belong to complete snapshots."""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from scorekeep.operators.state import PartitionedTable, hash_part
+from scorekeep.operators.state import PartitionedTable
 from scorekeep.sources import catalog
 from scorekeep.streaming.sources import stream_dir, table_stream
 
@@ -28,8 +28,7 @@ def latest_run_stream(run_log: DataFrame) -> DataFrame:
 def start(spark: SparkSession, folder: str, table: PartitionedTable, checkpoint: str,
           available_now: bool = True) -> StreamingQuery:
     def commit(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("workspace_id", "latest.run_id", "latest.status", "latest.finished_at", "runs")
-        table.merge(rows, hash_part("workspace_id", parts=1), lambda _, complete: complete)
+        table.replace(batch.select("workspace_id", "latest.run_id", "latest.status", "latest.finished_at", "runs"))
 
     writer = (latest_run_stream(table_stream(spark, folder, catalog.RUN_LOG)).writeStream
               .outputMode("complete").foreachBatch(commit).option("checkpointLocation", checkpoint))
