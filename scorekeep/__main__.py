@@ -16,11 +16,23 @@ import sys
 
 from pyspark.sql import DataFrame
 
-from scorekeep.plans import audit, fleet, remote, report, scorecard, snapshot
+from scorekeep.plans import (
+    audit,
+    fleet,
+    landing,
+    remediation,
+    remote,
+    report,
+    score_trends,
+    scorecard,
+    service_records,
+    snapshot,
+    snapshot_history,
+)
 from scorekeep.streaming import controls_triage, controls_upsert, latest_run, page_records
 
-MODULES = (scorecard, snapshot, report, fleet, remote, audit, controls_triage, controls_upsert, latest_run,
-           page_records)
+MODULES = (scorecard, snapshot, snapshot_history, report, fleet, remediation, score_trends, remote, service_records, audit,
+           landing, controls_triage, controls_upsert, latest_run, page_records)
 
 
 def jobs() -> dict:

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from scorekeep import session as sess
 from scorekeep.functions import clock
 from scorekeep.operators import assessment as asm
-from scorekeep.operators import ranking
+from scorekeep.operators import kpis, ranking
 from scorekeep.operators.ordering import number_in_place
 from scorekeep.sources import catalog, files
 
@@ -339,3 +339,10 @@ def assessment_snapshot(spark: SparkSession, folder: str, instant=None, write: b
     ctx.customer_name, ctx.assessment_label = customer_name, assessment_label
     return run_assessment_snapshot(spark, namespace, instant=instant, ctx=ctx, top_n=top_n, output_dir=output_dir,
                                    write=write, target_namespace=target_namespace, advice=advice).plan
+
+
+def published_pillar_scores(spark: SparkSession, names: dict[str, str]) -> DataFrame:
+    """The pillar scores of a published snapshot, worst first, each with the overall completion."""
+    scores = spark.table(names["pillar_scores"]).select(*asm.ROLLUP_COLUMNS)
+    return ranking.rank_pillars(scores).withColumn(
+        "overall_completion_percent", kpis.overall_completion(scores).select("overall_completion_percent").scalar())
