@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorekeep.session import ensure_checkpoint_dir
+from scorekeep.session import ensure_checkpoint_dir, output_dir
 from scorekeep.sources.files import read_table
 
 # Words are runs of anything but the six ASCII white-space characters.
@@ -45,3 +46,14 @@ def cut(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and go on from the written rows."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def stored_model(model: PipelineModel) -> PipelineModel:
+    """A fitted model as read back from the shared folder.
+
+    A freshly fitted one holds its training summary and so the session, which
+    can't be sent to executors once the session has observed a query.
+    """
+    path = output_dir(SparkSession.active(), "models")
+    model.write().save(path)
+    return PipelineModel.load(path)

@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorekeep.llm.common import cut, with_results, words
+from scorekeep.llm.common import cut, stored_model, with_results, words
 
 
 def shapes(text: Column) -> Column:
@@ -37,11 +37,11 @@ def fit_evidence(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     try:
         if rows.select("label").distinct().count() < 2:
             return None
-        return Pipeline(stages=[
+        return stored_model(Pipeline(stages=[
             HashingTF(inputCol="_shapes", outputCol="_counts", numFeatures=buckets),
             Normalizer(inputCol="_counts", outputCol="_features", p=1.0),
             LogisticRegression(featuresCol="_features", probabilityCol="_probability", rawPredictionCol="_raw",
-                               predictionCol="_prediction", regParam=0.001, maxIter=40)]).fit(rows)
+                               predictionCol="_prediction", regParam=0.001, maxIter=40)]).fit(rows))
     finally:
         rows.unpersist()
 

@@ -9,20 +9,39 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorekeep.llm.common import with_results
+from scorekeep.llm.common import stored_model, with_results
 
 ALLOW, BLOCK = "allow", "block"
 
-# A small hand-labelled table to train on: hosts of unwanted sites and of ordinary ones, invented on reserved domains.
-UNWANTED = """casino-royal casino-slots online-casino win-casino win-big winner-bonus free-bets-now best-bets sports-bets bets-bonus
-free-spins free-prizes poker-cash jackpot-win cheap-meds cheap-viagra cheap-watches cheap-replica pills-online diet-pills
-discount-pills adult-cams adult-videos adult-chat adult-zone adult-x-films xxx-adult xxx-videos sex-x hot-singles ads-server ads-click click-ads ads-network
-track-click ad-track track-pixel pixel-track spam-blog spam-links link-farm seo-farm content-farm fast-loans payday-loans
-crypto-doubler free-crypto warez-download crack-keygen""".split()
-ORDINARY = """daily-news city-library gardening physics-notes weather history museum travel-diary recipes school university
-open-maps book-club music-theory hiking language-learning astronomy chess local-paper health-advice parliament court-records
-football science-journal art-gallery film-reviews knitting woodwork bicycle trains river-guide birds tionary therapy theatre
-thinking rather other northern earth tradition station nation thread weather-report handbook forum docs""".split()
+# A small hand-labelled table to train on: sites of each kind as they are usually named, invented for this purpose.
+UNWANTED = """royalroulette.example.com/slots/no-deposit spin-and-win.example.net/jackpot livebets24.example.org/odds/today
+onlinepokerroom.example.com/signup-bonus lottery-results-winner.example.net/claim 1stcasino.example.com/promo sportwetten-tipps.example.org/bonus-code
+apuestas-gratis.example.net/registro generic-pills-shop.example.com/order/no-prescription cheapmeds4u.example.net/buy rxdiscountpharmacy.example.com/tablets
+slimfast-miracle.example.org/lose-weight-now keto-gummies-deal.example.com/buy-now replicawatchstore.example.net/luxury handbags-outlet-sale.example.com/80-off
+sneaker-factory-outlet.example.net/discount hotgirlsnearyou.example.com/chat-now freeadultcams.example.net/live xxxtube.example.org/videos/hd
+singles-dating-tonight.example.com/join sexkontakte.example.net/anmelden escortdirectory.example.org/city quick-payday-loan.example.com/apply-now
+badcreditcash.example.net/instant-approval bitcoin-doubler.example.org/invest forex-signals-profit.example.com/earn-money passive-income-secret.example.net/join
+cryptogiveaway.example.com/airdrop get-rich-fast.example.org/method serialkeys-download.example.net/crack/full-version warezworld.example.org/keygen
+free-movies-stream.example.com/watch/full-hd torrent-mirror.example.net/download-free modapk-hack.example.org/unlimited-coins
+adserver.example.com/click?banner trackingpixel.example.net/redirect/offer popunder-traffic.example.org/go/campaign affiliate-offers.example.com/landing/clickid
+buy-backlinks-cheap.example.net/seo-service article-spinner.example.org/generated/keyword expired-domains-park.example.com/related-searches
+free-iphone-survey.example.net/claim-prize you-are-a-winner.example.com/gift-card verify-account-login.example.org/secure/update
+essay-writers-cheap.example.com/order-now instagram-followers-buy.example.net/cheap""".split()
+ORDINARY = """springfieldcouncil.example.org/planning/minutes statelibrary.example.org/catalogue/manuscripts universityofnorthport.example.org/physics/lectures
+history-of-bridges.example.net/articles/suspension kitchengardennotes.example.com/2021/05/tomatoes thevalleygazette.example.com/news/schools
+birdwatching-diary.example.net/spring/warblers open-source-geometry.example.org/docs/install museumofglass.example.org/exhibitions/roman
+st-marys-primary.example.org/parents/newsletter cyclingroutes.example.net/coast/day-3 chess-openings-explained.example.com/sicilian
+woodlandtrust.example.org/trees/oak pediatricadvice.example.org/fever/when-to-call railwaytimetables.example.net/stations/junction
+journal-of-soil-science.example.org/volume-12/abstract breadbakers-forum.example.com/thread/sourdough-starter astronomyclub.example.org/meetings
+grammar-reference.example.net/verbs/past-tense knittingpatterns.example.com/scarves/beginner districtcourt.example.org/judgments/2019
+rechtschreibung-lernen.example.net/uebungen/kommas stadtarchiv.example.org/bestand/urkunden wanderwege-harz.example.com/touren kochrezepte-oma.example.net/suppen
+bibliotheque-municipale.example.org/horaires histoire-des-sciences.example.net/articles/pasteur recettes-de-famille.example.com/tartes
+ayuntamiento-villaverde.example.org/servicios/agua cuentos-para-leer.example.net/infantil observatorio-astronomico.example.org/noticias
+small-engine-repair.example.com/guides/carburetor localweather.example.net/forecast/week volunteer-fire-brigade.example.org/training
+lindas-travel-journal.example.com/portugal/lisbon guitar-lessons.example.net/chords/minor parliament-records.example.org/debates/1998
+databasedesign.example.com/tutorial/indexes film-society.example.org/reviews/documentary watercolour-painting.example.net/brushes
+beekeepers-association.example.org/hives/winter philosophy-reading-group.example.com/notes/kant localfootballclub.example.net/fixtures
+marine-biology-lab.example.org/publications/corals antique-clocks.example.com/repair/pendulum townchoir.example.org/concerts""".split()
 
 
 def split_url(url: Column) -> tuple[Column, Column]:
@@ -53,11 +72,10 @@ def grams(host: Column, path: Column, sizes: tuple[int, ...] = (3, 4)) -> Column
 
 
 def small_labelled_table(spark: SparkSession) -> DataFrame:
-    """The hand-labelled hosts, each under several domains and sections, as (host, path, label)."""
-    rows = [(f"{mark}{name}.example.{domain}", f"/{section}/{len(name) * 1234 + i}", label)
-            for names, label in ((UNWANTED, 0), (ORDINARY, 1)) for i, name in enumerate(names)
-            for mark, domain, section in (("", "com", "en"), ("www.", "net", "de"), ("m.", "org", "fr"), ("blog.", "com", "es"))]
-    return spark.createDataFrame(rows, "host string, path string, label int")
+    """The hand-labelled sites as (host, path, label), each with its page and with the site alone."""
+    pages = [(f"https://{url}", label) for urls, label in ((UNWANTED, 0), (ORDINARY, 1)) for page in urls for url in (page, page.partition("/")[0] + "/")]
+    host, path = split_url(F.col("url"))
+    return spark.createDataFrame(pages, "url string, label int").select(host.alias("host"), path.alias("path"), "label")
 
 
 def fit_url_model(labelled: DataFrame, buckets: int = 1 << 14, max_rows: int = 20_000):
@@ -72,10 +90,10 @@ def fit_url_model(labelled: DataFrame, buckets: int = 1 << 14, max_rows: int = 2
     try:
         if rows.select("label").distinct().count() < 2:
             return None
-        return Pipeline(stages=[
+        return stored_model(Pipeline(stages=[
             HashingTF(inputCol="_grams", outputCol="_features", numFeatures=buckets, binary=True),
             LogisticRegression(featuresCol="_features", probabilityCol="_probability", rawPredictionCol="_raw",
-                               predictionCol="_prediction", regParam=0.01, maxIter=30)]).fit(rows)
+                               predictionCol="_prediction", regParam=0.01, maxIter=30)]).fit(rows))
     finally:
         rows.unpersist()
 
