@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from math import log
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorekeep.llm.common import GAP, WORD, bind, with_results, words
+from scorekeep.llm.common import GAP, WORD, bind, cut, with_results, words
 
 WINDOW = 5
 
@@ -34,11 +34,10 @@ def repeated_window_words(tokens: Column, n: int = WINDOW) -> Column:
     return F.when(F.size(tokens) <= n, F.lit(0)).otherwise(bind(windows, count)).cast("long")
 
 
-def buckets_of(tokens: Column, buckets: int) -> Column:
+def buckets_of(tokens: Column, buckets: Column) -> Column:
     """Hash buckets of a text's single words and pairs of neighbouring words."""
-    single = F.transform(tokens, lambda h: F.pmod(h, F.lit(buckets)).cast("int"))
-    pairs = F.transform(tokens, lambda h, i: F.pmod(
-        F.xxhash64(h, F.get(tokens, i + 1)), F.lit(buckets)).cast("int"))
+    single = F.transform(tokens, lambda h: F.pmod(h, buckets).cast("int"))
+    pairs = F.transform(tokens, lambda h, i: F.pmod(F.xxhash64(h, F.get(tokens, i + 1)), buckets).cast("int"))
     return F.concat(single, pairs)
 
 
@@ -47,18 +46,18 @@ def word_hashes(text: Column) -> Column:
 
 
 def fit_ratio(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-              buckets: int = 1 << 16, trusted_docs: int = 20_000, prior: float = 50.0) -> list[float]:
-    """Log ratio of trusted to raw frequency for each n-gram bucket.
+              buckets: int = 1 << 16, trusted_docs: int = 20_000, prior: float = 50.0) -> DataFrame:
+    """Log ratio of trusted to raw frequency for each n-gram bucket: one row with the array ratios.
 
     Raw counts cover every document; trusted counts cover the documents whose
     ids ``trusted`` lists, ``trusted_docs`` of them at most (by hash), which
     keeps the list small enough to broadcast. ``prior`` expected counts pull
-    the ratio of rare buckets towards 0.
+    the ratio of rare buckets towards 0. Without trusted text all are 0.
     """
     ids = (trusted.select(F.col(id_col).alias("_id")).where("_id is not null").distinct()
            .orderBy(F.xxhash64("_id"), "_id").limit(trusted_docs).withColumn("_trusted", F.lit(1)))
     rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(F.broadcast(ids), "_id", "left")
-    grams = rows.select("_trusted", F.explode(bind(word_hashes(F.col("_text")), lambda t: buckets_of(t, buckets))).alias("_bucket"))
+    grams = rows.select("_trusted", F.explode(bind(word_hashes(F.col("_text")), lambda t: buckets_of(t, F.lit(buckets)))).alias("_bucket"))
     counts = grams.groupBy("_bucket").agg(F.count("*").alias("raw"), F.count("_trusted").alias("trusted")).collect()
     raw_all, trusted_all = sum(r["raw"] for r in counts), sum(r["trusted"] for r in counts)
     ratios = [0.0] * buckets
@@ -66,12 +65,17 @@ def fit_ratio(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_
         for r in counts:
             expected = r["raw"] * trusted_all / raw_all
             ratios[r["_bucket"]] = log((r["trusted"] + prior) / (expected + prior))
-    return ratios
+    return ratio_table(docs.sparkSession, ratios)
+
+
+def ratio_table(spark: SparkSession, ratios: list[float]) -> DataFrame:
+    """Ratios as one row, written out so that query plans name them instead of spelling them out."""
+    return cut(spark.createDataFrame([(ratios,)], "ratios array<float>").coalesce(1))
 
 
 def score_quality(
     docs: DataFrame,
-    ratios: list[float],
+    ratios: DataFrame,
     text_col: str = "text",
     min_words: int = 10,
     max_repeat_percent: int = 20,
@@ -89,8 +93,9 @@ def score_quality(
     ``threshold``. Null and empty texts have no words and fail.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    weights = F.split(F.lit(",".join(f"{r:.5g}" for r in ratios)), ",").cast("array<float>")
-    rows = docs.select(F.struct("*").alias("_row"), F.struct(
+    packed = docs.select(F.struct("*").alias("_row"), text.alias("_text"), ratios.scalar().alias("_ratios"))
+    text, weights = F.col("_text"), F.col("_ratios")
+    measures = F.struct(
         F.length(F.regexp_replace(text, GAP, "")).alias("word_chars"),
         F.regexp_count(text, F.lit(r"[#*$%&|<>]")).alias("n_symbols"),
         bind(F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)),
@@ -98,12 +103,15 @@ def score_quality(
         bind(word_hashes(text), lambda tokens: F.struct(
             F.size(tokens).cast("long").alias("n_words"),
             repeated_window_words(tokens).alias("n_repeat_words"),
-            F.aggregate(buckets_of(tokens, len(ratios)), F.lit(0.0), lambda total, b: total + F.get(weights, b)).alias("total"))).alias("w"),
-    ).alias("_is"))
-    n_words, repeated = F.col("_is.w.n_words"), F.col("_is.w.n_repeat_words")
-    ratio = F.coalesce(F.try_divide(F.col("_is.w.total"), 2 * n_words), F.lit(0.0))
-    failed = (n_words < min_words) | (100 * repeated > max_repeat_percent * n_words)
-    return with_results("_row", rows, {
-        "n_words": n_words,
-        **{name: F.col(f"_is.{name}").cast("long") for name in ("word_chars", "n_symbols", "n_dup_lines")},
-        "n_repeat_words": repeated, "ratio": ratio, "base_failed": failed, "kept": ~failed & (ratio >= threshold)})
+            F.aggregate(buckets_of(tokens, F.size(weights)), F.lit(0.0), lambda total, b: total + F.get(weights, b)).alias("total"))).alias("w"))
+
+    def judge(m: Column) -> Column:
+        """All results in one struct, so that a filter on one of them measures the text only once."""
+        n_words, repeated = m["w"]["n_words"], m["w"]["n_repeat_words"]
+        ratio = F.coalesce(F.try_divide(m["w"]["total"], 2 * n_words), F.lit(0.0))
+        failed = (n_words < min_words) | (100 * repeated > max_repeat_percent * n_words)
+        return F.struct(n_words.alias("n_words"), *[m[name].cast("long").alias(name) for name in ("word_chars", "n_symbols", "n_dup_lines")],
+                        repeated.alias("n_repeat_words"), ratio.alias("ratio"), failed.alias("base_failed"), (~failed & (ratio >= threshold)).alias("kept"))
+
+    judged = packed.select("_row", bind(measures, judge).alias("_is"))
+    return with_results("_row", judged, {name: F.col("_is")[name] for name in judged.schema["_is"].dataType.names})
