@@ -298,7 +298,7 @@ def link_documents(
     linkable = sketched.where("n_shingles > 0 and _id is not null")
     nodes = linkable.groupBy("set_key").agg(F.min("_id").alias("node"), F.first("n_shingles").alias("n_shingles"),
                                               F.first("signature").alias("signature"), F.first("bands").alias("bands"))
-    names = linkable.select("_id", "set_key").join(linkable.groupBy("set_key").agg(F.min("_id").alias("node")), "set_key")
+    names = linkable.groupBy("set_key").agg(F.min("_id").alias("node"))
     crowded = (nodes.select("node", F.explode("bands").alias("band")).groupBy("band")
                .agg(F.min("node").alias("_first"), F.max("node").alias("_last")).where("_first < _last").select("band"))
     shared = cut(nodes.select("node", F.explode("bands").alias("band")).join(crowded, "band"))
@@ -328,11 +328,14 @@ def link_documents(
     members = cut(clusters.withColumnRenamed("component", "key").join(sketches, "node"))
     confirmed = (in_tiles(members, F.col("n_shingles"), 4096).join(text.select(F.col("_id").alias("node"), F.coalesce("_text", F.lit("")).alias("text")), "node")
                  .groupBy("task").applyInPandas(lambda rows: similar_links(rows, plan, width, percent), "a long, b long"))
-    copies = names.where("_id <> node").select(F.col("_id").alias("a"), F.col("node").alias("b"))
-    groups = components(copies.unionByName(confirmed))
-
-    counts = sketched.groupBy("_id").agg(F.max("n_shingles").alias("_n"))
-    found = counts.join(groups.withColumnRenamed("node", "_id"), "_id", "left")
+    # Copies have one node, so only ids that stand for several texts add links. All others look up their set's group at the end.
+    several = linkable.groupBy("_id").agg(F.min("set_key").alias("_low"), F.max("set_key").alias("_high")).where("_low < _high")
+    texts = linkable.join(several, "_id", "left_semi").join(names, "set_key").select("_id", "node")
+    same_id = texts.join(texts.groupBy("_id").agg(F.min("node").alias("b")), "_id").select(F.col("node").alias("a"), "b")
+    groups = names.join(components(same_id.unionByName(confirmed)), "node", "left").select("set_key", F.coalesce("component", "node").alias("component"))
+
+    found = linkable.select("_id", "set_key", "n_shingles").join(groups, "set_key").groupBy("_id").agg(
+        F.max("n_shingles").alias("_n"), F.min("component").alias("component"))
     rows = docs.select(F.struct("*").alias("_row"), F.col(id_col).cast("long").alias("_id"))
     component = F.coalesce("component", "_id")
     return with_results("_row", rows.join(found, "_id", "left"), {
