@@ -57,6 +57,21 @@ def apportion(parties: DataFrame, group: list[str], key: str, votes: str, seats:
         .withColumn(name, F.col("_held") + F.col("_moved")).drop("_held", "_short", "_moved")
 
 
+def block_quotas(shards: DataFrame, block_words: int, weigh=cycling_weights, max_repeats: int = 3) -> DataFrame:
+    """How many blocks of ``block_words`` words a mix takes from each shard of each source.
+
+    ``shards`` has (_source, _shard, _words), _source being a struct of source.
+    Adds source_size, target and _quota. Sainte-Laguë apportionment first gives
+    every source its blocks by target, and then every shard its part of them
+    by the words it holds.
+    """
+    sources = source_targets(shards.groupBy("_source").agg(F.sum("_words").alias("source_size")).select("_source.source", "source_size"), weigh, max_repeats)
+    blocks = F.floor(F.sum("source_size").over(Window.partitionBy()) / block_words).cast("long")
+    sources = apportion(sources.withColumn("_blocks", blocks), [], "source", "target", "_blocks", "_seats").select(
+        F.struct("source").alias("_source"), "source_size", "target", "_seats")
+    return apportion(shards.join(sources, "_source"), ["_source"], "_shard", "_words", "_seats", "_quota").drop("_seats")
+
+
 def mix_sources(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -65,7 +80,8 @@ def mix_sources(
     weigh=cycling_weights,
     max_repeats: int = 3,
     block_words: int = 8,
-    shard_docs: int = 4096,
+    shard_words: int = 1_000_000,
+    slice_docs: int = 4096,
     seed: int = 31,
 ) -> DataFrame:
     """Say for every document how many of its words a mix with the target weights takes.
@@ -74,45 +90,46 @@ def mix_sources(
     taken (words taken, repeats counted) to the input's columns and replaces
     columns of these names.
 
-    The mix is made of blocks of ``block_words`` words. Sainte-Laguë
-    apportionment gives each source its number of blocks. A source's documents
-    lie end to end on a circle in seeded order. The mix goes round it as often
-    as its blocks fill it, and then takes an arc from a seeded place on: most
-    documents are taken whole, and only the two ends of the arc cut one. Over
-    all seeds, every document is taken equally often, however long it is. A
-    hash deals documents over shards of about ``shard_docs`` that know their
-    place on the circle, so no source is laid out in one piece.
+    A source's documents lie end to end in seeded order and are cut into shards
+    of about ``shard_words``, and these into blocks of ``block_words`` words.
+    Each shard has an integer quota of blocks (:func:`block_quotas`). It gives
+    all of its text as often as the quota holds it. The blocks that are left
+    come one after the other from a seeded block on, past the end to the
+    first, so that most documents are taken whole. Over all seeds, every word
+    is taken equally often, however long its document is.
+
+    To lay the documents out, a hash deals them over slices of about
+    ``slice_docs``, of which a shard has one or more. So no source, however
+    large, is put in order in one piece.
 
     A null source is a source of its own. Null and empty texts have size 0,
     and nothing is taken of them. Rows alike in id and text are
     interchangeable. An empty table gives no rows.
     """
-    shards = max(1, -(-docs.count() // shard_docs))
+    slices = max(1, -(-docs.count() // slice_docs))
     order = F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col))
     rows = docs.select(F.struct("*").alias("_row"), F.struct(F.col(source_col).alias("source")).alias("_source"),
-                       word_count(F.col(text_col)).alias("_size"), order.alias("_order"), F.pmod(order, F.lit(shards)).alias("_shard"))
-    shard = ["_source", "_shard"]
-    words = rows.groupBy(*shard).agg(F.sum("_size").alias("_words"))
-    sources = source_targets(words.groupBy("_source").agg(F.sum("_words").alias("source_size"))
-                             .select("_source.source", "source_size"), weigh, max_repeats)
-    blocks = F.floor(F.sum("source_size").over(Window.partitionBy()) / block_words).cast("long")
-    sources = apportion(sources.withColumn("_blocks", blocks), [], "source", "target", "_blocks", "_quota").select(
-        F.struct("source").alias("_source"), "source_size", "target", "_quota")
-    before = Window.rowsBetween(Window.unboundedPreceding, -1)
-    places = words.withColumn("_from", F.coalesce(F.sum("_words").over(before.partitionBy("_source").orderBy("_shard")), F.lit(0))) \
-        .join(sources, "_source").select(*shard, "_from", "source_size", "target",
-                                         F.least(F.col("_quota") * block_words, F.col("source_size") * max_repeats).alias("_wanted"))
-
-    size, wanted, circle = F.col("_size"), F.col("_wanted"), F.greatest(F.col("source_size"), F.lit(1))
-    rounds = F.floor(wanted / circle).cast("long")
-    begin = F.col("_from") + F.col("_start")
-    arc = F.pmod(F.xxhash64(F.lit(seed), F.col("_source")), circle)
-    arc_end = arc + wanted - rounds * circle
-    within = lambda low, high: F.greatest(F.lit(0), F.least(begin + size, high) - F.greatest(begin, low))
-    line = before.partitionBy(*shard).orderBy("_order")
-    laid = rows.withColumn("_start", F.coalesce(F.sum("_size").over(line), F.lit(0))).join(places, shard)
+                       word_count(F.col(text_col)).alias("_size"), order.alias("_order"), F.pmod(order, F.lit(slices)).alias("_slice"))
+    part, shard = ["_source", "_slice"], ["_source", "_shard"]
+    before = F.coalesce(F.sum("_size").over(Window.partitionBy("_source").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    laid_slices = rows.groupBy(*part).agg(F.sum("_size").alias("_size")).withColumn("_before", before) \
+        .withColumn("_shard", F.floor(F.col("_before") / shard_words))
+    quotas = block_quotas(laid_slices.groupBy(*shard).agg(F.sum("_size").alias("_words"), F.min("_before").alias("_begin")), block_words, weigh, max_repeats)
+
+    words = F.greatest(F.col("_words"), F.lit(1))
+    wanted = F.least(F.col("_quota") * block_words, F.col("_words") * max_repeats)
+    first_block = F.pmod(F.xxhash64(F.lit(seed), *shard), F.ceil(words / block_words))
+    places = laid_slices.join(quotas, shard).select(
+        *part, "source_size", "target", words.alias("_words"), (F.col("_before") - F.col("_begin")).alias("_offset"),
+        F.floor(wanted / words).alias("_rounds"), F.pmod(wanted, words).alias("_left"), (first_block * block_words).alias("_from"))
+
+    line = Window.partitionBy(*part).orderBy("_order").rowsBetween(Window.unboundedPreceding, -1)
+    laid = rows.withColumn("_start", F.coalesce(F.sum("_size").over(line), F.lit(0))).join(places, part)
+    size, start, low = F.col("_size"), F.col("_offset") + F.col("_start"), F.col("_from")
+    high = low + F.col("_left")
+    within = lambda a, b: F.greatest(F.lit(0), F.least(start + size, b) - F.greatest(start, a))
     return with_results("_row", laid, {"size": size, "source_size": F.col("source_size"), "target": F.col("target"),
-                                       "taken": rounds * size + within(arc, arc_end) + within(F.lit(0), arc_end - circle)})
+                                       "taken": F.col("_rounds") * size + within(low, high) + within(F.lit(0), high - F.col("_words"))})
 
 
 def write_mix(mixed: DataFrame, id_col: str = "doc_id", text_col: str = "text", seed: int = 32) -> DataFrame:
