@@ -77,11 +77,11 @@ def find_nearest(vectors: DataFrame, query_filter, k: int = 5, id_col: str = "ve
     every block of queries once, as a pair of matrices. Ties go to the smaller
     id. Null, zero and non-finite vectors take no part, and vectors only meet
     others of their length. Repeated ids are separate rows, except that a
-    query never finds its own id. An empty table gives no rows.
+    query never finds its own id and asks once, with its smallest vector. An empty table gives no rows.
     """
     ship_package(vectors.sparkSession)
     rows = usable(vectors, id_col, vector_col)
-    queries = rows.where(query_filter(F.col("_id")))
+    queries = rows.where(query_filter(F.col("_id"))).groupBy("_id").agg(F.min("_vector").alias("_vector"))
     n_queries, n_rows = queries.count(), rows.count()
     query_blocks, row_blocks = max(1, -(-n_queries // query_block)), max(1, -(-n_rows // row_block))
     size = F.size("_vector").alias("_dims")
@@ -96,7 +96,6 @@ def find_nearest(vectors: DataFrame, query_filter, k: int = 5, id_col: str = "ve
         heaps: dict[int, list[tuple[float, int]]] = {}
         if len(a) and len(b):
             all_rows, ids = np.stack(b["_vector"]), b["_id"].to_numpy()
-            a = a.drop_duplicates("_id")
             for begin in range(0, len(b), 2048):
                 search_tile(a["_id"].to_numpy(), np.stack(a["_vector"]), ids[begin : begin + 2048], all_rows[begin : begin + 2048], k, heaps)
         found = [(q, -i, score) for q, heap in heaps.items() for score, i in heap]
