@@ -49,7 +49,7 @@ def test_permutation_is_one_to_one(spark, n):
 
 
 def test_mix_comes_near_its_targets(spark, odd_texts):
-    rows = mixing.mix_sources(table(spark, odd_texts * 3), shard_docs=50).collect()
+    rows = mixing.mix_sources(table(spark, odd_texts * 3), slice_docs=50).collect()
     taken, target, size = (collections.defaultdict(float) for _ in range(3))
     for r in rows:
         assert 0 <= r["taken"] <= 3 * r["size"]
@@ -62,7 +62,7 @@ def test_mix_comes_near_its_targets(spark, odd_texts):
 
 def test_written_mix_comes_near_its_targets_in_many_shards(spark):
     docs = table(spark, [f"{i} " + "w " * (i % 50) for i in range(400)], list("abcdefghij"))
-    mixed = mixing.mix_sources(docs, shard_docs=4)
+    mixed = mixing.mix_sources(docs, slice_docs=4)
     target = {r["source"]: r["target"] for r in mixed.select("source", "target").distinct().collect()}
     written = collections.Counter()
     for r in mixing.write_mix(mixed).collect():
@@ -85,9 +85,36 @@ def test_apportionment_gives_seats_to_the_highest_quotients(spark):
     assert {r["party"]: r["won"] for r in mixing.apportion(parties, [], "party", "votes", "seats", "won").collect()} == held
 
 
+def test_shards_get_the_blocks_of_a_plain_apportionment(spark):
+    def seats(votes, n):
+        held = dict.fromkeys(votes, 0)
+        for _ in range(n if sum(votes.values()) else 0):
+            held[max(sorted(votes), key=lambda k: votes[k] / (2 * held[k] + 1))] += 1
+        return held
+
+    pick = random.Random(2)
+    words = {(s, k): pick.choice([0, 1, 7, 400, 5000]) for s in "abcde" for k in range(pick.randint(1, 9))}
+    shards = spark.createDataFrame([((s,), k, n) for (s, k), n in words.items()], "_source struct<source: string>, _shard long, _words long")
+    rows = mixing.block_quotas(shards, 8).collect()
+    targets = {r["_source"]["source"]: r["target"] for r in rows}
+    blocks = seats(targets, sum(words.values()) // 8)
+    for s in targets:
+        assert {r["_shard"]: r["_quota"] for r in rows if r["_source"]["source"] == s} == seats({k: n for (x, k), n in words.items() if x == s}, blocks[s])
+
+
+def test_every_word_has_the_same_chance_whatever_its_document(spark):
+    docs = table(spark, ["w " * (300 if i % 10 == 0 else 12) for i in range(200)], ["a", "b"])
+    taken = collections.Counter()
+    for seed in range(8):
+        for r in mixing.mix_sources(docs, slice_docs=40, shard_words=900, seed=seed).where("source = 'a'").collect():
+            taken[r["size"]] += r["taken"] / r["size"] / 8
+    # Source a takes two thirds of its words; 20 of its 100 documents are long.
+    assert taken[300] / 20 == pytest.approx(2 / 3, abs=0.03) and taken[12] / 80 == pytest.approx(2 / 3, abs=0.03)
+
+
 def test_text_statistics_equal_plain_counting(spark, odd_texts):
     texts = [*odd_texts, "a b c d e f a b c d e f x\n\nq r\nq r\n#$ é", "k " * 12]
-    rows = quality_rules.score_quality(table(spark, texts), [0.0] * 16).collect()
+    rows = quality_rules.score_quality(table(spark, texts), quality_rules.ratio_table(spark, [0.0] * 16)).collect()
     for r in rows:
         text = r["text"] or ""
         found = re.findall(r"[^\x20\x09-\x0D]+", text)
@@ -195,5 +222,5 @@ def test_empty_tables_give_no_rows(spark):
     docs = table(spark, ["x"]).where("false")
     measured = sharding.measure_text(docs)
     for result in (sharding.shard_rows(measured, 4, measured.columns), mixing.mix_sources(docs), line_dedup.drop_spread_lines(docs),
-                   quality_rules.score_quality(docs, [0.0] * 4), near_dedup.link_documents(docs), quality_classifier.classify_quality(docs, None)):
+                   quality_rules.score_quality(docs, quality_rules.ratio_table(spark, [0.0] * 4)), near_dedup.link_documents(docs), quality_classifier.classify_quality(docs, None)):
         assert result.count() == 0
