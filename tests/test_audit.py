@@ -48,7 +48,7 @@ def test_empty_list_and_unknown_mode_rejected(spark, views):
 
 
 def test_timeout_cancels_the_query(spark):
-    out = run(spark, ["SELECT count(*) FROM range(0, 20000000000, 1, 4) a"], timeout_s=2)
+    out = run(spark, ["SELECT count(*) FROM range(0, 20000000000000, 1, 4) a"], timeout_s=2)
     assert out[1].status == "FAILED" and "QueryTimeoutError" in out[1].error_message
 
 

@@ -128,14 +128,17 @@ def test_clock_text(spark):
     assert clock.snapshot_ts(instant) == "2024-01-31 12:00:00"
     rows = [(dt.datetime(2024, 1, 1, 0, 0, 0), dt.datetime(2024, 1, 1, 0, 0, 1, 5000)),
             (dt.datetime(2024, 1, 1, 0, 0, 2), dt.datetime(2024, 1, 1, 0, 0, 0, 994999)),
-            (dt.datetime(2024, 1, 1, 0, 0, 0), None)]
+            (dt.datetime(2024, 1, 1, 0, 0, 0), None),
+            (dt.datetime(2024, 1, 1, 0, 0, 0), dt.datetime(2024, 1, 1, 0, 0, 0, 125000)),
+            (dt.datetime(2024, 1, 1, 0, 0, 0), dt.datetime(2024, 1, 1, 0, 0, 0, 375000))]
     df = spark.createDataFrame(rows, "a timestamp, b timestamp").select(
         clock.elapsed_ms(F.col("a"), F.col("b")).alias("ms"),
         clock.elapsed_seconds(F.col("a"), F.col("b")).alias("s"),
         clock.utc_text_with_fraction(F.col("b")).alias("t"))
     out = df.collect()
-    assert [r.ms for r in out] == [1005, -1005, None]
-    assert [r.s for r in out] == [1.01, -1.01, None]
+    assert [r.ms for r in out] == [1005, -1005, None, 125, 375]
+    # 1.005 lies just below as a double; halves that a double holds exactly go to the even digit.
+    assert [r.s for r in out] == [1.0, -1.01, None, 0.12, 0.38]
     assert out[0].t == "2024-01-01 00:00:01.005000" and out[2].t is None
 
 

@@ -29,10 +29,23 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     assert all("best_practice" not in r and "description" not in r and "principle" not in r for r in read)
 
 
-def test_rank_exchange_is_reused(spark, sf001):
+def test_ranks_have_no_gaps_and_no_window_over_the_whole_plan(spark, sf001):
     df = scorecard.action_plan(spark, sf001)
-    df.collect()
-    assert "ReusedExchange" in plan_text(df)
+    ranks = sorted(r.plan_rank for r in df.collect())
+    assert ranks == list(range(1, df.count() + 1))
+    # The only window runs over the counts per partition, not over the ranked rows.
+    windows = plan_text(df).split("== Initial Plan ==")[0].split("Window [")[1:]
+    assert len(windows) == 1 and "HashAggregate(keys=[_part" in windows[0]
+
+
+def test_one_sort_serves_all_outputs_of_a_snapshot(spark, sf001, monkeypatch):
+    from scorekeep.operators import ranking
+    from scorekeep.plans import snapshot
+    calls = []
+    rank = ranking.rank_rows
+    monkeypatch.setattr(ranking, "rank_rows", lambda *args, **kwargs: calls.append(args[2]) or rank(*args, **kwargs))
+    snapshot.assessment_snapshot(spark, sf001, target_namespace=("spark_catalog", "sorted_once"))
+    assert calls.count("plan_rank") == 1
 
 
 def test_counts_laws(spark, sf001):
