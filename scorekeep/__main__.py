@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 
 from scorekeep.plans import (
     audit,
+    entity_tables,
     fleet,
     landing,
     remediation,
@@ -31,7 +32,7 @@ from scorekeep.plans import (
 )
 from scorekeep.streaming import controls_triage, controls_upsert, latest_run, page_records
 
-MODULES = (scorecard, snapshot, snapshot_history, report, fleet, remediation, score_trends, remote, service_records, audit,
+MODULES = (scorecard, snapshot, snapshot_history, report, fleet, remediation, score_trends, remote, service_records, entity_tables, audit,
            landing, controls_triage, controls_upsert, latest_run, page_records)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,9 +35,9 @@ def typed_forms(value: Column) -> dict[str, Column]:
     }
 
 
-def entity_part(entity: Column) -> Column:
-    """The part of the staged records that holds an entity, whatever characters its name has."""
-    return F.concat(F.lit("entity-"), F.md5(entity))
+def part_of(entity: str) -> str:
+    """The folder name and part of an entity, whatever characters its name has."""
+    return "entity-" + hashlib.md5(entity.encode("utf-8")).hexdigest()
 
 
 def profile_keys(records: DataFrame) -> DataFrame:
@@ -73,8 +74,7 @@ class EntityTables:
 
     def table(self, entity: str) -> PartitionedTable:
         """An entity's table: account_id and a typed column per key."""
-        part = self.spark.range(1).select(entity_part(F.lit(entity))).first()[0]
-        return PartitionedTable(self.spark, f"{self.root}/tables/{part}")
+        return PartitionedTable(self.spark, f"{self.root}/tables/{part_of(entity)}")
 
     def publish(self, records: DataFrame) -> DataFrame:
         """Replace all tables by those of ``records`` (account_id, entity, record); returns the description of their columns.
@@ -83,24 +83,23 @@ class EntityTables:
         are written once in a part per entity, so that each table reads only
         its own. A table whose entity has no records any more is emptied.
         """
-        part = entity_part(F.col("entity"))
-        before = self.columns.current()
-        known = set() if before is None else {r.entity for r in before.select("entity").distinct().collect()}
-        rows = records.select("account_id", "entity", "record")
-        staged = self.staged.merge(rows, part, lambda _, new: new)
-        live = {r.entity for r in rows.select("entity").distinct().collect()}
-        described = profile_keys(staged.where(F.col("entity").isin(*live))).collect() if live else []
+        live = {part_of(r.entity): r.entity for r in records.select("entity").distinct().collect()}
+        gone = set(self.staged.places()) - set(live)
+        staged = self.staged.merge(records.select("account_id", "entity", "record"), F.concat(F.lit("entity-"), F.md5("entity")),
+                                   lambda _, new: new, sorted(gone | set(live)))
+        described = profile_keys(staged).collect()
         places = self.staged.places()
-        for entity in sorted(live):
-            table = self.table(entity)
-            own = self.staged.read(places, [table.path.rsplit("/", 1)[1]])
+        for part, entity in live.items():
+            own = self.staged.read(places, [part])
             types = {r.column_name: r.data_type for r in described if r.entity == entity}
             value = {key: F.col("record")[F.lit(key)] for key in types}
-            table.replace(own.select("account_id", *[
+            self.table(entity).replace(own.select("account_id", *[
                 typed_forms(value[key]).get(types[key], value[key]).alias(name) for key, name in column_names(types).items()]))
-        for entity in sorted(known - live):
-            table = self.table(entity)
-            table.replace(table.current().limit(0))
+        for part in gone:
+            table = PartitionedTable(self.spark, f"{self.root}/tables/{part}")
+            rows = table.current()
+            if rows is not None:
+                table.replace(rows.limit(0))
         return self.columns.replace(self.spark.createDataFrame(described, PROFILE_SCHEMA))
 
 

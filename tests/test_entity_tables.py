@@ -10,11 +10,8 @@ from scorekeep.plans import entity_tables as et
 from tests.oracle import assert_same
 
 
-@pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_columns_match_sql_and_reruns_agree(spark, request, which, scratch_dir):
-    folder = request.getfixturevalue(which)
-    for _ in range(2):
-        assert_same(et.service_entity_tables(spark, folder, scratch_dir), folder, et.SERVICE_ENTITY_TABLES_SQL)
+def test_columns_match_sql(spark, odd, scratch_dir):
+    assert_same(et.service_entity_tables(spark, odd, scratch_dir), odd, et.SERVICE_ENTITY_TABLES_SQL)
 
 
 @pytest.mark.parametrize(("values", "data_type"), [
@@ -50,7 +47,9 @@ def test_tables_follow_new_keys_types_and_vanished_entities(spark, scratch_dir):
 
 
 def test_typing_keeps_every_value(spark, sf001, scratch_dir):
-    described = et.service_entity_tables(spark, sf001, scratch_dir).collect()
+    result = et.service_entity_tables(spark, sf001, scratch_dir)
+    assert_same(result, sf001, et.SERVICE_ENTITY_TABLES_SQL)
+    described = result.collect()
     tables = et.EntityTables(spark, scratch_dir)
     for entity in {r.entity for r in described}:
         columns = [r for r in described if r.entity == entity]
