@@ -12,16 +12,22 @@ from scorekeep.llm.common import GAP, WORD, bind, cut, with_results, words
 WINDOW = 5
 
 
-def repeated_window_words(tokens: Column, n: int = WINDOW) -> Column:
+def pair_hashes(tokens: Column) -> Column:
+    """A hash for each word and the next one; the last word stands alone."""
+    return F.transform(tokens, lambda h, i: F.xxhash64(h, F.get(tokens, i + 1)))
+
+
+def repeated_window_words(tokens: Column, pairs: Column, n: int = WINDOW) -> Column:
     """How many words lie in windows of ``n`` words that the text holds twice or more, first ones included.
 
-    ``tokens`` are 64-bit hashes of the words. Windows are compared by hash;
+    ``tokens`` are 64-bit hashes of the words and ``pairs`` those of
+    neighbours, of which a window's hash is made. Windows are compared by hash;
     where any repeats, sorting (hash, position) finds the repeated positions,
     and each adds the words that the next one doesn't cover.
     """
     def count(windows: Column) -> Column:
-        placed = F.array_sort(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-        repeated = bind(placed, lambda s: F.array_sort(F.transform(
+        placed = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+        repeated = bind(placed, lambda s: F.sort_array(F.transform(
             F.filter(s, lambda x, i: ((i > 0) & (F.get(s, i - 1)["h"] == x["h"])) | (F.get(s, i + 1)["h"] == x["h"])),
             lambda x: x["i"])))
         covered = bind(repeated, lambda r: F.aggregate(
@@ -29,16 +35,11 @@ def repeated_window_words(tokens: Column, n: int = WINDOW) -> Column:
             F.lit(0), lambda total, x: total + x))
         return F.when(F.size(F.array_distinct(windows)) == F.size(windows), F.lit(0)).otherwise(covered)
 
-    starts = F.sequence(F.lit(0), F.size(tokens) - n)
-    windows = F.transform(starts, lambda i: F.xxhash64(*[F.get(tokens, i + k) for k in range(n)]))
-    return F.when(F.size(tokens) <= n, F.lit(0)).otherwise(bind(windows, count)).cast("long")
+    def window(first: Column, i: Column) -> Column:
+        return F.xxhash64(first, *[F.get(pairs, i + k) for k in range(2, n - 1, 2)], *([F.get(tokens, i + (n - 1))] if n % 2 else []))
 
-
-def buckets_of(tokens: Column, buckets: Column) -> Column:
-    """Hash buckets of a text's single words and pairs of neighbouring words."""
-    single = F.transform(tokens, lambda h: F.pmod(h, buckets).cast("int"))
-    pairs = F.transform(tokens, lambda h, i: F.pmod(F.xxhash64(h, F.get(tokens, i + 1)), buckets).cast("int"))
-    return F.concat(single, pairs)
+    windows = F.transform(F.slice(pairs, F.lit(1), F.size(tokens) - (n - 1)), window)
+    return F.when(F.size(tokens) <= n, F.lit(0)).otherwise(bind(windows, count)).cast("long")
 
 
 def word_hashes(text: Column) -> Column:
@@ -57,8 +58,8 @@ def fit_ratio(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_
     ids = (trusted.select(F.col(id_col).alias("_id")).where("_id is not null").distinct()
            .orderBy(F.xxhash64("_id"), "_id").limit(trusted_docs).withColumn("_trusted", F.lit(1)))
     rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(F.broadcast(ids), "_id", "left")
-    grams = rows.select("_trusted", F.explode(bind(word_hashes(F.col("_text")), lambda t: buckets_of(t, F.lit(buckets)))).alias("_bucket"))
-    counts = grams.groupBy("_bucket").agg(F.count("*").alias("raw"), F.count("_trusted").alias("trusted")).collect()
+    grams = rows.select("_trusted", F.explode(bind(word_hashes(F.col("_text")), lambda t: F.concat(t, pair_hashes(t)))).alias("_gram"))
+    counts = grams.groupBy(F.pmod("_gram", F.lit(buckets)).cast("int").alias("_bucket")).agg(F.count("*").alias("raw"), F.count("_trusted").alias("trusted")).collect()
     raw_all, trusted_all = sum(r["raw"] for r in counts), sum(r["trusted"] for r in counts)
     ratios = [0.0] * buckets
     if trusted_all:
@@ -95,15 +96,16 @@ def score_quality(
     text = F.coalesce(F.col(text_col), F.lit(""))
     packed = docs.select(F.struct("*").alias("_row"), text.alias("_text"), ratios.scalar().alias("_ratios"))
     text, weights = F.col("_text"), F.col("_ratios")
+    add_ratio = lambda total, gram: total + F.get(weights, F.pmod(gram, F.size(weights)).cast("int"))
     measures = F.struct(
         F.length(F.regexp_replace(text, GAP, "")).alias("word_chars"),
         F.regexp_count(text, F.lit(r"[#*$%&|<>]")).alias("n_symbols"),
         bind(F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)),
              lambda lines: F.size(lines) - F.size(F.array_distinct(lines))).alias("n_dup_lines"),
-        bind(word_hashes(text), lambda tokens: F.struct(
+        bind(word_hashes(text), lambda tokens: bind(pair_hashes(tokens), lambda pairs: F.struct(
             F.size(tokens).cast("long").alias("n_words"),
-            repeated_window_words(tokens).alias("n_repeat_words"),
-            F.aggregate(buckets_of(tokens, F.size(weights)), F.lit(0.0), lambda total, b: total + F.get(weights, b)).alias("total"))).alias("w"))
+            repeated_window_words(tokens, pairs).alias("n_repeat_words"),
+            F.aggregate(F.concat(tokens, pairs), F.lit(0.0), add_ratio).alias("total")))).alias("w"))
 
     def judge(m: Column) -> Column:
         """All results in one struct, so that a filter on one of them measures the text only once."""
