@@ -226,9 +226,26 @@ PLAN_CSV_SCHEMA = T.StructType(
 
 
 def read_plan_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read an exported plan back with the plan's types, numbering lines in ``csv_row``."""
-    df = spark.read.options(**CSV_READ_OPTIONS).schema(PLAN_CSV_SCHEMA).csv(path)
-    return number_in_place(df, "csv_row")
+    """Read an exported plan back with the plan's types, numbering lines in ``csv_row``.
+
+    Values may hold line breaks, so Spark's CSV reader would take a file in one
+    task. But all rows of an export end with the same stamp: split there, a
+    file is read in parallel. Should a value hold that very text, or the stamps
+    differ, then quotes or line breaks are left over, and the file is read in one go.
+    """
+    whole = spark.read.options(**CSV_READ_OPTIONS).schema(PLAN_CSV_SCHEMA).csv(path)
+    stamp = whole.select(*asm.STAMP_COLUMNS).first()
+    if stamp is None or None in stamp:
+        return number_in_place(whole, "csv_row")
+    end, header = f",{','.join(stamp)}", f"{','.join(PLAN_CSV_SCHEMA.names)}\n"
+    text = F.col("value")
+    rows = spark.read.text(path, lineSep=f"{end}\n").select(
+        F.when(text.startswith(header), F.substr(text, F.lit(len(header) + 1))).otherwise(text).alias("value"))
+    if not rows.where(F.regexp_replace(text, '"[^"]*"', "").rlike('["\n]')).isEmpty():
+        return number_in_place(whole, "csv_row")
+    types = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in PLAN_CSV_SCHEMA)
+    parsed = F.from_csv(F.concat(text, F.lit(end)), types, {**CSV_READ_OPTIONS, "header": "false", "lineSep": "\n"})
+    return number_in_place(rows.select(parsed.alias("row")).select("row.*"), "csv_row")
 
 
 def action_plan_csv(spark: SparkSession, folder: str, output_dir: str | None = None, instant=None) -> DataFrame:

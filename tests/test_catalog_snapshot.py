@@ -191,3 +191,38 @@ def test_stamp_outputs_one_instant(spark, odd):
         ("20240131T120000Z", "2024-01-31 12:00:00")}
     naive = scorecard.stamp_outputs(spark, odd, instant=dt.datetime(2024, 1, 31, 12, 0, 0))
     assert naive.select("snapshot_id").distinct().first()[0] == "20240131T120000Z"
+
+
+def made_up_plan(spark, texts):
+    """A stamped plan whose practices are the given texts, made up for the test."""
+    columns = {"suggested_timeframe": "0-30 days", "severity": "Critical", "suggested_owner": None, "pillar": "", "principle": ' "a", b ', "recommendation": "r\r\ns",
+               "score_percentage": 1.5, "threshold_percentage": float("nan"), "gap_to_threshold": 2.0}
+    rows = spark.createDataFrame([(f"X-{i:05d}", t) for i, t in enumerate(texts)], "waf_id string, best_practice string")
+    return asm.stamp(rows.withColumns({c: F.lit(v) if v is not None else F.lit(None).cast("string") for c, v in columns.items()}).select(*asm.PLAN_COLUMNS), INSTANT)
+
+
+def plain(rows):
+    return [str(tuple(r)) for r in rows]
+
+
+def test_plan_csv_is_read_in_parallel(spark, scratch_dir):
+    plan = made_up_plan(spark, [f"line {i}\n\"quoted\", {i}" if i % 3 else "" for i in range(3000)])
+    path = snap.write_plan_csv(plan.repartition(7), snap.csv_folder(scratch_dir, "20240131T120000Z"))
+    assert len(glob.glob(os.path.join(path, "*.csv"))) == 1
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        back = snap.read_plan_csv(spark, path)
+        assert back.rdd.getNumPartitions() > 4
+        rows = back.orderBy("csv_row").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [r.csv_row for r in rows] == list(range(1, 3001))
+    assert plain(r[:-1] for r in rows) == plain(plan.orderBy("waf_id").collect())
+
+
+def test_plan_csv_with_its_own_stamp_in_a_text_is_read_whole(spark, scratch_dir):
+    stamp = made_up_plan(spark, ["x"]).select(*asm.STAMP_COLUMNS).first()
+    plan = made_up_plan(spark, ["a", f"b,{','.join(stamp)}\nc", "d"])
+    path = snap.write_plan_csv(plan, snap.csv_folder(scratch_dir, "20240131T120000Z"))
+    rows = snap.read_plan_csv(spark, path).orderBy("csv_row").collect()
+    assert plain(r[:-1] for r in rows) == plain(plan.orderBy("waf_id").collect())
