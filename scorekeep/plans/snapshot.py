@@ -207,16 +207,22 @@ def csv_folder(output_dir: str, snapshot_id: str) -> str:
     return f"{output_dir.rstrip('/')}/snapshot_{snapshot_id}_action_plan_csv"
 
 
+def in_plan_order(plan: DataFrame, single_file: bool = True) -> DataFrame:
+    """The rows of a plan as they are to be written: sorted in parallel, then read range by range.
+
+    A plan with ``plan_rank``, as ``ranked_plan`` returns it, lies in order already.
+    """
+    ordered = (plan if "plan_rank" in plan.columns else ranking.ranked_plan(plan)).drop("plan_rank")
+    return ordered.coalesce(1) if single_file else ordered
+
+
 def write_plan_csv(plan: DataFrame, path: str, single_file: bool = True) -> str:
     """Write the stamped plan as CSV with a header, in plan order, replacing ``path``.
 
-    ``single_file`` gives one file for spreadsheets, put in order by its one
-    writer task. Without it each range partition writes its own ordered part
-    file. A plan that has its ranks is ordered by them.
+    ``single_file`` gives one file for spreadsheets, whose writer passes on one
+    sorted range after the other. Without it each range gets its own part file.
     """
-    order = ["plan_rank"] if "plan_rank" in plan.columns else ranking.plan_order()
-    ordered = plan.coalesce(1).sortWithinPartitions(*order) if single_file else plan.orderBy(*order)
-    ordered.drop("plan_rank").write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    in_plan_order(plan, single_file).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
     return path
 
 

@@ -226,3 +226,9 @@ def test_plan_csv_with_its_own_stamp_in_a_text_is_read_whole(spark, scratch_dir)
     path = snap.write_plan_csv(plan, snap.csv_folder(scratch_dir, "20240131T120000Z"))
     rows = snap.read_plan_csv(spark, path).orderBy("csv_row").collect()
     assert plain(r[:-1] for r in rows) == plain(plan.orderBy("waf_id").collect())
+
+
+def test_the_writer_of_a_plan_csv_sorts_nothing(spark):
+    plan = snap.in_plan_order(made_up_plan(spark, ["a", "b"]))
+    steps = plan._jdf.queryExecution().executedPlan().toString()
+    assert "Coalesce 1" in steps and "Sort" not in steps
