@@ -12,6 +12,7 @@ from scorekeep.operators.state import PartitionedTable
 from scorekeep.plans.service_records import SERVICE_RECORDS_CURRENT_SQL, service_records_current
 from scorekeep.streaming.sources import stream_dir
 
+WHOLE = r"\A-?[0-9]{1,19}\z"
 DECIMAL = r"\A-?(0|[1-9][0-9]{0,31})(\.[0-9]{1,6})?\z"
 DATE = r"\A[1-9][0-9]?/[1-9][0-9]?/(?!0000)[0-9]{4}\z"
 PROFILE_SCHEMA = "entity string, column_name string, data_type string, records bigint, filled bigint"
@@ -25,8 +26,11 @@ def as_date(value: Column) -> Column:
 
 
 def typed_forms(value: Column) -> dict[str, Column]:
-    """A text as each type that a column may take, narrowest first; null where it isn't wholly of that type."""
-    whole = value.try_cast("bigint")
+    """A text as each type that a column may take, narrowest first; null where it isn't wholly of that type.
+
+    Only texts that look like numbers are cast, since each failed cast raises an error inside.
+    """
+    whole = F.when(value.rlike(WHOLE), value.try_cast("bigint"))
     return {
         "bigint": F.when(whole.cast("string") == value, whole),
         "decimal(38,6)": F.when(value.rlike(DECIMAL), value.try_cast("decimal(38,6)")),

@@ -25,6 +25,10 @@ def test_type_is_the_first_that_all_values_fit(spark, values, data_type):
     assert [tuple(r) for r in et.profile_keys(rows).collect()] == [("e", "k", data_type, len(values), sum(v is not None for v in values))]
 
 
+def test_only_texts_that_look_like_numbers_are_cast():
+    assert "WHEN rlike(v" in str(et.typed_forms(F.col("v"))["bigint"])
+
+
 RECORDS = "account_id string, entity string, record map<string,string>"
 
 
