@@ -54,12 +54,14 @@ class PartitionedTable:
         return self.merge(rows, F.lit("all"), lambda _, new: new, ["all"])
 
     def merge(self, changes: DataFrame, part: Column, combine: Callable[[DataFrame | None, DataFrame], DataFrame],
-              touched: list[str] | None = None) -> DataFrame:
+              touched: list[str] | None = None, arranged: bool = False) -> DataFrame:
         """Replace the rows of the parts that ``changes`` touch by ``combine(their rows, changes)``; returns the table.
 
         ``part`` gives a row's part, of letters, digits and dashes; combined
         rows must stay in the parts touched. These are found by a pass over
-        the changes unless ``touched`` names them.
+        the changes unless ``touched`` names them. Combined rows are shuffled
+        by part before they are written, unless they come ``arranged``, with
+        few parts in each partition.
         """
         places = self.places()
         if touched is None:
@@ -69,7 +71,8 @@ class PartitionedTable:
             target = self.spark.createDataFrame([(p, 1 - places.get(p, 1)) for p in touched], "_part string, _place int")
             placed = rows.withColumn("_part", part.cast("string")).join(F.broadcast(target), "_part").withColumn("_live", F.lit(True))
             # A marker row per part, so that parts left without rows are overwritten too.
-            (placed.unionByName(target.withColumn("_live", F.lit(False)), allowMissingColumns=True).hint("rebalance", "_part")
+            marked = placed.unionByName(target.coalesce(1).withColumn("_live", F.lit(False)), allowMissingColumns=True)
+            ((marked if arranged else marked.hint("rebalance", "_part"))
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_place", "_part").parquet(f"{self.path}/parts"))
             number = self.spark.read.parquet(f"{self.path}/log").agg(F.max("merge")).first()[0] + 1 if places else 1
             (target.select(F.col("_part").alias("part"), F.col("_place").alias("place"), F.lit(number).cast("long").alias("merge"))

@@ -3,25 +3,27 @@
 Two tables keep the state. The ledger has one row per result page: its first
 landing, by landing id, with the keys of its records or, for a page that could
 not be used, its status and body. The versions have every record of these
-landings, in hash parts of the record's key. So a landing that turns out to
-precede one taken in before replaces just that one's records, pages may come
-in any order and again, and a merge rewrites only the parts that it touches.
+landings, in hash parts of the record's key, numbered by age, so that reading
+the newest ones needs no grouping. A landing that turns out to precede one
+taken in before replaces just that one's records, so pages may come in any
+order and again, and a merge rewrites only the parts that it touches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorekeep.operators import pages as pg
 from scorekeep.operators.assessment import union_all
-from scorekeep.operators.state import PartitionedTable, hash_part
+from scorekeep.operators.state import HASH_PARTS, PartitionedTable, hash_part
 from scorekeep.plans.remote import FIRST_LANDINGS_SQL, JSON_BODY_SQL, PARSED_SQL, RECORD_SQL, read_pages
 from scorekeep.session import ensure_checkpoint_dir
 from scorekeep.streaming.sources import stream_dir
 
 PAGE_KEY = ["request_id", "page_offset"]
 RECORD_KEY = ["account_id", "entity", "id"]
+SLICES = 16  # per part of the versions; each is sorted in one task
 
 
 def entity_of(query: Column) -> Column:
@@ -30,6 +32,18 @@ def entity_of(query: Column) -> Column:
     return F.when(word != "", F.lower(word))
 
 
+def number_versions(records: DataFrame) -> DataFrame:
+    """Number the versions of each record from the oldest on, and mark the newest.
+
+    Rows are shuffled once, by slices of the table's parts, so that the
+    numbering and the write that follows share that shuffle.
+    """
+    sliced = records.withColumn("_slice", hash_part(*RECORD_KEY, parts=HASH_PARTS * SLICES)).repartition("_slice")
+    by_age = Window.partitionBy("_slice", *RECORD_KEY).orderBy("fetched_at", "page_id", "item_pos")
+    return sliced.withColumns({"version": F.row_number().over(by_age).cast("bigint"),
+                               "newest": F.lead(F.lit(True)).over(by_age).isNull()}).drop("_slice")
+
+
 class ServiceRecords:
     """The record tables under a folder."""
 
@@ -40,7 +54,7 @@ class ServiceRecords:
     def take_in(self, pages: DataFrame) -> None:
         """Merge landed pages into the tables."""
         ensure_checkpoint_dir(pages.sparkSession)
-        landed = pg.with_envelope(pg.first_landings(pages))
+        landed = pg.with_envelope(pg.first_landings(pages)).withColumn("entity", entity_of(F.col("query_text")))
         known = self.ledger.current()
         if known is None:
             landed = landed.withColumn("_old_keys", F.lit(None).cast("array<struct<account_id:string,entity:string,id:string>>"))
@@ -48,21 +62,21 @@ class ServiceRecords:
             before = known.select(*PAGE_KEY, F.col("page_id").alias("_known"), F.col("keys").alias("_old_keys"))
             landed = landed.join(before, PAGE_KEY, "left").where("_known is null or page_id < _known")
         new = landed.select(*PAGE_KEY, "page_id", "account_id", "fetched_at", "http_status", "parsed", F.when(~F.col("parsed"), F.col("body")).alias("body"),
-                            entity_of(F.col("query_text")).alias("entity"), "_old_keys", "_env").checkpoint()
+                            "entity", "_old_keys", F.when(F.col("parsed") & F.col("entity").isNotNull(), F.transform("_env.items", pg.record_of)).alias("_records")).checkpoint()
 
-        records = (pg.explode_records(new.where("parsed and entity is not null"), ("account_id", "entity", *PAGE_KEY, "page_id", "fetched_at"))
+        records = (new.select("account_id", "entity", *PAGE_KEY, "page_id", "fetched_at", F.posexplode("_records").alias("item_pos", "record"))
                    .withColumn("id", F.col("record")["id"]).where("id <> ''"))
-        withdrawn = new.select(*PAGE_KEY, F.inline("_old_keys"))
+        ids = F.array_distinct(F.filter(F.transform("_records", lambda record: record["id"]), lambda id_: id_ != ""))
+        taken = new.withColumn("keys", F.transform(ids, lambda id_: F.struct("account_id", "entity", id_.alias("id")))).drop("_records", "entity")
+        changed = union_all([taken.select(F.inline("keys")), taken.select(F.inline("_old_keys"))])
+        touched = [r[0] for r in changed.select(hash_part(*RECORD_KEY).cast("string")).distinct().collect()]
 
-        def replace(old: DataFrame | None, changes: DataFrame) -> DataFrame:
-            rows = changes.where("record is not null")
-            return rows if old is None else old.join(changes.select(*PAGE_KEY).distinct(), PAGE_KEY, "left_anti").unionByName(rows)
+        def replace(old: DataFrame | None, rows: DataFrame) -> DataFrame:
+            return number_versions(rows if old is None else old.drop("version", "newest").join(new.select(*PAGE_KEY), PAGE_KEY, "left_anti").unionByName(rows))
 
-        self.versions.merge(union_all([records, withdrawn]), hash_part(*RECORD_KEY), replace)
-        keys = records.groupBy(*PAGE_KEY).agg(F.collect_set(F.struct(*RECORD_KEY)).alias("keys"))
-        taken = new.drop("_old_keys", "_env", "entity").join(keys, PAGE_KEY, "left")
+        self.versions.merge(records, hash_part(*RECORD_KEY), replace, touched, arranged=True)
         # The ledger comes last: pages that it lacks are taken in again after a stop.
-        self.ledger.merge(taken, hash_part(*PAGE_KEY), lambda old, rows: rows if old is None else
+        self.ledger.merge(taken.drop("_old_keys"), hash_part(*PAGE_KEY), lambda old, rows: rows if old is None else
                           old.join(rows.select(*PAGE_KEY), PAGE_KEY, "left_anti").unionByName(rows))
 
     def quarantine(self) -> DataFrame:
@@ -71,9 +85,7 @@ class ServiceRecords:
 
     def current(self) -> DataFrame:
         """The newest version of every record, and how many versions there are."""
-        newest = F.struct("fetched_at", "page_id", "item_pos")
-        return self.versions.current().groupBy(*RECORD_KEY).agg(
-            F.max_by("record", newest).alias("record"), F.max("fetched_at").alias("fetched_at"), F.count("*").alias("versions"))
+        return self.versions.current().where("newest").select(*RECORD_KEY, "record", "fetched_at", F.col("version").alias("versions"))
 
 
 def service_records_current(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

@@ -45,6 +45,13 @@ def test_an_earlier_landing_replaces_a_later_one(spark, scratch_dir):
     assert newest() == {"1": ("c", 1)} and [tuple(r) for r in records.quarantine().collect()] == [(3, 503, "busy")]
 
 
+def test_reading_the_newest_records_moves_none(spark, scratch_dir):
+    records = service_records.ServiceRecords(spark, scratch_dir)
+    records.take_in(page(spark, 1, [{"id": "1", "n": "a"}, {"id": "1", "n": "b"}, {"id": "2", "n": None}]))
+    assert sorted((r.id, r.record["n"], r.versions) for r in records.current().collect()) == [("1", "b", 2), ("2", None, 1)]
+    assert "Exchange" not in records.current()._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize(("query", "entity"), [
     ("SELECT id FROM Customer", "customer"), ("select a\nfrom\n\tItem x", "item"), ("SELECT fromage FROM (SELECT 1)", "(select"), ("SELECT 1", None),
     ("SELECT 1 FROM", None), ("FROM t", "t")])
