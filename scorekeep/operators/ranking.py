@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from scorekeep.functions import status as st
 from scorekeep.functions import triage
-from scorekeep.operators.assessment import PLAN_COLUMNS
+from scorekeep.operators.assessment import PLAN_COLUMNS, union_all
 from scorekeep.operators.ordering import number_in_place
 from scorekeep.session import ensure_checkpoint_dir
 
@@ -151,8 +151,15 @@ def top_recommendations(recs: DataFrame, n=DEFAULT_TOP_N) -> DataFrame:
 
 
 def top_actions_by_timeframe(plan: DataFrame, k: int = DEFAULT_BUCKET_K) -> DataFrame:
-    """The first ``k`` plan rows of each timeframe bucket, with ``bucket_rank``."""
-    ranked = number_top_per_group(plan, ["suggested_timeframe"], plan_order(), k, "bucket_rank")
+    """The first ``k`` plan rows of each timeframe bucket, with ``bucket_rank``.
+
+    Buckets hold large parts of the plan, so each known one is first cut to its
+    top ``k``, for which a task keeps ``k`` candidates instead of sorting its rows.
+    """
+    timeframe = F.col("suggested_timeframe")
+    tops = [plan.where(timeframe == tf).orderBy(*plan_order()).limit(max(0, k)) for tf in triage.TIMEFRAMES]
+    others = plan.where(timeframe.isNull() | ~timeframe.isin(*triage.TIMEFRAMES))
+    ranked = number_top_per_group(union_all([*tops, others]), ["suggested_timeframe"], plan_order(), k, "bucket_rank")
     return ranked.select("bucket_rank", *PLAN_COLUMNS)
 
 

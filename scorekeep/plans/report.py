@@ -77,8 +77,7 @@ def report_sections_frame(snap, top_n=ranking.DEFAULT_TOP_N) -> DataFrame:
     """
     parts, plan = report_items(snap, top_n), snap.action_plan
     fields = ("suggested_timeframe", "best_practice", *ACTION_FIELDS)
-    due = ranking.number_top_per_group(plan.where(F.col("suggested_timeframe").isin(*tr.TIMEFRAMES)), ["suggested_timeframe"],
-                                       ranking.plan_order(), ranking.DEFAULT_BUCKET_K, "bucket_rank")
+    due = ranking.top_actions_by_timeframe(plan.where(F.col("suggested_timeframe").isin(*tr.TIMEFRAMES)))
     names = dict(zip(tr.TIMEFRAMES, list(SECTIONS)[4:7], strict=True))
     section = F.element_at(F.create_map(*[F.lit(x) for pair in names.items() for x in pair]), F.col("cells")["suggested_timeframe"])
     first = ranking.number_top(plan, ranking.plan_order(), ACTION_ITEMS, "plan_rank")

@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from scorekeep.plans import fleet, scorecard
+from scorekeep.plans import fleet, report, scorecard
 
 
 def plan_text(df) -> str:
@@ -23,6 +23,12 @@ def test_top_k_operators(spark, sf001):
     assert "WindowGroupLimit" in plan_text(fleet.top_recommendations_per_workspace(spark, sf001))
 
 
+def test_timeframe_lists_do_not_sort_the_plan(spark, sf001):
+    for df in (scorecard.top_actions_by_timeframe(spark, sf001), report.report_sections(spark, sf001)):
+        limited = plan_text(df).split("== Initial Plan ==")[0].split("WindowGroupLimit [")[-1]
+        assert re.search("TakeOrderedAndProject|FileScan", limited)[0] == "TakeOrderedAndProject"
+
+
 def test_scan_reads_only_needed_columns(spark, sf001):
     read = re.findall(r"ReadSchema: struct<([^>]*)>", plan_text(scorecard.not_met_count(spark, sf001)))
     assert len(read) == 4
